@@ -1,0 +1,73 @@
+"""Per-series latest-tick state for the change-alert stream.
+
+Kept free of other package imports: it is shipped to Python workers by value.
+"""
+
+import numpy as np
+import pandas as pd
+
+ALERT_COLUMNS = [
+    "series",
+    "tick_id",
+    "tick_ts",
+    "prev_tick_id",
+    "buy",
+    "sell",
+    "prev_buy",
+    "prev_sell",
+    "diff_buy",
+    "diff_sell",
+]
+
+
+def advance(key, batches, state):
+    """Per series: rows in id order; a row newer than everything before it by
+    (ts, id) becomes the latest tick and, when it and the previous latest both
+    have all prices and a price differs, raises an alert.  Vectorised with numpy."""
+    (series,) = key
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="stable")
+    ts = pdf["ts"].to_numpy(dtype="datetime64[us]").astype("int64")
+    ids = pdf["id"].to_numpy(dtype="int64")
+    buy = pdf["buy"].to_numpy(dtype="float64")
+    sell = pdf["sell"].to_numpy(dtype="float64")
+    if state.exists:
+        s_ts, s_id, s_buy, s_sell = state.get
+        s_ts, s_id = int(s_ts), int(s_id)
+        s_buy = np.nan if s_buy is None else float(s_buy)
+        s_sell = np.nan if s_sell is None else float(s_sell)
+    else:
+        s_ts, s_id, s_buy, s_sell = np.iinfo("int64").min, np.iinfo("int64").min, np.nan, np.nan
+    running = np.maximum.accumulate(np.concatenate(([s_ts], ts)))[:-1]
+    newest = (ts > running) | ((ts == running) & (ids > s_id))
+    r_ts, r_id, r_buy, r_sell = ts[newest], ids[newest], buy[newest], sell[newest]
+    p_id = np.concatenate(([s_id], r_id))[:-1]
+    p_buy = np.concatenate(([s_buy], r_buy))[:-1]
+    p_sell = np.concatenate(([s_sell], r_sell))[:-1]
+    has_prev = np.concatenate(([state.exists], np.ones(len(r_id), dtype=bool)))[:-1]
+    complete = has_prev & ~np.isnan(r_buy) & ~np.isnan(r_sell) & ~np.isnan(p_buy) & ~np.isnan(p_sell)
+    alert = complete & ((r_buy != p_buy) | (r_sell != p_sell))
+    out = pd.DataFrame(
+        {
+            "series": series,
+            "tick_id": r_id[alert],
+            "tick_ts": pd.to_datetime(r_ts[alert], unit="us"),
+            "prev_tick_id": p_id[alert],
+            "buy": r_buy[alert],
+            "sell": r_sell[alert],
+            "prev_buy": p_buy[alert],
+            "prev_sell": p_sell[alert],
+            "diff_buy": r_buy[alert] - p_buy[alert],
+            "diff_sell": r_sell[alert] - p_sell[alert],
+        }
+    )
+    if len(r_id):
+        last_buy, last_sell = r_buy[-1], r_sell[-1]
+        state.update(
+            (
+                int(r_ts[-1]),
+                int(r_id[-1]),
+                None if np.isnan(last_buy) else float(last_buy),
+                None if np.isnan(last_sell) else float(last_sell),
+            )
+        )
+    yield out
