@@ -196,7 +196,7 @@ def legacy_metrics_refresh(spark: SparkSession, data_dir: str, out_root: str | N
     else:
         target = updates.limit(0).withColumn("created_at", F.lit(None).cast("timestamp"))
     merged = upsert_metrics(target, updates)
-    overwrite_partitions(merged, path, ["date"])
+    overwrite_partitions(merged, path, ["date"], ["table_name"])
     return spark.read.parquet(path).select(*METRICS_SCHEMA_COLUMNS)
 
 

@@ -141,7 +141,7 @@ def load_ticks(
     new = loading.new_ticks_only(ok, loading.stored_in_range(stored_all, lo, hi))
     start = next_id(stored_all)
     with_ids = sequential_ids(new, ID_ORDER, start)
-    append_parquet(cleaning.with_date(with_ids).select(*LOADED_COLUMNS, "date"), target_path, ["date"])
+    append_parquet(cleaning.with_date(with_ids).select(*LOADED_COLUMNS, "date"), target_path, ["date"], ["series", "stamp"])
     return spark.read.schema(LOADED_SCHEMA).parquet(target_path).where(F.col("id") >= F.lit(start))
 
 
@@ -182,7 +182,7 @@ def insert_if_absent(spark: SparkSession, data_dir: str, out_root: str | None =
     lo, hi = loading.stamp_range(incoming)
     out = loading.insert_if_absent(incoming, loading.stored_in_range(stored, lo, hi))
     path = new_run_dir(spark, "insert_if_absent", out_root) + "/ticks"
-    append_parquet(cleaning.with_date(out).select("series", "ts", "stamp", "buy", "sell", "date"), path, ["date"])
+    append_parquet(cleaning.with_date(out).select("series", "ts", "stamp", "buy", "sell", "date"), path, ["date"], ["series", "stamp"])
     return spark.read.parquet(path).select("series", "ts", "buy", "sell")
 
 
@@ -191,7 +191,7 @@ def split_by_series(spark: SparkSession, data_dir: str, out_root: str | None = N
     (``partitionBy``), and read all folders back with series from the folder."""
     rows = wanted_clean_ticks(spark, data_dir).select("series", "ts", "stamp", "buy", "sell")
     path = new_run_dir(spark, "split_by_series", out_root) + "/by_series"
-    append_parquet(rows, path, ["series"])
+    append_parquet(rows, path, ["series"], ["stamp"])
     schema = StructType(
         [
             StructField("ts", TimestampType()),

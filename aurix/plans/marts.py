@@ -94,7 +94,7 @@ def daily_mart_refresh(spark: SparkSession, data_dir: str, out_root: str | None
     target = read_table(spark, data_dir, "tick_marts")
     merged = refresh_mart(target, stored_ticks(spark, data_dir))
     path = new_run_dir(spark, "daily_mart_refresh", out_root) + "/tick_marts"
-    overwrite_partitions(merged, path, ["date"])
+    overwrite_partitions(merged, path, ["date"], ["series"])
     return spark.read.parquet(path).select(*ops.MART_TABLE_COLUMNS)
 
 

@@ -8,17 +8,27 @@ only the partitions present in the written rows.
 from pyspark.sql import DataFrame
 
 
-def append_parquet(df: DataFrame, path: str, partition_by: list | None = None) -> None:
-    w = df.write.mode("append")
+def clustered(df: DataFrame, partition_by: list, split_by: list | None = None) -> DataFrame:
+    """Range-partition rows on the output partition columns, so each task writes
+    a contiguous run of partitions (few files per partition).  ``split_by``
+    extends the range key, so one large partition value (a busy day) is still
+    spread over several tasks."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *partition_by, *(split_by or []))
+
+
+def append_parquet(df: DataFrame, path: str, partition_by: list | None = None, split_by: list | None = None) -> None:
+    w = (clustered(df, partition_by, split_by) if partition_by else df).write.mode("append")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list, split_by: list | None = None) -> None:
     """Replace exactly the partitions present in ``df``; others stay."""
     (
-        df.write.mode("overwrite")
+        clustered(df, partition_by, split_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

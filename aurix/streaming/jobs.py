@@ -168,7 +168,7 @@ def dedup_batch(
     )
     new = loading.new_ticks_only(first, known)
     out = new.select("series", "ts", "stamp", "buy", "sell").withColumn("batch", F.lit(batch_id).cast("long"))
-    overwrite_partitions(out, store_path, ["batch"])
+    overwrite_partitions(out, store_path, ["batch"], ["series", "stamp"])
     return spark.read.schema(STORED_SCHEMA).parquet(store_path).where(F.col("batch") == F.lit(batch_id))
 
 
@@ -240,7 +240,7 @@ def refresh_touched_days(
     target = mart.join(touched_dates, "date", "left_semi")
     merged = mart_ops.upsert_mart(target, updates, now, next_id(mart))
     merged = materialize(merged)
-    overwrite_partitions(merged, mart_path, ["date"])
+    overwrite_partitions(merged, mart_path, ["date"], ["series"])
 
 
 def daily_mart(
