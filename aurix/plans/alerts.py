@@ -62,6 +62,37 @@ def latest_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.latest_pair(stored_ticks(spark, data_dir))
 
 
+# The latest pair of every series with all four prices, as DuckDB SQL.
+LATEST_PAIR_SQL = """
+WITH r AS (
+  SELECT id, series, buy, sell, CAST(strptime(stamp || '+0000', '%Y%m%d%H%M%S%z') AS TIMESTAMPTZ) AS ts,
+         row_number() OVER (PARTITION BY series ORDER BY stamp DESC, id DESC) AS rk
+  FROM price_ticks
+), pair AS (
+  SELECT c.series, c.id AS cur_id, c.ts AS cur_ts, c.buy AS cur_buy, c.sell AS cur_sell,
+         p.id AS prev_id, p.ts AS prev_ts, p.buy AS prev_buy, p.sell AS prev_sell
+  FROM r c JOIN r p ON c.series = p.series AND c.rk = 1 AND p.rk = 2
+  WHERE c.buy IS NOT NULL AND c.sell IS NOT NULL AND p.buy IS NOT NULL AND p.sell IS NOT NULL
+)
+SELECT * FROM pair
+"""
+
+DETECT_PRICE_CHANGE_SQL = LATEST_PAIR_SQL.replace(
+    "SELECT * FROM pair",
+    """SELECT series, cur_id, prev_id, cur_buy - prev_buy AS diff_buy, cur_sell - prev_sell AS diff_sell,
+       CASE WHEN cur_buy - prev_buy > 0 THEN 'up' ELSE 'down' END AS buy_direction,
+       CASE WHEN cur_sell - prev_sell > 0 THEN 'up' ELSE 'down' END AS sell_direction
+FROM pair WHERE cur_sell <> prev_sell OR cur_buy <> prev_buy""",
+)
+
+ALERT_FANOUT_SQL = LATEST_PAIR_SQL.replace(
+    "SELECT * FROM pair",
+    """SELECT p.series, p.cur_id, r.recipient, r.channel
+FROM pair p, alert_recipients r
+WHERE (p.cur_sell <> p.prev_sell OR p.cur_buy <> p.prev_buy) AND r.enabled""",
+)
+
+
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.detect_price_change(ops.latest_pair(stored_ticks(spark, data_dir)))
 
@@ -166,6 +197,17 @@ def latest_price_board(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LATEST_PRICE_BOARD_SQL = """
+WITH r AS (
+  SELECT id, series, buy, sell, CAST(strptime(stamp || '+0000', '%Y%m%d%H%M%S%z') AS TIMESTAMPTZ) AS ts,
+         row_number() OVER (PARTITION BY series ORDER BY stamp DESC, id DESC) AS rk
+  FROM price_ticks
+)
+SELECT series, id, ts, buy, sell, strftime(timezone('Asia/Bangkok', ts), '%d/%m/%Y %H:%M') AS local_time
+FROM r WHERE rk = 1
+"""
+
+
 def all_consecutive_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.all_consecutive_changes(stored_ticks(spark, data_dir))
 

@@ -24,6 +24,43 @@ ARCHIVE_SCHEMA = StructType(
 )
 
 
+# Snapshot rows with feed, stamp and validity, as DuckDB SQL; the statements below build on it.
+SNAPSHOT_FIELDS_SQL = r"""
+WITH f AS (
+  SELECT file_name, landed_at, payload,
+         nullif(regexp_extract(file_name, '^quotes_(.+)_([0-9]{14})\.json$', 1), '') AS feed,
+         CAST(strptime(nullif(regexp_extract(file_name, '^quotes_(.+)_([0-9]{14})\.json$', 2), '') || '+0000',
+                       '%Y%m%d%H%M%S%z') AS TIMESTAMPTZ) AS stamp,
+         payload IS NOT NULL AND regexp_matches(payload, '^\s*\[') AND json_valid(payload)
+           AND json_type(payload) = 'ARRAY' AND json_array_length(payload) > 0 AS ok
+  FROM quote_snapshots
+)
+"""
+
+JSON_SNAPSHOT_SCAN_SQL = SNAPSHOT_FIELDS_SQL + """
+, e AS (SELECT file_name, landed_at, payload, unnest(range(CAST(json_array_length(payload) AS BIGINT))) AS position FROM f WHERE ok)
+SELECT file_name, landed_at, CAST(position AS INTEGER) AS position,
+       json_extract_string(payload, '$[' || position || '].GoldType') AS gold_type,
+       json_extract_string(payload, '$[' || position || '].Buy') AS buy_text,
+       json_extract_string(payload, '$[' || position || '].Sell') AS sell_text
+FROM e
+"""
+
+LATEST_SNAPSHOT_SQL = SNAPSHOT_FIELDS_SQL + """
+, r AS (SELECT *, row_number() OVER (PARTITION BY feed ORDER BY stamp DESC, landed_at DESC, payload DESC) AS rk FROM f WHERE ok)
+SELECT feed, file_name, stamp, landed_at, payload FROM r WHERE rk = 1
+"""
+
+FEED_LANDING_LAG_SQL = SNAPSHOT_FIELDS_SQL + """
+, d AS (SELECT DISTINCT file_name, landed_at, feed, stamp FROM f)
+SELECT feed, file_name, stamp, landed_at,
+       CAST(trunc((epoch_us(landed_at) - epoch_us(stamp)) / 1000000.0) AS BIGINT) AS lag_seconds,
+       trunc((epoch_us(landed_at) - epoch_us(stamp)) / 1000000.0) > 3600 AS late,
+       CAST(row_number() OVER (PARTITION BY file_name ORDER BY landed_at) AS INTEGER) AS version
+FROM d
+"""
+
+
 def json_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.snapshot_quotes(read_table(spark, data_dir, "quote_snapshots"))
 

@@ -39,6 +39,22 @@ def page_prices(pages: DataFrame) -> DataFrame:
     return out.where(F.col("sell").isNotNull() & F.col("buy").isNotNull())
 
 
+HTML_PRICE_EXTRACT_SQL = r"""
+WITH x AS (
+  SELECT page_id, fetched_at,
+         replace(regexp_replace(regexp_replace(regexp_extract(html,
+           '(?s)<span[^>]*\sid\s*=\s*["'']board_sell_value["''][^>]*>(.*?)</span>', 1), '<[^>]*>', '', 'g'),
+           '^\s+|\s+$', '', 'g'), ',', '') AS s,
+         replace(regexp_replace(regexp_replace(regexp_extract(html,
+           '(?s)<span[^>]*\sid\s*=\s*["'']board_buy_value["''][^>]*>(.*?)</span>', 1), '<[^>]*>', '', 'g'),
+           '^\s+|\s+$', '', 'g'), ',', '') AS b
+  FROM price_pages
+)
+SELECT page_id, fetched_at, CAST(trunc(CAST(s AS DOUBLE)) AS INTEGER) AS sell, CAST(trunc(CAST(b AS DOUBLE)) AS INTEGER) AS buy
+FROM x WHERE regexp_full_match(s, '[0-9]+(\.[0-9]+)?') AND regexp_full_match(b, '[0-9]+(\.[0-9]+)?')
+"""
+
+
 def html_price_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_prices(read_table(spark, data_dir, "price_pages"))
 
@@ -147,6 +163,23 @@ def mean_rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.mean_rolling_volatility(stored_ticks(spark, data_dir))
 
 
+MEAN_PCT_CHANGE_SQL = PCT_CHANGE_SQL.replace(
+    "SELECT id, series, ts, sell, CASE WHEN xp <> 0 THEN 100.0 * (x / xp - 1) END AS pct FROM p",
+    """SELECT series, CAST(strptime(stamp, '%Y%m%d%H%M%S') AS DATE) AS date,
+       CASE WHEN count(*) = 1 THEN 0.0 ELSE avg(CASE WHEN xp <> 0 THEN 100.0 * (x / xp - 1) END) END AS price_change_avg
+FROM p GROUP BY ALL""",
+)
+
+MEAN_ROLLING_VOLATILITY_SQL = """
+WITH s AS (
+  SELECT series, CAST(strptime(stamp, '%Y%m%d%H%M%S') AS DATE) AS date,
+    CASE WHEN count(*) OVER w = 5 AND count(sell) OVER w = 5 THEN stddev_samp(sell) OVER w END AS sd
+  FROM price_ticks WINDOW w AS (PARTITION BY series ORDER BY stamp, id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+)
+SELECT series, date, CASE WHEN count(*) < 5 THEN 0.0 ELSE avg(sd) END AS price_volatility_avg FROM s GROUP BY ALL
+"""
+
+
 def tick_metrics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.tick_metrics(stored_ticks(spark, data_dir))
 

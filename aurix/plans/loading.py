@@ -65,11 +65,10 @@ def parse_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PARSE_PRICES_SQL = r"""
-WITH p AS (
-  SELECT sell AS sell_text,
-         CASE WHEN regexp_full_match(replace(trim(sell, E' \t\n\r\f\x0B'), ',', ''), '[0-9]+(\.[0-9]+)?')
-              THEN CAST(replace(trim(sell, E' \t\n\r\f\x0B'), ',', '') AS DOUBLE) END AS price
-  FROM raw_ticks
+WITH t AS (
+  SELECT sell AS sell_text, replace(regexp_replace(sell, '^\s+|\s+$', '', 'g'), ',', '') AS c FROM raw_ticks
+), p AS (
+  SELECT sell_text, CASE WHEN regexp_full_match(c, '[0-9]+(\.[0-9]+)?') THEN CAST(c AS DOUBLE) END AS price FROM t
 )
 SELECT sell_text, price, CAST(trunc(price) AS INTEGER) AS price_trunc,
        CASE WHEN sell_text IS NULL THEN 0 ELSE CAST(round(price) AS INTEGER) END AS price_default
@@ -77,6 +76,55 @@ FROM p
 """
 
 
+# Raw ticks with the parsed fields, as DuckDB SQL; the statements below build on it.
+RAW_PARSED_SQL = r"""
+WITH p AS (
+  SELECT gold_type, buy, sell, stamp,
+         replace(replace(replace(stamp, '-', ''), ' ', ''), ':', '') AS n,
+         replace(regexp_replace(buy, '^\s+|\s+$', '', 'g'), ',', '') AS b,
+         replace(regexp_replace(sell, '^\s+|\s+$', '', 'g'), ',', '') AS s
+  FROM raw_ticks
+), parsed AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(n, '[0-9]{14}') THEN try_strptime(n, '%Y%m%d%H%M%S') END AS t,
+         CASE WHEN regexp_full_match(b, '[0-9]+(\.[0-9]+)?') THEN CAST(b AS DOUBLE) END AS pb,
+         CASE WHEN regexp_full_match(s, '[0-9]+(\.[0-9]+)?') THEN CAST(s AS DOUBLE) END AS ps
+  FROM p
+), clean AS (
+  SELECT gold_type AS series, CAST(t AS TIMESTAMPTZ) AS ts, n AS stamp, pb AS buy, ps AS sell,
+         CAST(day(t) AS INTEGER) AS day, CAST(month(t) AS INTEGER) AS month, CAST(year(t) AS INTEGER) AS year,
+         CAST(hour(t) AS INTEGER) AS hour, CAST(minute(t) AS INTEGER) AS minute, CAST(second(t) AS INTEGER) AS second
+  FROM parsed WHERE gold_type IS NOT NULL AND t IS NOT NULL AND pb IS NOT NULL AND ps IS NOT NULL
+), stored AS (
+  SELECT series, CAST(strptime(stamp || '+0000', '%Y%m%d%H%M%S%z') AS TIMESTAMPTZ) AS ts, buy, sell FROM price_ticks
+)
+"""
+
+CLEAN_TICKS_SQL = RAW_PARSED_SQL + "SELECT * FROM clean"
+
+REJECT_BAD_ROWS_SQL = RAW_PARSED_SQL + """
+SELECT gold_type, buy, sell, stamp,
+       CASE WHEN gold_type IS NULL THEN 'series' WHEN t IS NULL THEN 'stamp'
+            WHEN pb IS NULL THEN 'buy' WHEN ps IS NULL THEN 'sell' END AS reason
+FROM parsed WHERE gold_type IS NULL OR t IS NULL OR pb IS NULL OR ps IS NULL
+"""
+
+NEW_TICKS_ONLY_SQL = RAW_PARSED_SQL + """
+SELECT series, ts, buy, sell FROM clean c
+WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.series = c.series AND s.ts = c.ts)
+"""
+
+ABSENT_ROWS_SQL = RAW_PARSED_SQL + """
+SELECT series, ts, buy, sell FROM clean c
+WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.series = c.series AND s.ts = c.ts AND s.sell = c.sell AND s.buy = c.buy)
+"""
+
+INSERT_IF_ABSENT_SQL = RAW_PARSED_SQL + """
+SELECT DISTINCT series, ts, buy, sell FROM clean c
+WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.series = c.series AND s.ts = c.ts AND s.sell = c.sell AND s.buy = c.buy)
+"""
+
+
 def stamp_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.stamp_parts(read_table(spark, data_dir, "raw_ticks"))
 

@@ -103,6 +103,28 @@ def stale_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.stale_rows(read_table(spark, data_dir, "tick_marts"), fresh)
 
 
+STALE_MART_ROWS_SQL = DAILY_MART_SQL.replace(
+    "SELECT series, date, median_price, avg_sell, min_price, max_price, volatility,",
+    ", fresh AS (SELECT series, date, median_price, avg_sell, min_price, max_price, volatility,",
+).replace(
+    "FROM d WINDOW w AS (PARTITION BY series ORDER BY date)",
+    """FROM d WINDOW w AS (PARTITION BY series ORDER BY date))
+SELECT * FROM (
+  SELECT coalesce(s.series, f.series) AS series, coalesce(s.date, f.date) AS date,
+    CASE WHEN s.series IS NULL THEN 'missing' WHEN f.series IS NULL THEN 'extra'
+         WHEN s.median_price IS DISTINCT FROM f.median_price AND (s.median_price IS NULL OR f.median_price IS NULL OR abs(s.median_price - f.median_price) > 1e-9 * greatest(abs(s.median_price), abs(f.median_price)))
+           OR s.avg_sell IS DISTINCT FROM f.avg_sell AND (s.avg_sell IS NULL OR f.avg_sell IS NULL OR abs(s.avg_sell - f.avg_sell) > 1e-9 * greatest(abs(s.avg_sell), abs(f.avg_sell)))
+           OR s.min_price IS DISTINCT FROM f.min_price AND (s.min_price IS NULL OR f.min_price IS NULL OR abs(s.min_price - f.min_price) > 1e-9 * greatest(abs(s.min_price), abs(f.min_price)))
+           OR s.max_price IS DISTINCT FROM f.max_price AND (s.max_price IS NULL OR f.max_price IS NULL OR abs(s.max_price - f.max_price) > 1e-9 * greatest(abs(s.max_price), abs(f.max_price)))
+           OR s.volatility IS DISTINCT FROM f.volatility AND (s.volatility IS NULL OR f.volatility IS NULL OR abs(s.volatility - f.volatility) > 1e-9 * greatest(abs(s.volatility), abs(f.volatility)))
+           OR s.price_change IS DISTINCT FROM f.price_change AND (s.price_change IS NULL OR f.price_change IS NULL OR abs(s.price_change - f.price_change) > 1e-9 * greatest(abs(s.price_change), abs(f.price_change)))
+         THEN 'changed' END AS status,
+    s.avg_sell AS stored_avg, f.avg_sell AS fresh_avg
+  FROM tick_marts s FULL OUTER JOIN fresh f ON s.series = f.series AND s.date = f.date
+) WHERE status IS NOT NULL""",
+)
+
+
 def late_tick_mart_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart rows that newly loaded ticks change: their own days and the next
     observed day of each touched series.  Only touched series are recomputed."""
