@@ -23,10 +23,14 @@ def sequential_ids(
     id_col: str = "id",
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``id_col`` = start + 0-based position of the row in ``order``."""
+    """Add ``id_col`` = start + 0-based position of the row in ``order``; with an
+    empty ``order`` rows are numbered as they lie, without a sort."""
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(max(1, n), *order).sortWithinPartitions(*order)
+    if order:
+        ranged = df.repartitionByRange(max(1, n), *order).sortWithinPartitions(*order)
+    else:
+        ranged = df
     ranged = ranged.withColumns(
         {"_pid": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}
     )

@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 from aurix.functions.prices import PLAIN_DECIMAL, clean_price_text, parse_price, round_half_away_int
 from aurix.operators import metrics, sequences
 from aurix.operators import snapshot_ops
-from aurix.sinks.writers import append_parquet, overwrite_partitions
+from aurix.sinks.writers import append_parquet, write_mart
 from aurix.sources.files import path_exists
 from aurix.sources.pages import BUY_ID, SELL_ID, element_text
 from aurix.sources.tables import read_table, stored_ticks
@@ -229,7 +229,7 @@ def legacy_metrics_refresh(spark: SparkSession, data_dir: str, out_root: str | N
     else:
         target = updates.limit(0).withColumn("created_at", F.lit(None).cast("timestamp"))
     merged = upsert_metrics(target, updates)
-    overwrite_partitions(merged, path, ["date"], ["table_name"])
+    write_mart(merged, path, key="table_name")
     return spark.read.parquet(path).select(*METRICS_SCHEMA_COLUMNS)
 
 

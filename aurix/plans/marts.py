@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aurix.operators import marts as ops
 from aurix.operators.ids import next_id
-from aurix.sinks.writers import overwrite_partitions
+from aurix.sinks.writers import write_mart
 from aurix.sources.tables import read_table, stored_ticks
 from aurix.storage import new_run_dir
 
@@ -90,11 +90,11 @@ def refresh_mart(target: DataFrame, ticks: DataFrame, now=RUN_TIME) -> DataFrame
 
 def daily_mart_refresh(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Recompute the daily mart from stored ticks and upsert it into the mart
-    table; the table is written partitioned by date and read back."""
+    table; the table is written partitioned by month and read back."""
     target = read_table(spark, data_dir, "tick_marts")
     merged = refresh_mart(target, stored_ticks(spark, data_dir))
     path = new_run_dir(spark, "daily_mart_refresh", out_root) + "/tick_marts"
-    overwrite_partitions(merged, path, ["date"], ["series"])
+    write_mart(merged, path)
     return spark.read.parquet(path).select(*ops.MART_TABLE_COLUMNS)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aurix.functions.stamps import stamp_to_ts
 from aurix.operators import cleaning
 from aurix.plans.marts import refresh_mart
-from aurix.sinks.writers import overwrite_partitions
+from aurix.sinks.writers import write_mart
 from aurix.sources.tables import read_table, table_path, with_tick_time
 from aurix.storage import new_run_dir
 from aurix.streaming import jobs
@@ -61,7 +61,7 @@ def stream_daily_mart(spark: SparkSession, data_dir: str, out_root: str | None =
     stored = read_table(spark, data_dir, "price_ticks")
     mart_path = f"{run}/tick_marts"
     initial = refresh_mart(read_table(spark, data_dir, "tick_marts"), with_tick_time(stored), RUN_TIME)
-    overwrite_partitions(initial, mart_path, ["date"], ["series"])
+    write_mart(initial, mart_path)
     raw = jobs.with_source_order(_stream(spark, data_dir, "raw_ticks", jobs.RAW_SCHEMA))
     q = jobs.daily_mart(raw, stored, f"{run}/ticks", f"{run}/rejects", mart_path, f"{run}/checkpoint", RUN_TIME)
     q.awaitTermination()

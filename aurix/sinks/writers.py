@@ -55,3 +55,18 @@ def overwrite_csv(df: DataFrame, path: str) -> None:
 def write_json_lines(records: DataFrame, path: str, column: str = "record") -> None:
     """One JSON document per line, in the order of ``records``' partitions."""
     records.select(column).write.mode("overwrite").text(path)
+
+
+def mart_month(date_col: str = "date"):
+    """Partition value of a mart row: its calendar month, ``yyyy-MM``."""
+    from pyspark.sql import functions as F
+
+    return F.date_format(F.col(date_col), "yyyy-MM")
+
+
+def write_mart(df: DataFrame, path: str, key: str = "series") -> None:
+    """Write mart rows partitioned by month, replacing only the months present.
+    A month holds one row per series and day, so files stay reasonably sized
+    where daily partitions would be tiny; callers pass every row of each
+    month they rewrite."""
+    overwrite_partitions(df.withColumn("month", mart_month()), path, ["month"], [key, "date"])

@@ -32,7 +32,7 @@ from aurix.operators import cleaning, loading
 from aurix.operators import marts as mart_ops
 from aurix.operators.ids import next_id
 from aurix.operators.snapshot_ops import quote_fields, quote_rows
-from aurix.sinks.writers import overwrite_partitions
+from aurix.sinks.writers import mart_month, overwrite_partitions, write_mart
 from aurix.sources.files import path_exists
 from aurix.storage import materialize
 
@@ -236,11 +236,11 @@ def refresh_touched_days(
         prev_touched, ["series", "_touched_prev"], "left"
     ).where(F.col("_t").isNotNull() | F.col("_pt").isNotNull())
     updates = affected.select(*mart_ops.MART_COLUMNS)
-    touched_dates = updates.select("date").distinct()
-    target = mart.join(touched_dates, "date", "left_semi")
+    touched_months = updates.select(mart_month().alias("_m")).distinct()
+    target = mart.withColumn("_m", mart_month()).join(touched_months, "_m", "left_semi").drop("_m")
     merged = mart_ops.upsert_mart(target, updates, now, next_id(mart))
     merged = materialize(merged)
-    overwrite_partitions(merged, mart_path, ["date"], ["series"])
+    write_mart(merged, mart_path)
 
 
 def daily_mart(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aurix.operators import cleaning
 from aurix.plans.marts import refresh_mart
 from aurix.plans.streams import stream_change_alerts, stream_snapshot_ingest, stream_tick_dedup
-from aurix.sinks.writers import overwrite_partitions
+from aurix.sinks.writers import write_mart
 from aurix.sources.tables import read_table, with_tick_time
 from aurix.streaming import jobs
 
@@ -107,7 +107,7 @@ def test_daily_mart_stream_equals_refresh_over_union(spark, small_dir, run):
     stored = read_table(spark, small_dir, "price_ticks")
     marts_in = read_table(spark, small_dir, "tick_marts")
     mart = os.path.join(run, "mart")
-    overwrite_partitions(refresh_mart(marts_in, with_tick_time(stored), NOW), mart, ["date"], ["series"])
+    write_mart(refresh_mart(marts_in, with_tick_time(stored), NOW), mart)
     store, rej, ck = (os.path.join(run, x) for x in ("store", "rej", "ck"))
     schema = raw.schema.add("_i", "long")
     for half in (parts[:1], parts[1:]):
