@@ -19,7 +19,7 @@ from aurix.operators.ids import next_id, sequential_ids
 from aurix.sinks.writers import append_parquet
 from aurix.sources.files import path_exists
 from aurix.sources.tables import read_table, stored_ticks
-from aurix.storage import new_run_dir
+from aurix.storage import materialize, new_run_dir
 
 LOADED_COLUMNS = ["id", "series", "ts", "stamp", "buy", "sell", "day", "month", "year", "hour", "minute", "second"]
 
@@ -182,11 +182,13 @@ def load_ticks(
         stored_all = stored.select("id", "series", "stamp").unionByName(appended.select("id", "series", "stamp"))
     else:
         stored_all = stored.select("id", "series", "stamp")
-    parsed = cleaning.parse_raw_ticks(cleaning.keep_wanted(raw, cleaning.wanted_series(stored_all)))
+    # The incoming batch is parsed once and pinned: rejects, the stamp range and
+    # the anti-join all read the pinned rows.
+    parsed = materialize(cleaning.parse_raw_ticks(cleaning.keep_wanted(raw, cleaning.wanted_series(stored_all))))
     append_parquet(cleaning.rejected(parsed), quarantine_path)
     ok = cleaning.accepted(parsed)
     lo, hi = loading.stamp_range(ok)
-    new = loading.new_ticks_only(ok, loading.stored_in_range(stored_all, lo, hi))
+    new = materialize(loading.new_ticks_only(ok, loading.stored_in_range(stored_all, lo, hi)))
     start = next_id(stored_all)
     with_ids = sequential_ids(new, ID_ORDER, start)
     append_parquet(cleaning.with_date(with_ids).select(*LOADED_COLUMNS, "date"), target_path, ["date"], ["series", "stamp"])
