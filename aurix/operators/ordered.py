@@ -11,11 +11,16 @@ small per-bucket summary:
   the series (its "halo"), taken from the last ``h`` rows of earlier buckets.
   Lags and trailing ``h + 1``-row frames computed over ``(series, bucket)``
   then equal those over the whole series.
-* ``with_carry`` adds, to every bucket, an aggregate over all earlier buckets
+* ``carry_last_value`` and ``carry_max`` add, to every bucket, an aggregate over all earlier buckets
   (last non-null value, running max), for forward fills and running maxima.
 
 The summaries hold at most ``h`` rows (or one row) per bucket, so their
 per-series windows are small whatever the series size.
+
+Callers first ``cluster`` the rows by (series, bucket).  Every later step --
+the summaries, the halo union, joins with carried values and the final window
+-- then reads that one shuffle (Spark reuses the exchange), so the input is
+scanned and shuffled once.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -24,16 +29,30 @@ from pyspark.sql import functions as F
 CONTEXT = "_ctx"
 
 
-def with_context(df: DataFrame, key: list, bucket: str, order: list, h: int) -> DataFrame:
-    """``df`` plus, for each (key, bucket) with rows, copies of the ``h`` rows
-    preceding the bucket in ``order`` (flagged ``_ctx = true``; their
-    ``bucket`` set to the bucket they precede).  ``order`` must be a total
-    order within ``key`` and ``bucket`` must not decrease along it."""
+def cluster(df: DataFrame, key: list, bucket: str) -> DataFrame:
+    """Hash-partition rows by (key, bucket): the one full shuffle of the input."""
+    return df.repartition(*key, bucket)
+
+
+def _last_rows(df: DataFrame, key: list, bucket: str, order: list, h: int) -> DataFrame:
+    """The last ``h`` rows of every (key, bucket) in ``order``."""
     cols = df.columns
+    if h == 1:
+        last = df.groupBy(*key, bucket).agg(F.max(F.struct(*[F.col(c) for c in order], F.struct(*cols).alias("_row"))).alias("_m"))
+        return last.select("_m._row.*")
     last_first = [F.col(c).desc() for c in order]
-    tail = df.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*key, bucket).orderBy(*last_first))
-    ).where(F.col("_r") <= h)
+    ranked = df.withColumn("_r", F.row_number().over(Window.partitionBy(*key, bucket).orderBy(*last_first)))
+    return ranked.where(F.col("_r") <= h).drop("_r")
+
+
+def with_context(df: DataFrame, key: list, bucket: str, order: list, h: int) -> DataFrame:
+    """``df`` (clustered by ``cluster``) plus, for each (key, bucket) with rows,
+    copies of the ``h`` rows preceding the bucket in ``order`` (flagged
+    ``_ctx = true``; their ``bucket`` set to the bucket they precede).  ``order``
+    must be a total order within ``key`` and ``bucket`` must not decrease along
+    it.  The result keeps the (key, bucket) partitioning."""
+    cols = df.columns
+    tail = _last_rows(df, key, bucket, order, h)
     seq = Window.partitionBy(*key).orderBy(bucket, *order)
     tail = tail.select(
         *key,
@@ -48,7 +67,8 @@ def with_context(df: DataFrame, key: list, bucket: str, order: list, h: int) ->
         .drop("_target")
         .withColumn(CONTEXT, F.lit(True))
     )
-    return df.withColumn(CONTEXT, F.lit(False)).unionByName(ctx.select(*cols, CONTEXT))
+    ctx = cluster(ctx.select(*cols, CONTEXT), key, bucket)
+    return df.withColumn(CONTEXT, F.lit(False)).unionByName(ctx)
 
 
 def bucket_summary(df: DataFrame, key: list, bucket: str, aggs: list) -> DataFrame:

@@ -9,7 +9,7 @@ days.  Input ticks need ``id, series, ts, date, buy, sell``.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aurix.operators.ordered import CONTEXT, carry_last_value, carry_max, id_bucket, with_context
+from aurix.operators.ordered import CONTEXT, carry_last_value, carry_max, cluster, id_bucket, with_context
 
 KEY = ["series"]
 TIME_ORDER = ["ts", "id"]
@@ -22,7 +22,7 @@ def _time_window():
 def consecutive_pairs(ticks: DataFrame) -> DataFrame:
     """Every tick after the first of its series, with the previous tick's id, ts
     and prices (``prev_*``)."""
-    base = ticks.select("id", "series", "ts", "date", "buy", "sell")
+    base = cluster(ticks.select("id", "series", "ts", "date", "buy", "sell"), KEY, "date")
     halo = with_context(base, KEY, "date", TIME_ORDER, 1)
     w = _time_window()
     paired = halo.select(
@@ -82,7 +82,7 @@ def pct_change(ticks: DataFrame) -> DataFrame:
     """Tick-to-tick percent change of sell with gaps forward-filled:
     x = last non-null sell so far; pct = 100 * (x / x_prev - 1); null on a
     series' first row, when x or x_prev is null, or when x_prev is 0."""
-    base = ticks.select("id", "series", "ts", "date", "sell")
+    base = cluster(ticks.select("id", "series", "ts", "date", "sell"), KEY, "date")
     carry = carry_last_value(base, KEY, "date", TIME_ORDER, "sell", "_carry")
     joined = base.join(carry, ["series", "date"])
     w = _time_window()
@@ -97,7 +97,7 @@ def pct_change(ticks: DataFrame) -> DataFrame:
 def rolling_std(ticks: DataFrame, n: int = 5) -> DataFrame:
     """Trailing ``n``-tick sample standard deviation of sell; null unless ``n``
     rows exist up to this row and all ``n`` sell values are present."""
-    base = ticks.select("id", "series", "ts", "date", "sell")
+    base = cluster(ticks.select("id", "series", "ts", "date", "sell"), KEY, "date")
     halo = with_context(base, KEY, "date", TIME_ORDER, n - 1)
     frame = _time_window().rowsBetween(-(n - 1), 0)
     sd = F.when(
@@ -111,7 +111,7 @@ def pct_and_rolling_std(ticks: DataFrame, n: int = 5) -> DataFrame:
     """``pct`` as in ``pct_change`` and ``sd`` as in ``rolling_std`` from a single
     (series, date) partitioning: the halo supplies the previous ``n - 1`` rows
     and the carry the last non-null sell before the day."""
-    base = ticks.select("id", "series", "ts", "date", "sell")
+    base = cluster(ticks.select("id", "series", "ts", "date", "sell"), KEY, "date")
     carry = carry_last_value(base, KEY, "date", TIME_ORDER, "sell", "_carry")
     halo = with_context(base, KEY, "date", TIME_ORDER, n - 1).join(carry, ["series", "date"])
     w = _time_window()
@@ -131,7 +131,7 @@ def late_arrivals(ticks: DataFrame, id_span: int = 1_000_000) -> DataFrame:
     """Ticks stored after a later-stamped tick of the same series: for each row,
     the greatest ts among rows of the series with a smaller id; late when it
     exceeds the row's ts.  Partitioned by (series, id range)."""
-    base = ticks.select("id", "series", "ts").withColumn("_b", id_bucket("id", id_span))
+    base = cluster(ticks.select("id", "series", "ts").withColumn("_b", id_bucket("id", id_span)), KEY, "_b")
     carry = carry_max(base, KEY, "_b", "ts", "_carry")
     joined = base.join(carry, ["series", "_b"])
     w = Window.partitionBy("series", "_b").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)

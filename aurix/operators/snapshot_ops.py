@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aurix.functions.prices import PLAIN_DECIMAL, clean_price_text
-from aurix.operators.ordered import CONTEXT, with_context
+from aurix.operators.ordered import CONTEXT, cluster, with_context
 from aurix.sources.snapshots import STATUS_OK, with_snapshot_fields
 
 VERSION_COLUMNS = ["file_name", "feed", "stamp_text", "stamp", "landed_at", "payload"]
@@ -106,7 +106,7 @@ def replayed_snapshots(versions: DataFrame) -> DataFrame:
         F.to_date(F.col("stamp_text").substr(1, 8), "yyyyMMdd").alias("day"),
         F.sha2(F.col("payload"), 256).alias("digest"),
     )
-    halo = with_context(v, ["feed"], "day", ["stamp", "file_name"], 1)
+    halo = with_context(cluster(v, ["feed"], "day"), ["feed"], "day", ["stamp", "file_name"], 1)
     w = Window.partitionBy("feed", "day").orderBy("stamp", "file_name")
     paired = halo.select(
         "*", F.lag("file_name").over(w).alias("prev_file_name"), F.lag("digest").over(w).alias("prev_digest")
