@@ -77,7 +77,7 @@ def with_snapshot_fields(snapshots: DataFrame) -> DataFrame:
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
     """Landed snapshot files as (file_name, landed_at, payload): one row per file,
     the whole file text as payload and the file's modification time as landed_at."""
-    raw = spark.read.option("wholetext", True).text(path)
+    raw = spark.read.text(path, wholetext=True)
     return raw.select(
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),

@@ -119,3 +119,13 @@ def test_stale_rows_statuses(spark, one_series):
     out = by_key(marts.stale_rows(stored.unionByName(extra), fresh), "date")
     status = {k[0]: v["status"] for k, v in out.items()}
     assert status == {D(2024, 1, 5): "missing", D(2024, 1, 1): "changed", D(2023, 12, 31): "extra"}
+
+
+def test_conform_columns_and_order(spark, one_series):
+    d = marts.daily_stats(one_series)
+    out = marts.conform_columns(d, ["series", "date", "avg_sell"], ["price_change", "avg_sell"])
+    assert "price_change" in out.columns and out.where("price_change is not null").count() == 0
+    with pytest.raises(ValueError):
+        marts.conform_columns(d.drop("avg_sell"), ["avg_sell"], [])
+    dates = [r.date for r in marts.order_by_date(marts.daily_mart(one_series)).collect()]
+    assert dates == sorted(dates)
