@@ -311,7 +311,7 @@ def deliver_exactly_once(
         F.min(F.struct("delivery_id", "message")).alias("f")
     )
     targets = ops.enabled_recipients(recipients)
-    due = first.join(F.broadcast(targets), "recipient").select(
+    due = first.join(targets, "recipient").select(
         F.col("f.delivery_id").alias("delivery_id"), "series", "tick_id", "recipient", "channel", F.col("f.message").alias("message")
     )
     if path_exists(spark, log_path):

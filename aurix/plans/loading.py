@@ -125,6 +125,22 @@ WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.series = c.series AND s.ts = c.
 """
 
 
+STAMP_PARTS_SQL = r"""
+WITH n AS (
+  SELECT stamp AS stamp_text, replace(replace(replace(stamp, '-', ''), ' ', ''), ':', '') AS normalized FROM raw_ticks
+), t AS (
+  SELECT *, CASE WHEN regexp_full_match(normalized, '[0-9]{14}') THEN try_strptime(normalized, '%Y%m%d%H%M%S') END AS t FROM n
+)
+SELECT stamp_text, normalized, CAST(t AS TIMESTAMPTZ) AS ts, CAST(t AS DATE) AS date,
+       CAST(day(t) AS INTEGER) AS day, CAST(month(t) AS INTEGER) AS month, CAST(year(t) AS INTEGER) AS year,
+       CAST(hour(t) AS INTEGER) AS hour, CAST(minute(t) AS INTEGER) AS minute, CAST(second(t) AS INTEGER) AS second,
+       strftime(t, '%Y-%m-%d %H:%M:%S') AS dashed,
+       strftime(timezone('Asia/Bangkok', CAST(t AS TIMESTAMPTZ)), '%d/%m/%Y %H:%M') AS alert_local,
+       strftime(timezone('Asia/Bangkok', CAST(t AS TIMESTAMPTZ)), '%-d/%-m/%Y %-H:%-M') AS legacy_local
+FROM t
+"""
+
+
 def stamp_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.stamp_parts(read_table(spark, data_dir, "raw_ticks"))
 

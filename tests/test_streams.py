@@ -131,3 +131,17 @@ def test_daily_mart_stream_equals_refresh_over_union(spark, small_dir, run):
             assert (a is None) == (b is None), (k, m)
             if a is not None:
                 assert abs(a - b) <= 1e-9 * max(1.0, abs(b)), (k, m, a, b)
+
+
+def test_change_alerts_match_a_walk_in_id_order(spark, small_dir, run):
+    rows = sorted(with_tick_time(read_table(spark, small_dir, "price_ticks")).collect(), key=lambda r: r.id)
+    state, want = {}, set()
+    for r in rows:
+        s = state.get(r.series)
+        if s is not None and (r.ts, r.id) <= (s.ts, s.id):
+            continue
+        if s is not None and None not in (r.buy, r.sell, s.buy, s.sell) and (r.buy != s.buy or r.sell != s.sell):
+            want.add((r.series, r.id, s.id, r.buy - s.buy, r.sell - s.sell))
+        state[r.series] = r
+    got = {(r.series, r.tick_id, r.prev_tick_id, r.diff_buy, r.diff_sell) for r in stream_change_alerts(spark, small_dir, run).collect()}
+    assert got == want
