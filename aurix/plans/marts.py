@@ -127,12 +127,9 @@ SELECT * FROM (
 
 def late_tick_mart_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mart rows that newly loaded ticks change: their own days and the next
-    observed day of each touched series.  Only touched series are recomputed."""
+    observed day of each touched series, computed from the days involved only."""
     from aurix.plans.loading import hourly_new_ticks
 
-    stored = stored_ticks(spark, data_dir)
-    new = hourly_new_ticks(spark, data_dir)
-    touched = new.select("series").distinct()
-    before = stored.join(touched, "series", "left_semi").select("series", "date", "sell")
-    after = before.unionByName(new.select("series", "date", "sell"))
-    return ops.changed_rows(ops.daily_mart(before), ops.daily_mart(after))
+    stored = stored_ticks(spark, data_dir).select("series", "date", "sell")
+    new = hourly_new_ticks(spark, data_dir).select("series", "date", "sell")
+    return ops.revised_days(stored, new)

@@ -129,3 +129,12 @@ def test_conform_columns_and_order(spark, one_series):
         marts.conform_columns(d.drop("avg_sell"), ["avg_sell"], [])
     dates = [r.date for r in marts.order_by_date(marts.daily_mart(one_series)).collect()]
     assert dates == sorted(dates)
+
+
+def test_revised_days_match_full_recompute(spark, one_series):
+    late = ticks(spark, [(12, "S", 1.0, 200.0, "20240102050000"), (13, "S", 1.0, 80.0, "20240107050000")])
+    cols = ["series", "date", "sell"]
+    got = {r.date: r for r in marts.revised_days(one_series.select(*cols), late.select(*cols)).collect()}
+    assert set(got) == {D(2024, 1, 2), D(2024, 1, 3), D(2024, 1, 7)}
+    assert approx(got[D(2024, 1, 2)].price_change, 60) and approx(got[D(2024, 1, 3)].price_change, -25)
+    assert approx(got[D(2024, 1, 7)].price_change, 100 * (80 - 60) / 60)
