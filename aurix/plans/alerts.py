@@ -13,7 +13,7 @@ from aurix.operators.ids import next_id, sequential_ids
 from aurix.sinks.writers import append_parquet
 from aurix.sources.files import path_exists
 from aurix.sources.tables import read_table, stored_ticks
-from aurix.storage import new_run_dir
+from aurix.storage import materialize, new_run_dir
 
 # Delivery time stamped on outbox rows a run appends.
 RUN_TIME = _dt.datetime(2025, 1, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
@@ -127,7 +127,7 @@ def deliver(
         delivered = delivered.select(*OUTBOX_COLUMNS).unionByName(spark.read.schema(OUTBOX_SCHEMA).parquet(outbox_path))
     fresh = ops.undelivered(candidates, delivered)
     start = next_id(delivered, "delivery_id")
-    rows = sequential_ids(fresh, ["series", "recipient", "cur_id"], start, "delivery_id")
+    rows = sequential_ids(fresh, [], start, "delivery_id")
     out = rows.select(
         "delivery_id",
         "series",
@@ -142,8 +142,10 @@ def deliver(
 
 
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes paired with enabled recipients, pinned once: at most one row per
+    series and recipient, reused by the dedup, the append and the result."""
     recipients = ops.enabled_recipients(read_table(spark, data_dir, "alert_recipients"))
-    return ops.fan_out(ops.with_message(changes(spark, data_dir)), recipients)
+    return materialize(ops.fan_out(ops.with_message(changes(spark, data_dir)), recipients))
 
 
 def alert_outbox(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
