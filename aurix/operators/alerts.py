@@ -117,11 +117,13 @@ def with_plain_message(pairs: DataFrame) -> DataFrame:
 def enabled_recipients(recipients: DataFrame, require_all: bool = False) -> DataFrame:
     """Recipients to deliver to: those with ``enabled`` true; with ``require_all``,
     none at all unless every recipient is enabled (null counts as not configured)."""
-    on = recipients.where(F.col("enabled") == F.lit(True)).select("recipient", "channel")
     if not require_all:
-        return on
-    gate = recipients.agg(F.bool_and(F.coalesce(F.col("enabled"), F.lit(False))).alias("_all"))
-    return on.crossJoin(gate).where(F.col("_all")).drop("_all")
+        return recipients.where(F.col("enabled") == F.lit(True)).select("recipient", "channel")
+    # The recipient list is a small configuration table, so one window over all
+    # of it is cheap.
+    all_on = F.min(F.coalesce(F.col("enabled"), F.lit(False)).cast("int")).over(Window.partitionBy())
+    gated = recipients.withColumn("_all", all_on == 1)
+    return gated.where(F.col("_all") & (F.col("enabled") == F.lit(True))).select("recipient", "channel")
 
 
 def fan_out(alerts: DataFrame, recipients: DataFrame) -> DataFrame:

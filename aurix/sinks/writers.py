@@ -7,6 +7,22 @@ only the partitions present in the written rows.
 
 from pyspark.sql import DataFrame
 
+# Locations this process created with a full-overwrite sink.  A full overwrite
+# only replaces output written earlier by the same process; any other existing
+# location is refused, so a job never deletes data it did not make.
+_OWN_OUTPUTS: set = set()
+
+
+def _claim_for_overwrite(df: DataFrame, path: str) -> None:
+    from aurix.sources.files import path_exists
+
+    key = path.rstrip("/")
+    if key in _OWN_OUTPUTS:
+        return
+    if path_exists(df.sparkSession, path):
+        raise FileExistsError(f"{path} exists and was not written by this run; choose a new location")
+    _OWN_OUTPUTS.add(key)
+
 
 def clustered(df: DataFrame, partition_by: list, split_by: list | None = None) -> DataFrame:
     """Range-partition rows on the output partition columns, so each task writes
@@ -25,7 +41,9 @@ def append_parquet(df: DataFrame, path: str, partition_by: list | None = None, s
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list, split_by: list | None = None) -> None:
-    """Replace exactly the partitions present in ``df``; others stay."""
+    """Replace exactly the partitions present in ``df``; others stay.  Used for
+    upserts: callers merge the stored rows of every partition they rewrite
+    (read and checkpointed in the same run) into ``df``, so no stored row is lost."""
     (
         clustered(df, partition_by, split_by)
         .write.mode("overwrite")
@@ -48,12 +66,15 @@ def append_csv(df: DataFrame, path: str, partition_by: list | None = None) -> No
 
 
 def overwrite_csv(df: DataFrame, path: str) -> None:
-    """Write headed CSV, replacing any earlier export at ``path``."""
+    """Write headed CSV at ``path``; a second export by the same process to the
+    same location replaces the first, so one export remains."""
+    _claim_for_overwrite(df, path)
     _csv(df, "overwrite", path)
 
 
 def write_json_lines(records: DataFrame, path: str, column: str = "record") -> None:
     """One JSON document per line, in the order of ``records``' partitions."""
+    _claim_for_overwrite(records, path)
     records.select(column).write.mode("overwrite").text(path)
 
 

@@ -171,3 +171,19 @@ def test_legacy_loads_insert_nothing_twice(spark, odd_dir, scratch):
     stored_keys = {(r.series, r.ts, r.sell, r.buy) for r in stored.collect()}
     assert inserted == {tuple(r) for r in pages.collect()} - stored_keys
     assert legacy.insert_new_legacy(spark, pages, stored, path).count() == 0
+
+
+def test_full_overwrite_refuses_foreign_location(spark, scratch):
+    from aurix.sinks.writers import overwrite_csv
+
+    foreign = os.path.join(scratch, f"foreign-{uuid.uuid4().hex}")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "keep.txt"), "w") as f:
+        f.write("not ours")
+    with pytest.raises(FileExistsError):
+        overwrite_csv(spark.range(3), foreign)
+    assert os.path.exists(os.path.join(foreign, "keep.txt"))
+    mine = os.path.join(scratch, f"mine-{uuid.uuid4().hex}")
+    overwrite_csv(spark.range(3), mine)
+    overwrite_csv(spark.range(5), mine)
+    assert spark.read.option("header", True).csv(mine).count() == 5
