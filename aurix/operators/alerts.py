@@ -127,13 +127,14 @@ def enabled_recipients(recipients: DataFrame, require_all: bool = False) -> Data
 
 
 def fan_out(alerts: DataFrame, recipients: DataFrame) -> DataFrame:
-    """Every alert paired with every recipient.  The recipient list is a
-    configuration table; its size is checked before it is broadcast, so the
-    alert side is never shuffled."""
+    """Every alert paired with every recipient: the delivery list is by
+    definition alerts times recipients.  The recipient list is a configuration
+    table; when its checked size is within the bound it is broadcast, so the
+    alert side is never shuffled; beyond the bound Spark chooses the join."""
     n = recipients.count()
-    if n > MAX_BROADCAST_RECIPIENTS:
-        raise ValueError(f"{n} recipients exceed the broadcast bound {MAX_BROADCAST_RECIPIENTS}")
-    return alerts.crossJoin(F.broadcast(recipients))
+    if n <= MAX_BROADCAST_RECIPIENTS:
+        return alerts.crossJoin(F.broadcast(recipients))
+    return alerts.crossJoin(recipients)
 
 
 def undelivered(candidates: DataFrame, delivered: DataFrame) -> DataFrame:
