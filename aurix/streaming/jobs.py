@@ -222,7 +222,9 @@ def refresh_touched_days(
     touched_series = days.select("series").distinct()
     mart = spark.read.parquet(mart_path).select(*MART_SCHEMA_COLUMNS)
     lo_hi = days.agg(F.min("date"), F.max("date")).first()
-    ticks = all_ticks.where((F.col("date") >= F.lit(lo_hi[0])) & (F.col("date") <= F.lit(lo_hi[1])))
+    # A literal range on the stamp text reaches the Parquet scans as a pushed filter.
+    lo, hi = lo_hi[0].strftime("%Y%m%d") + "000000", lo_hi[1].strftime("%Y%m%d") + "235959"
+    ticks = all_ticks.where((F.col("stamp") >= F.lit(lo)) & (F.col("stamp") <= F.lit(hi)))
     fresh_days = mart_ops.daily_stats(ticks.join(days, ["series", "date"], "left_semi"))
     series_rows = mart.join(touched_series, "series", "left_semi")
     kept = series_rows.join(days, ["series", "date"], "left_anti").select(
