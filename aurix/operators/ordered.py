@@ -71,10 +71,6 @@ def with_context(df: DataFrame, key: list, bucket: str, order: list, h: int) ->
     return df.withColumn(CONTEXT, F.lit(False)).unionByName(ctx)
 
 
-def bucket_summary(df: DataFrame, key: list, bucket: str, aggs: list) -> DataFrame:
-    return df.groupBy(*key, bucket).agg(*aggs)
-
-
 def carry_last_value(df: DataFrame, key: list, bucket: str, order: list, value: str, out: str) -> DataFrame:
     """Per (key, bucket): ``out`` = last non-null ``value`` (in ``order``) over all
     earlier buckets of the key; null if there is none."""

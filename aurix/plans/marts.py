@@ -7,7 +7,6 @@ these jobs return; the test suite compares each job with its statement.
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aurix.operators import marts as ops
 from aurix.operators.ids import next_id

@@ -21,9 +21,6 @@ from aurix.streaming import jobs
 
 RUN_TIME = _dt.datetime(2025, 1, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
 
-PRICE_TICK_COLUMNS = ["id", "series", "buy", "sell", "stamp", "day", "month", "year", "hour", "minute", "second"]
-
-
 def _stream(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
     """The files of table ``name`` as a stream; the table may be one Parquet file
     or a folder of them."""

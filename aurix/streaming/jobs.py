@@ -12,7 +12,6 @@ same code runs continuously or as an ``availableNow`` catch-up.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
