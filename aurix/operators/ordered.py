@@ -11,22 +11,25 @@ small per-bucket summary:
   the series (its "halo"), taken from the last ``h`` rows of earlier buckets.
   Lags and trailing ``h + 1``-row frames computed over ``(series, bucket)``
   then equal those over the whole series.
-* ``carry_last_value`` and ``carry_max`` add, to every bucket, an aggregate over all earlier buckets
-  (last non-null value, running max), for forward fills and running maxima.
+* ``with_carry`` adds, to every bucket, one row carrying an aggregate over all
+  earlier buckets (last non-null value, running max), for forward fills and
+  running maxima.
 
 The summaries hold at most ``h`` rows (or one row) per bucket, so their
 per-series windows are small whatever the series size.
 
 Callers first ``cluster`` the rows by (series, bucket).  Every later step --
-the summaries, the halo union, joins with carried values and the final window
--- then reads that one shuffle (Spark reuses the exchange), so the input is
-scanned and shuffled once.
+the summaries, the unions with halo and carry rows, and the final window --
+then reads that one shuffle (Spark reuses the exchange; no join is involved,
+so no inferred filter makes the branches differ), and the input is scanned
+and shuffled once.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CONTEXT = "_ctx"
+CARRY = "_carry"
 
 
 def cluster(df: DataFrame, key: list, bucket: str) -> DataFrame:
@@ -71,20 +74,42 @@ def with_context(df: DataFrame, key: list, bucket: str, order: list, h: int) ->
     return df.withColumn(CONTEXT, F.lit(False)).unionByName(ctx)
 
 
-def carry_last_value(df: DataFrame, key: list, bucket: str, order: list, value: str, out: str) -> DataFrame:
-    """Per (key, bucket): ``out`` = last non-null ``value`` (in ``order``) over all
-    earlier buckets of the key; null if there is none."""
-    last = F.max(F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))))
-    summary = df.groupBy(*key, bucket).agg(last.alias("_last"))
-    w = Window.partitionBy(*key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    return summary.select(*key, bucket, F.last(F.col("_last._v"), ignorenulls=True).over(w).alias(out))
+def carry_rows(df: DataFrame, key: list, bucket: str, order: list, value: str, how: str) -> DataFrame:
+    """One row per (key, bucket) carrying ``value`` aggregated over all earlier
+    buckets of the key -- ``how="last"``: the last non-null value in ``order``;
+    ``how="max"``: the maximum.  The rows have ``df``'s columns, with the
+    ``order`` columns null so they sort first, ``_ctx = true`` and
+    ``_carry = true``; buckets with nothing to carry get no row.  Unioned with
+    the clustered rows, they let running windows over (key, bucket) see the
+    whole history without a join."""
+    earlier = Window.partitionBy(*key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    if how == "last":
+        last = F.max(F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))))
+        summary = df.groupBy(*key, bucket).agg(last.alias("_s")).select(*key, bucket, F.col("_s._v").alias("_v"))
+        carried = F.last("_v", ignorenulls=True).over(earlier)
+    elif how == "max":
+        summary = df.groupBy(*key, bucket).agg(F.max(value).alias("_v"))
+        carried = F.max("_v").over(earlier)
+    else:
+        raise ValueError(f"unknown carry {how!r}")
+    rows = summary.select(*key, bucket, carried.alias("_c")).where(F.col("_c").isNotNull())
+    shaped = rows.select(
+        *[
+            F.col(c) if c in key or c == bucket else (F.col("_c") if c == value else F.lit(None)).cast(df.schema[c].dataType).alias(c)
+            for c in df.columns
+        ]
+    )
+    flagged = shaped.withColumns({CONTEXT: F.lit(True), CARRY: F.lit(True)})
+    return cluster(flagged, key, bucket)
 
 
-def carry_max(df: DataFrame, key: list, bucket: str, value: str, out: str) -> DataFrame:
-    """Per (key, bucket): ``out`` = max of ``value`` over all earlier buckets."""
-    summary = df.groupBy(*key, bucket).agg(F.max(value).alias("_m"))
-    w = Window.partitionBy(*key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    return summary.select(*key, bucket, F.max("_m").over(w).alias(out))
+def with_carry(df: DataFrame, key: list, bucket: str, order: list, value: str, how: str) -> DataFrame:
+    """``df`` (clustered, possibly already holding halo rows) plus its carry rows,
+    keeping the (key, bucket) partitioning.  ``_carry`` marks the added rows."""
+    base = df if CONTEXT in df.columns else df.withColumn(CONTEXT, F.lit(False))
+    source = base.where(~F.col(CONTEXT)).drop(CONTEXT)
+    carried = carry_rows(source, key, bucket, order, value, how)
+    return base.withColumn(CARRY, F.lit(False)).unionByName(carried)
 
 
 def id_bucket(id_col: str = "id", span: int = 1_000_000):

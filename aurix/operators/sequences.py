@@ -9,7 +9,7 @@ days.  Input ticks need ``id, series, ts, date, buy, sell``.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aurix.operators.ordered import CONTEXT, carry_last_value, carry_max, cluster, id_bucket, with_context
+from aurix.operators.ordered import CARRY, CONTEXT, cluster, id_bucket, with_carry, with_context
 
 KEY = ["series"]
 TIME_ORDER = ["ts", "id"]
@@ -83,15 +83,12 @@ def pct_change(ticks: DataFrame) -> DataFrame:
     x = last non-null sell so far; pct = 100 * (x / x_prev - 1); null on a
     series' first row, when x or x_prev is null, or when x_prev is 0."""
     base = cluster(ticks.select("id", "series", "ts", "date", "sell"), KEY, "date")
-    carry = carry_last_value(base, KEY, "date", TIME_ORDER, "sell", "_carry")
-    joined = base.join(carry, ["series", "date"])
+    rows = with_carry(base, KEY, "date", TIME_ORDER, "sell", "last")
     w = _time_window()
-    x = F.coalesce(F.last("sell", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)), F.col("_carry"))
-    step = joined.select("*", x.alias("_x"), F.row_number().over(w).alias("_rn"))
-    x_prev = F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.lag("_x").over(w))
-    step = step.withColumn("_xp", x_prev)
+    x = F.last("sell", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    step = rows.withColumn("_x", x).withColumn("_xp", F.lag("_x").over(w))
     pct = F.when(F.col("_xp") != 0, F.lit(100.0) * (F.col("_x") / F.col("_xp") - F.lit(1.0)))
-    return step.select("id", "series", "ts", "date", "sell", pct.alias("pct"))
+    return step.where(~F.col(CONTEXT)).select("id", "series", "ts", "date", "sell", pct.alias("pct"))
 
 
 def rolling_std(ticks: DataFrame, n: int = 5) -> DataFrame:
@@ -109,20 +106,21 @@ def rolling_std(ticks: DataFrame, n: int = 5) -> DataFrame:
 
 def pct_and_rolling_std(ticks: DataFrame, n: int = 5) -> DataFrame:
     """``pct`` as in ``pct_change`` and ``sd`` as in ``rolling_std`` from a single
-    (series, date) partitioning: the halo supplies the previous ``n - 1`` rows
-    and the carry the last non-null sell before the day."""
+    (series, date) partitioning: halo rows supply the previous ``n - 1`` ticks
+    and a carry row the last non-null sell before the day.  The carry row sorts
+    first and is left out of the deviation frames."""
     base = cluster(ticks.select("id", "series", "ts", "date", "sell"), KEY, "date")
-    carry = carry_last_value(base, KEY, "date", TIME_ORDER, "sell", "_carry")
-    halo = with_context(base, KEY, "date", TIME_ORDER, n - 1).join(carry, ["series", "date"])
+    rows = with_carry(with_context(base, KEY, "date", TIME_ORDER, n - 1), KEY, "date", TIME_ORDER, "sell", "last")
     w = _time_window()
-    x = F.coalesce(F.last("sell", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)), F.col("_carry"))
+    x = F.last("sell", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     frame = w.rowsBetween(-(n - 1), 0)
+    real = ~F.col(CARRY)
+    sell = F.when(real, F.col("sell"))
     sd = F.when(
-        (F.count(F.lit(1)).over(frame) == n) & (F.count("sell").over(frame) == n),
-        F.stddev_samp("sell").over(frame),
+        (F.count(F.when(real, F.lit(1))).over(frame) == n) & (F.count(sell).over(frame) == n),
+        F.stddev_samp(sell).over(frame),
     )
-    step = halo.select("*", x.alias("_x"), sd.alias("sd"))
-    step = step.withColumn("_xp", F.lag("_x").over(w))
+    step = rows.select("*", x.alias("_x"), sd.alias("sd")).withColumn("_xp", F.lag("_x").over(w))
     pct = F.when(F.col("_xp") != 0, F.lit(100.0) * (F.col("_x") / F.col("_xp") - F.lit(1.0)))
     return step.where(~F.col(CONTEXT)).select("id", "series", "ts", "date", "sell", pct.alias("pct"), "sd")
 
@@ -132,10 +130,9 @@ def late_arrivals(ticks: DataFrame, id_span: int = 1_000_000) -> DataFrame:
     the greatest ts among rows of the series with a smaller id; late when it
     exceeds the row's ts.  Partitioned by (series, id range)."""
     base = cluster(ticks.select("id", "series", "ts").withColumn("_b", id_bucket("id", id_span)), KEY, "_b")
-    carry = carry_max(base, KEY, "_b", "ts", "_carry")
-    joined = base.join(carry, ["series", "_b"])
+    rows = with_carry(base, KEY, "_b", ["id"], "ts", "max")
     w = Window.partitionBy("series", "_b").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    prev_max = F.greatest(F.max("ts").over(w), F.col("_carry"))
-    out = joined.select("id", "series", "ts", prev_max.alias("_pm"))
+    out = rows.select("id", "series", "ts", CONTEXT, F.max("ts").over(w).alias("_pm"))
+    out = out.where(~F.col(CONTEXT))
     behind = F.expr("(unix_micros(_pm) - unix_micros(ts)) div 1000000")
     return out.where(F.col("_pm") > F.col("ts")).select("id", "series", "ts", behind.alias("behind_seconds"))
