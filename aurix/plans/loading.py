@@ -198,14 +198,18 @@ def load_ticks(
         stored_all = stored.select("id", "series", "stamp").unionByName(appended.select("id", "series", "stamp"))
     else:
         stored_all = stored.select("id", "series", "stamp")
+    # One pass over the stored ids and series gives both the wanted series and
+    # the next id (a small per-series table, pinned).
+    per_series = materialize(stored_all.groupBy("series").agg(F.max("id").alias("_top")))
+    wanted = per_series.where(F.col("series").isNotNull()).select("series")
     # The incoming batch is parsed once and pinned: rejects, the stamp range and
     # the anti-join all read the pinned rows.
-    parsed = materialize(cleaning.parse_raw_ticks(cleaning.keep_wanted(raw, cleaning.wanted_series(stored_all))))
+    parsed = materialize(cleaning.parse_raw_ticks(cleaning.keep_wanted(raw, wanted)))
     append_parquet(cleaning.rejected(parsed), quarantine_path)
     ok = cleaning.accepted(parsed)
     lo, hi = loading.stamp_range(ok)
     new = materialize(loading.new_ticks_only(ok, loading.stored_in_range(stored_all, lo, hi)))
-    start = next_id(stored_all)
+    start = next_id(per_series, "_top")
     with_ids = sequential_ids(new, ID_ORDER, start)
     append_parquet(cleaning.with_date(with_ids).select(*LOADED_COLUMNS, "date"), target_path, ["date"], ["series", "stamp"])
     return spark.read.schema(LOADED_SCHEMA).parquet(target_path).where(F.col("id") >= F.lit(start))
