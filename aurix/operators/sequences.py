@@ -1,9 +1,10 @@
 """Tick-to-tick computations within each series.
 
 Time order within a series is ``(ts, id)``.  All windows here are
-partitioned by ``(series, date)`` and stitched across days with the helpers
-in ``ordered``, so a busy series is spread over as many tasks as it has
-days.  Input ticks need ``id, series, ts, date, buy, sell``.
+partitioned by ``(series, hour)`` -- the UTC hour of the tick -- and stitched
+across hours with the helpers in ``ordered``, so a busy series, or a busy day
+of one, is spread over as many tasks as it has hours.  Input ticks need
+``id, series, ts, date, buy, sell``.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,17 +14,24 @@ from aurix.operators.ordered import CARRY, CONTEXT, cluster, id_bucket, with_car
 
 KEY = ["series"]
 TIME_ORDER = ["ts", "id"]
+BUCKET = "_hour"
+
+
+def _clustered(ticks: DataFrame, cols: list) -> DataFrame:
+    """The needed columns plus the hour bucket, clustered by (series, hour)."""
+    rows = ticks.select(*cols).withColumn(BUCKET, F.date_trunc("hour", F.col("ts")))
+    return cluster(rows, KEY, BUCKET)
 
 
 def _time_window():
-    return Window.partitionBy("series", "date").orderBy(*TIME_ORDER)
+    return Window.partitionBy("series", BUCKET).orderBy(*TIME_ORDER)
 
 
 def consecutive_pairs(ticks: DataFrame) -> DataFrame:
     """Every tick after the first of its series, with the previous tick's id, ts
     and prices (``prev_*``)."""
-    base = cluster(ticks.select("id", "series", "ts", "date", "buy", "sell"), KEY, "date")
-    halo = with_context(base, KEY, "date", TIME_ORDER, 1)
+    base = _clustered(ticks, ["id", "series", "ts", "date", "buy", "sell"])
+    halo = with_context(base, KEY, BUCKET, TIME_ORDER, 1)
     w = _time_window()
     paired = halo.select(
         "*",
@@ -32,7 +40,7 @@ def consecutive_pairs(ticks: DataFrame) -> DataFrame:
         F.lag("buy").over(w).alias("prev_buy"),
         F.lag("sell").over(w).alias("prev_sell"),
     )
-    return paired.where(~F.col(CONTEXT) & F.col("prev_id").isNotNull()).drop(CONTEXT)
+    return paired.where(~F.col(CONTEXT) & F.col("prev_id").isNotNull()).drop(CONTEXT, BUCKET)
 
 
 def changed_pairs(pairs: DataFrame) -> DataFrame:
@@ -82,8 +90,8 @@ def pct_change(ticks: DataFrame) -> DataFrame:
     """Tick-to-tick percent change of sell with gaps forward-filled:
     x = last non-null sell so far; pct = 100 * (x / x_prev - 1); null on a
     series' first row, when x or x_prev is null, or when x_prev is 0."""
-    base = cluster(ticks.select("id", "series", "ts", "date", "sell"), KEY, "date")
-    rows = with_carry(base, KEY, "date", TIME_ORDER, "sell", "last")
+    base = _clustered(ticks, ["id", "series", "ts", "date", "sell"])
+    rows = with_carry(base, KEY, BUCKET, TIME_ORDER, "sell", "last")
     w = _time_window()
     x = F.last("sell", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     step = rows.withColumn("_x", x).withColumn("_xp", F.lag("_x").over(w))
@@ -94,23 +102,23 @@ def pct_change(ticks: DataFrame) -> DataFrame:
 def rolling_std(ticks: DataFrame, n: int = 5) -> DataFrame:
     """Trailing ``n``-tick sample standard deviation of sell; null unless ``n``
     rows exist up to this row and all ``n`` sell values are present."""
-    base = cluster(ticks.select("id", "series", "ts", "date", "sell"), KEY, "date")
-    halo = with_context(base, KEY, "date", TIME_ORDER, n - 1)
+    base = _clustered(ticks, ["id", "series", "ts", "date", "sell"])
+    halo = with_context(base, KEY, BUCKET, TIME_ORDER, n - 1)
     frame = _time_window().rowsBetween(-(n - 1), 0)
     sd = F.when(
         (F.count(F.lit(1)).over(frame) == n) & (F.count("sell").over(frame) == n),
         F.stddev_samp("sell").over(frame),
     )
-    return halo.select("*", sd.alias("sd")).where(~F.col(CONTEXT)).drop(CONTEXT)
+    return halo.select("*", sd.alias("sd")).where(~F.col(CONTEXT)).drop(CONTEXT, BUCKET)
 
 
 def pct_and_rolling_std(ticks: DataFrame, n: int = 5) -> DataFrame:
     """``pct`` as in ``pct_change`` and ``sd`` as in ``rolling_std`` from a single
     (series, date) partitioning: halo rows supply the previous ``n - 1`` ticks
-    and a carry row the last non-null sell before the day.  The carry row sorts
+    and a carry row the last non-null sell before the hour.  The carry row sorts
     first and is left out of the deviation frames."""
-    base = cluster(ticks.select("id", "series", "ts", "date", "sell"), KEY, "date")
-    rows = with_carry(with_context(base, KEY, "date", TIME_ORDER, n - 1), KEY, "date", TIME_ORDER, "sell", "last")
+    base = _clustered(ticks, ["id", "series", "ts", "date", "sell"])
+    rows = with_carry(with_context(base, KEY, BUCKET, TIME_ORDER, n - 1), KEY, BUCKET, TIME_ORDER, "sell", "last")
     w = _time_window()
     x = F.last("sell", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     frame = w.rowsBetween(-(n - 1), 0)
