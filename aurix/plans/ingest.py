@@ -172,19 +172,18 @@ def union_tick_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks from snapshots, raw text and board pages in one labelled set,
     duplicates kept."""
     from aurix.operators.cleaning import wanted_series
+    from aurix.operators.sets import union_labelled
     from aurix.plans.legacy import BOARD_SERIES, page_prices
     from aurix.plans.loading import wanted_clean_ticks
 
     wanted = wanted_series(read_table(spark, data_dir, "price_ticks"))
-    snap = snapshot_ticks(read_table(spark, data_dir, "quote_snapshots"), wanted).select(
-        F.lit("snapshot").alias("source"), "series", "ts", "buy", "sell"
-    )
-    raw = wanted_clean_ticks(spark, data_dir).select(F.lit("raw").alias("source"), "series", "ts", "buy", "sell")
+    cols = ["series", "ts", "buy", "sell"]
+    snap = snapshot_ticks(read_table(spark, data_dir, "quote_snapshots"), wanted).select(*cols)
+    raw = wanted_clean_ticks(spark, data_dir).select(*cols)
     page = page_prices(read_table(spark, data_dir, "price_pages")).select(
-        F.lit("page").alias("source"),
         F.lit(BOARD_SERIES).alias("series"),
         F.date_trunc("second", F.col("fetched_at")).alias("ts"),
         F.col("buy").cast("double").alias("buy"),
         F.col("sell").cast("double").alias("sell"),
     )
-    return snap.unionByName(raw).unionByName(page)
+    return union_labelled({"snapshot": snap, "raw": raw, "page": page})

@@ -91,3 +91,13 @@ def test_dedupe_keeps_first_insertion(spark):
     kept = sorted(r.id for r in loading.dedupe_ticks(t).collect())
     assert kept == [3, 4, 6]
     assert sorted(r.id for r in loading.dedupe_ticks(loading.dedupe_ticks(t)).collect()) == kept
+
+
+def test_union_labelled_keeps_duplicates(spark):
+    from aurix.operators.sets import stamp_batch, union_labelled
+
+    a = spark.createDataFrame([(1,), (1,)], "x int")
+    b = spark.createDataFrame([(1,)], "x int")
+    u = union_labelled({"a": a, "b": b})
+    assert sorted(tuple(r) for r in u.collect()) == [("a", 1), ("a", 1), ("b", 1)]
+    assert {r.stamp for r in stamp_batch(a, "20240105101010").collect()} == {"20240105101010"}
