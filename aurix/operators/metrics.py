@@ -18,7 +18,7 @@ METRIC_COLUMNS = ["table_name", "date", "mean_price", "median_price", "price_cha
 
 def mean_pct_change(ticks: DataFrame) -> DataFrame:
     """Mean of non-null pct per (series, date); 0 for a one-row group."""
-    p = pct_change(ticks)
+    p = pct_change(ticks, with_date=True)
     return p.groupBy("series", "date").agg(
         F.when(F.count(F.lit(1)) == 1, F.lit(0.0)).otherwise(F.avg("pct")).alias("price_change_avg")
     )
@@ -26,7 +26,7 @@ def mean_pct_change(ticks: DataFrame) -> DataFrame:
 
 def mean_rolling_volatility(ticks: DataFrame, n: int = 5) -> DataFrame:
     """Mean of non-null trailing deviation per (series, date); 0 under ``n`` rows."""
-    s = rolling_std(ticks, n)
+    s = rolling_std(ticks, n, with_date=True)
     return s.groupBy("series", "date").agg(
         F.when(F.count(F.lit(1)) < n, F.lit(0.0)).otherwise(F.avg("sd")).alias("price_volatility_avg")
     )

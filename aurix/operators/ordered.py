@@ -83,12 +83,17 @@ def carry_rows(df: DataFrame, key: list, bucket: str, order: list, value: str, h
     the clustered rows, they let running windows over (key, bucket) see the
     whole history without a join."""
     earlier = Window.partitionBy(*key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    # The summaries read every column of ``df`` (as the whole row), so this
+    # branch and the row branch read the same clustered input and Spark reuses
+    # its exchange instead of scanning twice.
+    row = F.struct(*[F.col(c) for c in df.columns]).alias("_row")
     if how == "last":
-        last = F.max(F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))))
-        summary = df.groupBy(*key, bucket).agg(last.alias("_s")).select(*key, bucket, F.col("_s._v").alias("_v"))
+        last = F.max(F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order], row)))
+        summary = df.groupBy(*key, bucket).agg(last.alias("_s")).select(*key, bucket, F.col(f"_s._row.{value}").alias("_v"))
         carried = F.last("_v", ignorenulls=True).over(earlier)
     elif how == "max":
-        summary = df.groupBy(*key, bucket).agg(F.max(value).alias("_v"))
+        top = F.max(F.struct(F.col(value), row))
+        summary = df.groupBy(*key, bucket).agg(top.alias("_s")).select(*key, bucket, F.col(f"_s.{value}").alias("_v"))
         carried = F.max("_v").over(earlier)
     else:
         raise ValueError(f"unknown carry {how!r}")

@@ -27,10 +27,11 @@ def _time_window():
     return Window.partitionBy("series", BUCKET).orderBy(*TIME_ORDER)
 
 
-def consecutive_pairs(ticks: DataFrame) -> DataFrame:
+def consecutive_pairs(ticks: DataFrame, with_date: bool = False) -> DataFrame:
     """Every tick after the first of its series, with the previous tick's id, ts
-    and prices (``prev_*``)."""
-    base = _clustered(ticks, ["id", "series", "ts", "date", "buy", "sell"])
+    and prices (``prev_*``); ``date`` is carried only when asked for, so every
+    column of the clustered rows is used and their exchange is shared."""
+    base = _clustered(ticks, ["id", "series", "ts", "buy", "sell"] + (["date"] if with_date else []))
     halo = with_context(base, KEY, BUCKET, TIME_ORDER, 1)
     w = _time_window()
     paired = halo.select(
@@ -67,7 +68,7 @@ def all_consecutive_changes(ticks: DataFrame) -> DataFrame:
 
 def change_kind_counts(ticks: DataFrame) -> DataFrame:
     """Per series and UTC day of the later tick: consecutive pairs by kind."""
-    p = consecutive_pairs(ticks)
+    p = consecutive_pairs(ticks, with_date=True)
     null_any = (
         F.col("buy").isNull() | F.col("sell").isNull() | F.col("prev_buy").isNull() | F.col("prev_sell").isNull()
     )
@@ -86,23 +87,24 @@ def change_kind_counts(ticks: DataFrame) -> DataFrame:
     )
 
 
-def pct_change(ticks: DataFrame) -> DataFrame:
+def pct_change(ticks: DataFrame, with_date: bool = False) -> DataFrame:
     """Tick-to-tick percent change of sell with gaps forward-filled:
     x = last non-null sell so far; pct = 100 * (x / x_prev - 1); null on a
     series' first row, when x or x_prev is null, or when x_prev is 0."""
-    base = _clustered(ticks, ["id", "series", "ts", "date", "sell"])
+    extra = ["date"] if with_date else []
+    base = _clustered(ticks, ["id", "series", "ts", "sell"] + extra)
     rows = with_carry(base, KEY, BUCKET, TIME_ORDER, "sell", "last")
     w = _time_window()
     x = F.last("sell", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     step = rows.withColumn("_x", x).withColumn("_xp", F.lag("_x").over(w))
     pct = F.when(F.col("_xp") != 0, F.lit(100.0) * (F.col("_x") / F.col("_xp") - F.lit(1.0)))
-    return step.where(~F.col(CONTEXT)).select("id", "series", "ts", "date", "sell", pct.alias("pct"))
+    return step.where(~F.col(CONTEXT)).select("id", "series", "ts", *extra, "sell", pct.alias("pct"))
 
 
-def rolling_std(ticks: DataFrame, n: int = 5) -> DataFrame:
+def rolling_std(ticks: DataFrame, n: int = 5, with_date: bool = False) -> DataFrame:
     """Trailing ``n``-tick sample standard deviation of sell; null unless ``n``
     rows exist up to this row and all ``n`` sell values are present."""
-    base = _clustered(ticks, ["id", "series", "ts", "date", "sell"])
+    base = _clustered(ticks, ["id", "series", "ts", "sell"] + (["date"] if with_date else []))
     halo = with_context(base, KEY, BUCKET, TIME_ORDER, n - 1)
     frame = _time_window().rowsBetween(-(n - 1), 0)
     sd = F.when(
