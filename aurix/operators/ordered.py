@@ -32,6 +32,44 @@ CONTEXT = "_ctx"
 CARRY = "_carry"
 
 
+HOUR_MICROS = 3_600_000_000
+# A busy hour of one key is cut into at most this many time ranges.
+SUB_BUCKETS = 64
+
+
+def time_buckets(df: DataFrame, key: list, ts: str, bucket_rows: int, out: str = "_bucket") -> DataFrame:
+    """Add ``out``, a bucket number that never decreases with ``ts`` within a key:
+    the UTC hour of the tick, and for a busy hour of one key (more than about
+    ``bucket_rows`` rows) that hour cut into up to 64 ranges at approximate
+    quantiles of ``ts``.
+
+    Busy hours are found on a fixed-seed sample of about 2,000 rows per
+    ``bucket_rows`` rows, so the count is a small aggregate; an hour whose
+    sampled count reaches half its expected share is cut.  There are at most
+    2 x total rows / ``bucket_rows`` such hours, which bounds what is
+    broadcast.  Cutting a quiet hour by mistake only adds buckets; results do
+    not depend on where the cuts fall.  With no busy hour the hour alone is the
+    bucket."""
+    micros = F.unix_micros(F.col(ts))
+    rows = df.withColumn("_hr", F.floor(micros / F.lit(HOUR_MICROS)).cast("long"))
+    fraction = min(1.0, 2000.0 / max(1, bucket_rows))
+    threshold = 0.5 * bucket_rows * fraction
+    sampled = rows.select(*key, "_hr").sample(fraction=fraction, seed=17) if fraction < 1.0 else rows.select(*key, "_hr")
+    hot = sampled.groupBy(*key, "_hr").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(threshold))
+    hot = hot.select(*key, "_hr")
+    if hot.isEmpty():
+        return rows.withColumn(out, F.col("_hr") * F.lit(SUB_BUCKETS)).drop("_hr")
+    qs = [i / SUB_BUCKETS for i in range(1, SUB_BUCKETS)]
+    cuts = (
+        rows.join(F.broadcast(hot), [*key, "_hr"], "left_semi")
+        .groupBy(*key, "_hr")
+        .agg(F.percentile_approx(micros, qs, 10000).alias("_cuts"))
+    )
+    marked = rows.join(F.broadcast(cuts), [*key, "_hr"], "left")
+    sub = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(F.size(F.filter("_cuts", lambda c: c <= micros)))
+    return marked.withColumn(out, F.col("_hr") * F.lit(SUB_BUCKETS) + sub).drop("_hr", "_cuts")
+
+
 def cluster(df: DataFrame, key: list, bucket: str) -> DataFrame:
     """Hash-partition rows by (key, bucket): the one full shuffle of the input."""
     return df.repartition(*key, bucket)

@@ -1,25 +1,28 @@
 """Tick-to-tick computations within each series.
 
 Time order within a series is ``(ts, id)``.  All windows here are
-partitioned by ``(series, hour)`` -- the UTC hour of the tick -- and stitched
-across hours with the helpers in ``ordered``, so a busy series, or a busy day
-of one, is spread over as many tasks as it has hours.  Input ticks need
+partitioned by ``(series, bucket)`` -- the UTC hour of the tick, cut into
+time ranges when one hour of a series is busy (``ordered.time_buckets``) -- and
+stitched across buckets with the helpers in ``ordered``, so a busy series, or a
+busy hour of one, is spread over many tasks.  Input ticks need
 ``id, series, ts, date, buy, sell``.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aurix.operators.ordered import CARRY, CONTEXT, cluster, id_bucket, with_carry, with_context
+from aurix.operators.ordered import CARRY, CONTEXT, cluster, id_bucket, time_buckets, with_carry, with_context
 
 KEY = ["series"]
 TIME_ORDER = ["ts", "id"]
-BUCKET = "_hour"
+BUCKET = "_bucket"
+# Largest number of ticks of one series in one time bucket before it is cut.
+BUCKET_ROWS = 2_000_000
 
 
-def _clustered(ticks: DataFrame, cols: list) -> DataFrame:
-    """The needed columns plus the hour bucket, clustered by (series, hour)."""
-    rows = ticks.select(*cols).withColumn(BUCKET, F.date_trunc("hour", F.col("ts")))
+def _clustered(ticks: DataFrame, cols: list, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """The needed columns plus the time bucket, clustered by (series, bucket)."""
+    rows = time_buckets(ticks.select(*cols), KEY, "ts", bucket_rows, BUCKET)
     return cluster(rows, KEY, BUCKET)
 
 
@@ -27,11 +30,11 @@ def _time_window():
     return Window.partitionBy("series", BUCKET).orderBy(*TIME_ORDER)
 
 
-def consecutive_pairs(ticks: DataFrame, with_date: bool = False) -> DataFrame:
+def consecutive_pairs(ticks: DataFrame, with_date: bool = False, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Every tick after the first of its series, with the previous tick's id, ts
     and prices (``prev_*``); ``date`` is carried only when asked for, so every
     column of the clustered rows is used and their exchange is shared."""
-    base = _clustered(ticks, ["id", "series", "ts", "buy", "sell"] + (["date"] if with_date else []))
+    base = _clustered(ticks, ["id", "series", "ts", "buy", "sell"] + (["date"] if with_date else []), bucket_rows)
     halo = with_context(base, KEY, BUCKET, TIME_ORDER, 1)
     w = _time_window()
     paired = halo.select(
@@ -87,12 +90,12 @@ def change_kind_counts(ticks: DataFrame) -> DataFrame:
     )
 
 
-def pct_change(ticks: DataFrame, with_date: bool = False) -> DataFrame:
+def pct_change(ticks: DataFrame, with_date: bool = False, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Tick-to-tick percent change of sell with gaps forward-filled:
     x = last non-null sell so far; pct = 100 * (x / x_prev - 1); null on a
     series' first row, when x or x_prev is null, or when x_prev is 0."""
     extra = ["date"] if with_date else []
-    base = _clustered(ticks, ["id", "series", "ts", "sell"] + extra)
+    base = _clustered(ticks, ["id", "series", "ts", "sell"] + extra, bucket_rows)
     rows = with_carry(base, KEY, BUCKET, TIME_ORDER, "sell", "last")
     w = _time_window()
     x = F.last("sell", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
@@ -101,10 +104,10 @@ def pct_change(ticks: DataFrame, with_date: bool = False) -> DataFrame:
     return step.where(~F.col(CONTEXT)).select("id", "series", "ts", *extra, "sell", pct.alias("pct"))
 
 
-def rolling_std(ticks: DataFrame, n: int = 5, with_date: bool = False) -> DataFrame:
+def rolling_std(ticks: DataFrame, n: int = 5, with_date: bool = False, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Trailing ``n``-tick sample standard deviation of sell; null unless ``n``
     rows exist up to this row and all ``n`` sell values are present."""
-    base = _clustered(ticks, ["id", "series", "ts", "sell"] + (["date"] if with_date else []))
+    base = _clustered(ticks, ["id", "series", "ts", "sell"] + (["date"] if with_date else []), bucket_rows)
     halo = with_context(base, KEY, BUCKET, TIME_ORDER, n - 1)
     frame = _time_window().rowsBetween(-(n - 1), 0)
     sd = F.when(
@@ -114,12 +117,12 @@ def rolling_std(ticks: DataFrame, n: int = 5, with_date: bool = False) -> DataFr
     return halo.select("*", sd.alias("sd")).where(~F.col(CONTEXT)).drop(CONTEXT, BUCKET)
 
 
-def pct_and_rolling_std(ticks: DataFrame, n: int = 5) -> DataFrame:
+def pct_and_rolling_std(ticks: DataFrame, n: int = 5, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """``pct`` as in ``pct_change`` and ``sd`` as in ``rolling_std`` from a single
     (series, date) partitioning: halo rows supply the previous ``n - 1`` ticks
-    and a carry row the last non-null sell before the hour.  The carry row sorts
+    and a carry row the last non-null sell before the bucket.  The carry row sorts
     first and is left out of the deviation frames."""
-    base = _clustered(ticks, ["id", "series", "ts", "date", "sell"])
+    base = _clustered(ticks, ["id", "series", "ts", "date", "sell"], bucket_rows)
     rows = with_carry(with_context(base, KEY, BUCKET, TIME_ORDER, n - 1), KEY, BUCKET, TIME_ORDER, "sell", "last")
     w = _time_window()
     x = F.last("sell", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))

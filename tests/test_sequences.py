@@ -49,8 +49,13 @@ def t(spark):
     return ticks(spark, ROWS).repartition(5)
 
 
-def test_consecutive_pairs(t):
-    got = {r.id: r.prev_id for r in sequences.consecutive_pairs(t).collect()}
+# Large: every series-hour is one bucket.  Small: busy hours are cut into ranges.
+BUCKET_SIZES = [sequences.BUCKET_ROWS, 3]
+
+
+@pytest.mark.parametrize("bucket_rows", BUCKET_SIZES)
+def test_consecutive_pairs(t, bucket_rows):
+    got = {r.id: r.prev_id for r in sequences.consecutive_pairs(t, bucket_rows=bucket_rows).collect()}
     want = {}
     for rows in _by_series().values():
         for prev, cur in zip(rows, rows[1:]):
@@ -58,8 +63,9 @@ def test_consecutive_pairs(t):
     assert got == want
 
 
-def test_pct_change(t):
-    got = {r.id: r.pct for r in sequences.pct_change(t).collect()}
+@pytest.mark.parametrize("bucket_rows", BUCKET_SIZES)
+def test_pct_change(t, bucket_rows):
+    got = {r.id: r.pct for r in sequences.pct_change(t, bucket_rows=bucket_rows).collect()}
     want = {}
     for rows in _by_series().values():
         x_prev, x = None, None
@@ -74,8 +80,9 @@ def test_pct_change(t):
             assert abs(got[k] - want[k]) < 1e-9
 
 
-def test_rolling_std(t):
-    got = {r.id: r.sd for r in sequences.rolling_std(t).collect()}
+@pytest.mark.parametrize("bucket_rows", BUCKET_SIZES)
+def test_rolling_std(t, bucket_rows):
+    got = {r.id: r.sd for r in sequences.rolling_std(t, bucket_rows=bucket_rows).collect()}
     want = {}
     for rows in _by_series().values():
         for i, r in enumerate(rows):
@@ -102,3 +109,28 @@ def test_late_arrivals(spark, t):
                 want[r[0]] = int((ts(best) - ts(r[4])).total_seconds())
             best = r[4] if best is None or r[4] > best else best
     assert got == want
+
+
+@pytest.mark.parametrize("bucket_rows", BUCKET_SIZES)
+def test_pct_and_rolling_std_together(t, bucket_rows):
+    both = {r.id: (r.pct, r.sd) for r in sequences.pct_and_rolling_std(t, bucket_rows=bucket_rows).collect()}
+    pct = {r.id: r.pct for r in sequences.pct_change(t).collect()}
+    sd = {r.id: r.sd for r in sequences.rolling_std(t).collect()}
+    for k, (p, d) in both.items():
+        assert (p is None) == (pct[k] is None) and (p is None or abs(p - pct[k]) < 1e-9)
+        assert (d is None) == (sd[k] is None) and (d is None or abs(d - sd[k]) < 1e-9)
+
+
+def test_busy_hours_are_cut(spark, t):
+    from aurix.operators.ordered import SUB_BUCKETS, time_buckets
+
+    b = time_buckets(t, ["series"], "ts", 3, "_b").collect()
+    per_hour = {}
+    for r in b:
+        per_hour.setdefault((r.series, r.ts.replace(minute=0, second=0)), set()).add(r._b)
+    assert any(len(v) > 1 for v in per_hour.values())
+    ordered = sorted(b, key=lambda r: (r.series, r.ts, r.id))
+    for a, c in zip(ordered, ordered[1:]):
+        if a.series == c.series:
+            assert a._b <= c._b
+    assert all(r._b // SUB_BUCKETS == int(r.ts.timestamp()) // 3600 for r in b)
