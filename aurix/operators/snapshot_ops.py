@@ -66,14 +66,17 @@ def _bad_quote(q) -> F.Column:
 
 def bad_snapshot_files(snapshots: DataFrame) -> DataFrame:
     """Files that are null, blank, invalid, empty, or carry quotes without a
-    usable Buy or Sell, with ``reason`` and the count of bad quotes."""
-    s = with_snapshot_fields(snapshots.select("file_name", "landed_at", "payload").distinct())
+    usable Buy or Sell, with ``reason`` and the count of bad quotes.  Rows are
+    checked where they lie and only the (few) bad ones are deduplicated, so
+    payload text is not shuffled for good files."""
+    s = with_snapshot_fields(snapshots.select("file_name", "landed_at", "payload"))
     n_bad = F.size(F.filter(F.col("quotes"), _bad_quote))
     checked = s.withColumn("n_bad_quotes", F.when(F.col("status") == STATUS_OK, n_bad).otherwise(F.lit(0)))
     reason = F.when(F.col("status") != STATUS_OK, F.col("status")).when(F.col("n_bad_quotes") > 0, F.lit("bad_quote"))
-    return checked.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+    bad = checked.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return bad.select(
         "file_name", "landed_at", "reason", F.col("n_bad_quotes").cast("int").alias("n_bad_quotes"), "payload"
-    )
+    ).distinct()
 
 
 def landing_lag(snapshots: DataFrame, late_after_seconds: int = 3600) -> DataFrame:

@@ -121,8 +121,8 @@ def raw_tick_rows(snapshots: DataFrame) -> DataFrame:
 
 
 def unreadable_files(snapshots: DataFrame) -> DataFrame:
-    s = with_snapshot_fields(snapshots.select("file_name", "landed_at", "payload").distinct())
-    return s.where(F.col("status") == "invalid").select("file_name", "landed_at")
+    s = with_snapshot_fields(snapshots.select("file_name", "landed_at", "payload"))
+    return s.where(F.col("status") == "invalid").select("file_name", "landed_at").distinct()
 
 
 def snapshot_to_raw_ticks(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

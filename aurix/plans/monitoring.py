@@ -45,7 +45,12 @@ def feed_health(snapshots: DataFrame, late_after_seconds: int = 3600) -> DataFra
     payloads that are empty (null, blank or []) or invalid, late landings and
     replayed files.  Each measure is one aggregate on (feed, day); they are
     joined on that key."""
-    s = with_snapshot_fields(snapshots.select("file_name", "landed_at", "payload").distinct())
+    # Status and a digest are computed where the rows lie; the distinct then
+    # shuffles small columns, not payload text.
+    s = with_snapshot_fields(snapshots.select("file_name", "landed_at", "payload"))
+    s = s.select(
+        "feed", "stamp_text", "stamp", "file_name", "landed_at", "status", F.sha2(F.col("payload"), 256).alias("_digest")
+    ).distinct()
     s = s.withColumn("day", F.to_date(F.col("stamp_text").substr(1, 8), "yyyyMMdd"))
     lag = F.expr("(unix_micros(landed_at) - unix_micros(stamp)) div 1000000")
     base = s.groupBy("feed", "day").agg(
