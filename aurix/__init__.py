@@ -12,9 +12,12 @@ Layout:
 * ``sources``    -- readers for tables, snapshots, CSV, pages and JDBC.
 * ``operators``  -- ``DataFrame -> DataFrame`` building blocks (cleaning,
   loading, marts, ordered per-series windows, alerts, audits).
-* ``sinks``      -- writers (archives, CSV, partitioned tables, upserts).
-* ``plans``      -- end-to-end jobs, one per published query, each taking
-  ``(spark, data_dir)``.
+* ``sinks``      -- writers (appends, partition overwrites for upserts, CSV and
+  JSON-lines exports).
+* ``storage``    -- run folders and reliable checkpoints.
+* ``plans``      -- end-to-end jobs, one per query, each taking
+  ``(spark, data_dir)``: marts, cleaning and loading, alerts, history,
+  snapshots, the older pipeline, streams and monitoring.
 * ``streaming``  -- Structured Streaming versions of the incremental jobs.
 """
 
