@@ -103,14 +103,23 @@ def snapshot_ingest(
     out_path: str,
     checkpoint: str,
     trigger: dict | None = None,
+    repeat_horizon: str | None = None,
 ):
     """Clean ticks of wanted series from each newly seen snapshot version.
 
     A version is (file_name, payload); exact repeats are dropped with streaming
     state keyed by the file name and a SHA-256 digest of the payload, so a
     re-landed changed file counts as new and a repeat adds nothing, across
-    restarts.  Rows go to Spark's exactly-once Parquet file sink."""
-    versions = snapshots.withColumn("digest", F.sha2(F.col("payload"), 256)).dropDuplicates(["file_name", "digest"])
+    restarts.  By default the state keeps every version seen; with
+    ``repeat_horizon`` (for example ``"7 days"``) it keeps versions only that
+    long after their landing time, bounding the state for feeds whose repeats
+    are known to land within the horizon.  Rows go to Spark's exactly-once
+    Parquet file sink."""
+    digested = snapshots.withColumn("digest", F.sha2(F.col("payload"), 256))
+    if repeat_horizon:
+        versions = digested.withWatermark("landed_at", repeat_horizon).dropDuplicatesWithinWatermark(["file_name", "digest"])
+    else:
+        versions = digested.dropDuplicates(["file_name", "digest"])
     rows = quote_fields(quote_rows(versions))
     ticks = rows.select(
         F.col("gold_type").alias("series"),

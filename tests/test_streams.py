@@ -145,3 +145,16 @@ def test_change_alerts_match_a_walk_in_id_order(spark, small_dir, run):
         state[r.series] = r
     got = {(r.series, r.tick_id, r.prev_tick_id, r.diff_buy, r.diff_sell) for r in stream_change_alerts(spark, small_dir, run).collect()}
     assert got == want
+
+
+def test_snapshot_ingest_with_a_repeat_horizon(spark, small_dir, run):
+    snaps = read_table(spark, small_dir, "quote_snapshots")
+    parts = _split(spark, snaps, ["landed_at", "file_name", "payload"], os.path.join(run, "src"), 2)
+    landing = os.path.join(run, "landing")
+    _land(spark, parts, landing)
+    wanted = cleaning.wanted_series(read_table(spark, small_dir, "price_ticks"))
+    out, ck = os.path.join(run, "out"), os.path.join(run, "ck")
+    jobs.snapshot_ingest(_stream(spark, landing, snaps.schema), wanted, out, ck, repeat_horizon="3650 days").awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select("series", "ts", "buy", "sell", "file_name").collect())
+    want = sorted(tuple(r) for r in stream_snapshot_ingest(spark, small_dir, run).collect())
+    assert got == want
