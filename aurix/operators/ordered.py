@@ -3,9 +3,10 @@
 A window ``PARTITION BY series ORDER BY ts`` sorts each series in one task;
 a busy series (a tenth, or a third, of all ticks) then becomes the straggler
 or runs out of memory.  These helpers partition by ``(series, bucket)``
-instead, where ``bucket`` is monotone in the order (the UTC day for time
-order, an id range for arrival order), and stitch bucket boundaries with a
-small per-bucket summary:
+instead, where ``bucket`` is monotone in the order (``time_buckets``: the UTC
+hour, cut into time ranges when one hour of a series is busy, for time order;
+``id_bucket``: an id range for arrival order), and stitch bucket boundaries
+with a small per-bucket summary:
 
 * ``with_context`` adds, to every bucket, the ``h`` rows that precede it in
   the series (its "halo"), taken from the last ``h`` rows of earlier buckets.
@@ -45,9 +46,10 @@ def time_buckets(df: DataFrame, key: list, ts: str, bucket_rows: int, out: str =
 
     Busy hours are found on a fixed-seed sample of about 2,000 rows per
     ``bucket_rows`` rows, so the count is a small aggregate; an hour whose
-    sampled count reaches half its expected share is cut.  There are at most
-    2 x total rows / ``bucket_rows`` such hours, which bounds what is
-    broadcast.  Cutting a quiet hour by mistake only adds buckets; results do
+    sampled count passes half its expected share is cut.  Each such hour holds
+    more than that many sampled rows, so there are at most
+    2 x total rows / ``bucket_rows`` of them, which bounds what is broadcast.
+    The sample only chooses the cuts; every row is kept.  Cutting a quiet hour by mistake only adds buckets; results do
     not depend on where the cuts fall.  With no busy hour the hour alone is the
     bucket."""
     micros = F.unix_micros(F.col(ts))
