@@ -86,3 +86,51 @@ def feed_health(snapshots: DataFrame, late_after_seconds: int = 3600) -> DataFra
 def feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health(read_table(spark, data_dir, "quote_snapshots"))
 
+
+
+# Tier rules: a series with at least this share of all ticks is busy; one with
+# fewer ticks than this per active day on average is sparse; others are regular.
+BUSY_SHARE = 0.01
+SPARSE_PER_DAY = 2.0
+
+
+def activity_tiers(ticks: DataFrame) -> DataFrame:
+    """Per series: ticks, active UTC days, mean and max ticks per active day,
+    share of all ticks, and a tier (busy, regular, sparse) used to size loads
+    and decide which series need split keys.  Two pre-aggregated passes: per
+    (series, day), then per series; the total is summed over the per-series rows
+    (one row per series)."""
+    per_day = ticks.groupBy("series", "date").agg(F.count(F.lit(1)).alias("_n"))
+    per_series = per_day.groupBy("series").agg(
+        F.sum("_n").cast("long").alias("n_ticks"),
+        F.count(F.lit(1)).alias("n_days"),
+        F.max("_n").alias("max_per_day"),
+    )
+    out = per_series.withColumn("_total", F.sum("n_ticks").over(Window.partitionBy())).select(
+        "series",
+        "n_ticks",
+        "n_days",
+        (F.col("n_ticks") / F.col("n_days")).alias("mean_per_day"),
+        "max_per_day",
+        (F.col("n_ticks") / F.col("_total")).alias("share"),
+    )
+    tier = (
+        F.when(F.col("share") >= F.lit(BUSY_SHARE), F.lit("busy"))
+        .when(F.col("mean_per_day") < F.lit(SPARSE_PER_DAY), F.lit("sparse"))
+        .otherwise(F.lit("regular"))
+    )
+    return out.withColumn("tier", tier)
+
+
+def series_activity_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity_tiers(stored_ticks(spark, data_dir))
+
+
+SERIES_ACTIVITY_TIERS_SQL = """
+WITH d AS (SELECT series, CAST(strptime(stamp, '%Y%m%d%H%M%S') AS DATE) AS date, count(*) AS n FROM price_ticks GROUP BY ALL),
+s AS (SELECT series, CAST(sum(n) AS BIGINT) AS n_ticks, count(*) AS n_days, max(n) AS max_per_day FROM d GROUP BY series),
+t AS (SELECT count(*) AS total FROM price_ticks)
+SELECT series, n_ticks, n_days, n_ticks / n_days AS mean_per_day, max_per_day, n_ticks / total AS share,
+       CASE WHEN n_ticks / total >= 0.01 THEN 'busy' WHEN n_ticks / n_days < 2.0 THEN 'sparse' ELSE 'regular' END AS tier
+FROM s, t
+"""

@@ -24,3 +24,7 @@ def test_feed_health_agrees_with_parts(spark, odd_dir):
     ).count()
     keys = [(r.feed, r.day) for r in h.select("feed", "day").collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_series_activity_tiers_match_sql(spark, odd_dir):
+    assert assert_same(monitoring.series_activity_tiers(spark, odd_dir), odd_dir, monitoring.SERIES_ACTIVITY_TIERS_SQL) > 0
