@@ -83,3 +83,16 @@ def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("payload"),
     )
+
+
+def stream_snapshot_files(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
+    """Snapshot files as they land in ``path``, as a stream of (file_name,
+    landed_at, payload) rows: one row per file, the whole file as payload and
+    the file's modification time as landed_at.  The file source's checkpointed
+    log makes each landed file count once across restarts."""
+    raw = spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", files_per_batch).text(path)
+    return raw.select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("payload"),
+    )

@@ -158,3 +158,23 @@ def test_snapshot_ingest_with_a_repeat_horizon(spark, small_dir, run):
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("series", "ts", "buy", "sell", "file_name").collect())
     want = sorted(tuple(r) for r in stream_snapshot_ingest(spark, small_dir, run).collect())
     assert got == want
+
+
+def test_snapshot_ingest_from_landed_files(spark, run):
+    from aurix.sources.snapshots import stream_snapshot_files
+
+    landing = os.path.join(run, "files")
+    os.makedirs(landing)
+    # Made-up feed files for the test.
+    files = {
+        "quotes_feedA_20240105101010.json": '[{"GoldType": "X", "Buy": "1,000", "Sell": "1,010"}, {"GoldType": "Z", "Buy": "1", "Sell": "2"}]',
+        "quotes_feedA_20240105111010.json": '[{"GoldType": "X", "Buy": "n/a", "Sell": "1,020"}]',
+    }
+    wanted = spark.createDataFrame([("X",)], "series string")
+    out, ck = os.path.join(run, "out"), os.path.join(run, "ck")
+    for name, text in files.items():
+        with open(os.path.join(landing, name), "w") as f:
+            f.write(text)
+        jobs.snapshot_ingest(stream_snapshot_files(spark, landing, 1), wanted, out, ck).awaitTermination()
+    got = [tuple(r) for r in spark.read.parquet(out).select("series", "buy", "sell", "file_name").collect()]
+    assert got == [("X", 1000.0, 1010.0, "quotes_feedA_20240105101010.json")]
