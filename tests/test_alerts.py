@@ -5,6 +5,7 @@ from helpers import ticks
 
 from aurix.operators import alerts
 
+# Made-up price pairs for the test.
 CASES = {
     # series: (previous buy, sell), (current buy, sell)
     "SAME": ((90.0, 100.0), (90.0, 100.0)),

@@ -7,6 +7,7 @@ from aurix.functions.prices import parse_price, price_default_int, price_trunc_i
 from aurix.functions.stamps import ALERT_FORMAT, format_local, normalize_stamp, stamp_date, stamp_to_ts
 
 
+# Made-up price texts for the test, several deliberately malformed.
 @pytest.mark.parametrize(
     "text,price,trunc,default",
     [
@@ -34,6 +35,7 @@ def test_price_parsing(spark, text, price, trunc, default):
     assert (r.p, r.i, r.d) == (price, trunc, default)
 
 
+# Made-up stamps for the test, several deliberately malformed.
 @pytest.mark.parametrize(
     "raw,norm,valid",
     [

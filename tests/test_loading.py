@@ -14,6 +14,7 @@ RAW = "gold_type string, buy string, sell string, stamp string"
 
 
 def _raw(spark):
+    # Made-up raw rows for the test, deliberately malformed where noted.
     rows = [
         ("A", "1,000", "1,010", "2024-01-05 10:10:10"),  # dashed stamp, new
         ("A", "1,000", "1,010", "2024-01-05 10:10:10"),  # exact repeat, also new

@@ -14,6 +14,7 @@ D = dt.date
 
 @pytest.fixture()
 def one_series(spark):
+    # Made-up ticks for the test.
     rows = [
         (1, "S", 1.0, 100.0, "20240101010000"),
         (2, "S", 1.0, 110.0, "20240101020000"),
