@@ -177,6 +177,7 @@ def test_full_overwrite_refuses_foreign_location(spark, scratch):
 
     foreign = os.path.join(scratch, f"foreign-{uuid.uuid4().hex}")
     os.makedirs(foreign)
+    # A made-up file standing for data some other process owns.
     with open(os.path.join(foreign, "keep.txt"), "w") as f:
         f.write("not ours")
     with pytest.raises(FileExistsError):
