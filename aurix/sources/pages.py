@@ -25,6 +25,8 @@ def element_text(html: Column, element_id: str) -> Column:
         + element_id
         + r"[\"'][^>]*>(.*?)</\1\s*>"
     )
-    found = F.regexp_extract(html, pattern, 0) != F.lit("")
-    inner = F.regexp_extract(html, pattern, 2)
-    return F.when(found, strip_space(F.regexp_replace(inner, r"<[^>]*>", "")))
+    # One pass over the page finds the element; the inner text is then taken
+    # from that short match.
+    element = F.regexp_extract(html, pattern, 0)
+    inner = F.regexp_extract(element, pattern, 2)
+    return F.when(element != F.lit(""), strip_space(F.regexp_replace(inner, r"<[^>]*>", "")))
