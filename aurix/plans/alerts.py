@@ -35,6 +35,7 @@ TICK_COLUMNS = ["id", "series", "buy", "sell", "stamp"]
 
 
 def latest_n_by_time(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """The two newest stored ticks of every series by stamp, ties broken by the greater id, with their rank."""
     return ops.latest_n(stored_ticks(spark, data_dir), n).select(*TICK_COLUMNS, F.col("rank").cast("int"))
 
 
@@ -46,6 +47,7 @@ SELECT id, series, buy, sell, stamp, rank FROM (
 
 
 def latest_n_by_arrival(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """The two most recently inserted ticks of every series by id, with their rank."""
     return ops.latest_n(stored_ticks(spark, data_dir), n, by_arrival=True).select(
         *TICK_COLUMNS, F.col("rank").cast("int")
     )
@@ -59,6 +61,7 @@ SELECT id, series, buy, sell, stamp, rank FROM (
 
 
 def latest_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' newest tick paired with the one before it, where all four prices are present."""
     return ops.latest_pair(stored_ticks(spark, data_dir))
 
 
@@ -94,20 +97,25 @@ WHERE (p.cur_sell <> p.prev_sell OR p.cur_buy <> p.prev_buy) AND r.enabled""",
 
 
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest pairs whose buy or sell differs, with signed deltas and up/down markers (all columns)."""
     return ops.detect_price_change(ops.latest_pair(stored_ticks(spark, data_dir)))
 
 
 def detect_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest pairs whose buy or sell differs exactly, with signed deltas and up/down markers."""
     return changes(spark, data_dir).select(
         "series", "cur_id", "prev_id", "diff_buy", "diff_sell", "buy_direction", "sell_direction"
     )
 
 
 def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The multi-line alert text of every detected change, with the Bangkok display time."""
     return ops.with_message(changes(spark, data_dir)).select("series", "cur_id", "local_time", "message")
 
 
 def alert_fanout(spark: SparkSession, data_dir: str, require_all: bool = False) -> DataFrame:
+    """Every detected change paired with every enabled recipient; with
+    ``require_all``, nothing unless every recipient is enabled."""
     recipients = ops.enabled_recipients(read_table(spark, data_dir, "alert_recipients"), require_all)
     return ops.fan_out(changes(spark, data_dir), recipients).select("series", "cur_id", "recipient", "channel")
 
@@ -211,6 +219,7 @@ FROM r WHERE rk = 1
 
 
 def all_consecutive_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every consecutive pair of ticks within a series, in stamp order, whose prices changed."""
     return sequences.all_consecutive_changes(stored_ticks(spark, data_dir))
 
 
@@ -228,6 +237,7 @@ FROM p WHERE prev_tick_id IS NOT NULL AND buy IS NOT NULL AND sell IS NOT NULL
 
 
 def change_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and UTC day, consecutive tick pairs counted by kind of change."""
     return sequences.change_kind_counts(stored_ticks(spark, data_dir))
 
 
@@ -250,6 +260,7 @@ FROM q GROUP BY ALL
 
 
 def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts delivered more than once to the same recipient for the same tick."""
     sent = read_table(spark, data_dir, "sent_alerts")
     g = sent.groupBy("series", "tick_id", "recipient").agg(
         F.count(F.lit(1)).alias("n_deliveries"), F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent")
@@ -324,6 +335,7 @@ def deliver_exactly_once(
 
 
 def exactly_once_alert_delivery(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Hand every outbox alert to its recipient's channel once, into a fresh delivery log."""
     log = new_run_dir(spark, "exactly_once_alert_delivery", out_root) + "/delivery_log"
     return deliver_exactly_once(
         spark, read_table(spark, data_dir, "sent_alerts"), read_table(spark, data_dir, "alert_recipients"), log, "run-1"

@@ -62,6 +62,7 @@ FROM d
 
 
 def json_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed snapshot payload as quote rows, one per array element, with the fields loaders use."""
     return ops.snapshot_quotes(read_table(spark, data_dir, "quote_snapshots"))
 
 
@@ -103,6 +104,7 @@ def archive(spark: SparkSession, snapshots: DataFrame, archive_path: str) -> Dat
 
 
 def archive_snapshots(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Archive the kept version of every non-empty snapshot under its poll stamp and read the archive back."""
     path = new_run_dir(spark, "archive_snapshots", out_root) + "/archive"
     back = archive(spark, read_table(spark, data_dir, "quote_snapshots"), path)
     return back.select("file_name", "feed", stamp_to_ts(F.col("stamp")).alias("stamp"), "landed_at", "payload")
@@ -121,6 +123,7 @@ def raw_tick_rows(snapshots: DataFrame) -> DataFrame:
 
 
 def unreadable_files(snapshots: DataFrame) -> DataFrame:
+    """Landed files whose payload is not a valid JSON array."""
     s = with_snapshot_fields(snapshots.select("file_name", "landed_at", "payload"))
     return s.where(F.col("status") == "invalid").select("file_name", "landed_at").distinct()
 
@@ -145,10 +148,12 @@ def bad_snapshot_files(spark: SparkSession, data_dir: str, out_root: str | None
 
 
 def feed_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after its poll stamp each snapshot file landed, with a late flag and a version number."""
     return ops.landing_lag(read_table(spark, data_dir, "quote_snapshots"))
 
 
 def snapshot_replay_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot files whose payload repeats the previous file of the same feed."""
     return ops.replayed_snapshots(ops.kept_versions(read_table(spark, data_dir, "quote_snapshots")))
 
 

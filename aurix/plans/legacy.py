@@ -56,6 +56,7 @@ FROM x WHERE regexp_full_match(s, '[0-9]+(\.[0-9]+)?') AND regexp_full_match(b,
 
 
 def html_price_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sell and buy prices of stored board pages as whole numbers, one row per page that holds both."""
     return page_prices(read_table(spark, data_dir, "price_pages"))
 
 
@@ -119,6 +120,7 @@ def feed_candidates(snapshots: DataFrame, series: str) -> tuple[DataFrame, DataF
 
 
 def legacy_feed_load(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Load the board series from kept snapshot versions as whole-number ticks, inserting only new ones."""
     snaps = read_table(spark, data_dir, "quote_snapshots")
     good, bad = feed_candidates(snaps, BOARD_SERIES)
     run = new_run_dir(spark, "legacy_feed_load", out_root)
@@ -130,6 +132,7 @@ def legacy_feed_load(spark: SparkSession, data_dir: str, out_root: str | None =
 
 
 def pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tick-to-tick percent change of sell within each series, gaps forward-filled."""
     return sequences.pct_change(stored_ticks(spark, data_dir)).select("id", "series", "ts", "sell", "pct")
 
 
@@ -145,6 +148,7 @@ SELECT id, series, ts, sell, CASE WHEN xp <> 0 THEN 100.0 * (x / xp - 1) END AS
 
 
 def rolling_std(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing five-tick sample standard deviation of sell within each series."""
     return sequences.rolling_std(stored_ticks(spark, data_dir)).select("id", "series", "ts", "sell", "sd")
 
 
@@ -156,10 +160,12 @@ FROM price_ticks WINDOW w AS (PARTITION BY series ORDER BY stamp, id ROWS BETWEE
 
 
 def mean_pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean tick-to-tick percent change per series and UTC day (0 for one-tick days)."""
     return metrics.mean_pct_change(stored_ticks(spark, data_dir))
 
 
 def mean_rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean trailing five-tick deviation per series and UTC day (0 under five ticks)."""
     return metrics.mean_rolling_volatility(stored_ticks(spark, data_dir))
 
 
@@ -181,6 +187,7 @@ SELECT series, date, CASE WHEN count(*) < 5 THEN 0.0 ELSE avg(sd) END AS price_v
 
 
 def tick_metrics_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, median, mean percent change and mean rolling volatility per series and UTC day, at tick grain."""
     return metrics.tick_metrics(stored_ticks(spark, data_dir))
 
 

@@ -46,14 +46,17 @@ ID_ORDER = ["ts", "series", "stamp", "buy", "sell"]
 
 
 def clean_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw text ticks parsed into typed clean ticks with UTC calendar parts, for all series."""
     return cleaning.clean_ticks(read_table(spark, data_dir, "raw_ticks"))
 
 
 def reject_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw tick rows that fail to parse, with their raw text and the first failing field."""
     return cleaning.reject_bad_rows(read_table(spark, data_dir, "raw_ticks"))
 
 
 def parse_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw sell text parsed as a plain decimal, a truncated integer and a default-to-zero rounded integer."""
     raw = read_table(spark, data_dir, "raw_ticks")
     t = F.col("sell")
     return raw.select(
@@ -142,6 +145,7 @@ FROM t
 
 
 def stamp_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw stamps normalised, parsed and split into UTC parts and three display forms."""
     return cleaning.stamp_parts(read_table(spark, data_dir, "raw_ticks"))
 
 
@@ -150,6 +154,7 @@ def _incoming(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_ticks_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming clean ticks whose (series, stamp) is not stored yet."""
     incoming = _incoming(spark, data_dir)
     stored = read_table(spark, data_dir, "price_ticks")
     lo, hi = loading.stamp_range(incoming)
@@ -158,6 +163,7 @@ def new_ticks_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def absent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming clean ticks with no stored tick of equal series, time and both prices."""
     incoming = _incoming(spark, data_dir)
     stored = read_table(spark, data_dir, "price_ticks")
     lo, hi = loading.stamp_range(incoming)
@@ -166,6 +172,7 @@ def absent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored (series, ts) pairs with how many rows carry each."""
     return loading.distinct_stamps(stored_ticks(spark, data_dir))
 
 
@@ -216,6 +223,7 @@ def load_ticks(
 
 
 def hourly_tick_load(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Load the raw tick file into a fresh tick table: clean, quarantine rejects, append new stamps."""
     run = new_run_dir(spark, "hourly_tick_load", out_root)
     out = load_ticks(
         spark,
@@ -239,6 +247,7 @@ def hourly_new_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wanted_clean_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ticks of the series already stored."""
     raw = read_table(spark, data_dir, "raw_ticks")
     stored = read_table(spark, data_dir, "price_ticks")
     return cleaning.clean_ticks(cleaning.keep_wanted(raw, cleaning.wanted_series(stored)))

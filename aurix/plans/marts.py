@@ -41,6 +41,7 @@ FROM d WINDOW w AS (PARTITION BY series ORDER BY date)
 
 
 def day_over_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean sell per series with its percent change from the previous observed day."""
     daily = ops.daily_stats(stored_ticks(spark, data_dir))
     return ops.day_over_day(daily).select("series", "date", "avg_sell", "prev_date", "price_change")
 
@@ -57,6 +58,7 @@ FROM d WINDOW w AS (PARTITION BY series ORDER BY date)
 
 
 def daily_avg_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sell per series and UTC day over all rows; null for a day whose prices are all null."""
     return ops.daily_avg_legacy(stored_ticks(spark, data_dir))
 
 
@@ -67,6 +69,7 @@ FROM price_ticks GROUP BY ALL
 
 
 def group_mean_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and interpolated median of sell per series and UTC day."""
     return ops.group_mean_median(stored_ticks(spark, data_dir))
 
 
@@ -78,6 +81,7 @@ FROM price_ticks GROUP BY ALL
 
 
 def approx_daily_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate daily median sell per series (rank error at most 1/10000 of the day's ticks)."""
     return ops.approx_daily_median(stored_ticks(spark, data_dir))
 
 
@@ -98,6 +102,7 @@ def daily_mart_refresh(spark: SparkSession, data_dir: str, out_root: str | None
 
 
 def stale_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series-days where the stored mart is missing, extra or different from a fresh computation."""
     fresh = ops.daily_mart(stored_ticks(spark, data_dir))
     return ops.stale_rows(read_table(spark, data_dir, "tick_marts"), fresh)
 

@@ -28,6 +28,7 @@ def gap_report(ticks: DataFrame) -> DataFrame:
 
 
 def series_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of UTC days without ticks between observed days, per series."""
     return gap_report(stored_ticks(spark, data_dir))
 
 
@@ -84,6 +85,7 @@ def feed_health(snapshots: DataFrame, late_after_seconds: int = 3600) -> DataFra
 
 
 def feed_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and UTC day: landings, files, empty and invalid payloads, late landings and replays."""
     return feed_health(read_table(spark, data_dir, "quote_snapshots"))
 
 
@@ -123,6 +125,7 @@ def activity_tiers(ticks: DataFrame) -> DataFrame:
 
 
 def series_activity_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: ticks, active days, ticks per day, share of all ticks and an activity tier."""
     return activity_tiers(stored_ticks(spark, data_dir))
 
 

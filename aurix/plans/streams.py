@@ -34,6 +34,7 @@ def _stream(spark: SparkSession, data_dir: str, name: str, schema, files_per_bat
 
 
 def stream_snapshot_ingest(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Clean ticks of wanted series from the snapshot stream, each file version once."""
     run = new_run_dir(spark, "stream_snapshot_ingest", out_root)
     snaps = _stream(spark, data_dir, "quote_snapshots", jobs.SNAPSHOT_SCHEMA)
     wanted = cleaning.wanted_series(read_table(spark, data_dir, "price_ticks"))
@@ -43,6 +44,7 @@ def stream_snapshot_ingest(spark: SparkSession, data_dir: str, out_root: str | N
 
 
 def stream_tick_dedup(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """New (series, stamp) ticks from the raw tick stream, each stored once."""
     run = new_run_dir(spark, "stream_tick_dedup", out_root)
     raw = jobs.with_source_order(_stream(spark, data_dir, "raw_ticks", jobs.RAW_SCHEMA))
     stored = read_table(spark, data_dir, "price_ticks")
@@ -66,6 +68,7 @@ def stream_daily_mart(spark: SparkSession, data_dir: str, out_root: str | None =
 
 
 def stream_change_alerts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Alerts on every price change of the stored tick stream, with per-series state."""
     run = new_run_dir(spark, "stream_change_alerts", out_root)
     schema = read_table(spark, data_dir, "price_ticks").schema
     ticks = _stream(spark, data_dir, "price_ticks", schema).withColumn("ts", stamp_to_ts(F.col("stamp")))
