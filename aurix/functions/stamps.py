@@ -40,8 +40,10 @@ def stamp_date(c: Column) -> Column:
 
 
 def wall_clock(ts: Column, zone: str) -> Column:
-    """Instant -> zone-free wall-clock timestamp (TIMESTAMP_NTZ) in ``zone``."""
-    return F.convert_timezone(None, F.lit(zone), ts.cast("timestamp_ntz"))
+    """Instant -> zone-free wall-clock timestamp (TIMESTAMP_NTZ) in ``zone``.  Counts from
+    the epoch, as the session zone's own clock repeats an hour each autumn."""
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def utc_date(ts: Column) -> Column:

@@ -57,9 +57,12 @@ def version_quotes(versions: DataFrame) -> DataFrame:
 
 
 def _bad_quote(q) -> F.Column:
+    """Whether a quote, as a variant, lacks a Buy or Sell that is the text of a number."""
+
     def bad(key):
-        v = q[key]
-        return ~F.map_contains_key(q, key) | v.isNull() | ~clean_price_text(v).rlike(PLAIN_DECIMAL)
+        value = F.try_variant_get(q, f"$.{key}", "variant")
+        text = F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+        return ~F.coalesce(clean_price_text(text).rlike(PLAIN_DECIMAL), F.lit(False))
 
     return bad("Buy") | bad("Sell")
 
@@ -70,7 +73,8 @@ def bad_snapshot_files(snapshots: DataFrame) -> DataFrame:
     checked where they lie and only the (few) bad ones are deduplicated, so
     payload text is not shuffled for good files."""
     s = with_snapshot_fields(snapshots.select("file_name", "landed_at", "payload"))
-    n_bad = F.size(F.filter(F.col("quotes"), _bad_quote))
+    quotes = F.try_variant_get(F.try_parse_json("payload"), "$", "array<variant>")
+    n_bad = F.size(F.filter(quotes, _bad_quote))
     checked = s.withColumn("n_bad_quotes", F.when(F.col("status") == STATUS_OK, n_bad).otherwise(F.lit(0)))
     reason = F.when(F.col("status") != STATUS_OK, F.col("status")).when(F.col("n_bad_quotes") > 0, F.lit("bad_quote"))
     bad = checked.withColumn("reason", reason).where(F.col("reason").isNotNull())

@@ -315,9 +315,9 @@ def deliver_exactly_once(
     An alert is keyed by (series, tick_id, recipient); repeated outbox rows of a
     key collapse to the earliest delivery.  Keys already in the delivery log are
     skipped, so a retry or a restart after a failure never sends twice; only
-    enabled recipients are served.  The new log rows are written under the run's
-    own ``run`` partition, which a retried run with the same ``run_id``
-    overwrites rather than duplicates.  Returns the rows handed over by this run."""
+    enabled recipients are served.  A run logs under its own ``run`` partition; a
+    retry with the same ``run_id`` keeps what is logged there and only adds to it.
+    Returns the rows handed over by this run."""
     from aurix.sinks.writers import overwrite_partitions
 
     first = outbox.groupBy("series", "tick_id", "recipient").agg(
@@ -328,8 +328,9 @@ def deliver_exactly_once(
         F.col("f.delivery_id").alias("delivery_id"), "series", "tick_id", "recipient", "channel", F.col("f.message").alias("message")
     )
     if path_exists(spark, log_path):
-        done = spark.read.schema(DELIVERY_LOG_SCHEMA).parquet(log_path).where(F.col("run") != F.lit(run_id))
+        done = spark.read.schema(DELIVERY_LOG_SCHEMA).parquet(log_path)
         due = due.join(done.select("series", "tick_id", "recipient"), ["series", "tick_id", "recipient"], "left_anti")
+        due = materialize(due.unionByName(done.where(F.col("run") == F.lit(run_id)).drop("run")))
     overwrite_partitions(due.withColumn("run", F.lit(run_id)), log_path, ["run"])
     return spark.read.schema(DELIVERY_LOG_SCHEMA).parquet(log_path).where(F.col("run") == F.lit(run_id)).drop("run")
 

@@ -17,7 +17,7 @@ from aurix.functions.prices import parse_price, price_default_int, price_trunc_i
 from aurix.operators import cleaning, loading
 from aurix.operators.ids import next_id, sequential_ids
 from aurix.sinks.writers import append_parquet
-from aurix.sources.files import path_exists
+from aurix.sources.files import path_exists, read_parquet_or_empty
 from aurix.sources.tables import read_table, stored_ticks
 from aurix.storage import materialize, new_run_dir
 
@@ -212,7 +212,10 @@ def load_ticks(
     # The incoming batch is parsed once and pinned: rejects, the stamp range and
     # the anti-join all read the pinned rows.
     parsed = materialize(cleaning.parse_raw_ticks(cleaning.keep_wanted(raw, wanted)))
-    append_parquet(cleaning.rejected(parsed), quarantine_path)
+    rejects = cleaning.rejected(parsed)
+    # The raw file is cumulative, so rejects of earlier runs come again.
+    known = read_parquet_or_empty(spark, quarantine_path, rejects.schema)
+    append_parquet(materialize(rejects.exceptAll(known)), quarantine_path)
     ok = cleaning.accepted(parsed)
     lo, hi = loading.stamp_range(ok)
     new = materialize(loading.new_ticks_only(ok, loading.stored_in_range(stored_all, lo, hi)))
@@ -261,8 +264,9 @@ def insert_if_absent(spark: SparkSession, data_dir: str, out_root: str | None =
     lo, hi = loading.stamp_range(incoming)
     out = loading.insert_if_absent(incoming, loading.stored_in_range(stored, lo, hi))
     path = new_run_dir(spark, "insert_if_absent", out_root) + "/ticks"
-    append_parquet(cleaning.with_date(out).select("series", "ts", "stamp", "buy", "sell", "date"), path, ["date"], ["series", "stamp"])
-    return spark.read.parquet(path).select("series", "ts", "buy", "sell")
+    rows = cleaning.with_date(out).select("series", "ts", "stamp", "buy", "sell", "date")
+    append_parquet(rows, path, ["date"], ["series", "stamp"])
+    return spark.read.schema(rows.schema).parquet(path).select("series", "ts", "buy", "sell")
 
 
 def split_by_series(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

@@ -55,6 +55,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list, split_by:
 
 def _csv(df: DataFrame, mode: str, path: str, partition_by: list | None = None) -> None:
     w = df.write.mode(mode).option("header", True).option("escape", '"')
+    w = w.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)

@@ -16,15 +16,21 @@ from aurix.functions.prices import strip_space
 SELL_ID = "board_sell_value"
 BUY_ID = "board_buy_value"
 
+NESTED = 3
+
 
 def element_text(html: Column, element_id: str) -> Column:
     """Text content of the first element whose id is exactly ``element_id``:
-    inner tags removed, white space trimmed; null if there is no such element."""
-    pattern = (
-        r"(?is)<([a-z][a-z0-9]*)\b[^>]*?\sid\s*=\s*[\"']"
-        + element_id
-        + r"[\"'][^>]*>(.*?)</\1\s*>"
-    )
+    inner tags removed, white space trimmed; null if there is no such element.
+    Elements in comments don't count.  An element may hold others of its own
+    kind, up to ``NESTED`` deep."""
+    other = r"[^<]*+(?:<(?!/?\1\b)[^<]*+)*+"
+    content = other
+    for _ in range(NESTED):
+        content = rf"{other}(?:<\1\b[^>]*+>{content}</\1\s*>{other})*+"
+    quoted = "|".join((f'"{element_id}"', f"'{element_id}'", rf"{element_id}(?=[\s>])"))
+    pattern = rf"(?s)<([a-zA-Z][a-zA-Z0-9]*)\b[^>]*?\s[iI][dD]\s*=\s*(?:{quoted})[^>]*>({content})</\1\s*>"
+    html = F.when(html.contains("<!--"), F.regexp_replace(html, r"(?s)<!--.*?-->", "")).otherwise(html)
     # One pass over the page finds the element; the inner text is then taken
     # from that short match.
     element = F.regexp_extract(html, pattern, 0)

@@ -41,9 +41,18 @@ def stamp_text_of(file_name: Column) -> Column:
 
 
 def parse_payload(payload: Column) -> Column:
-    """JSON array of objects -> array<map<string,string>>; null when the text
-    is not a JSON array of objects."""
-    return F.when(payload.rlike(r"^\s*\["), F.from_json(payload, QUOTE_ARRAY))
+    """JSON array -> array<map<string,string>>; null when the text is not a valid
+    JSON array.  An element that is not an object becomes a null map."""
+    elements = F.transform(F.from_json(payload, "array<string>"), lambda e: F.from_json(e, "map<string,string>"))
+    return F.when(is_json_array(payload), F.coalesce(F.from_json(payload, QUOTE_ARRAY), elements))
+
+
+def is_json_array(payload: Column) -> Column:
+    """Whether the whole text is one JSON array.  The parser stops after the first
+    value, so the text has to fit inside an array and inside an object."""
+    in_array = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()
+    in_object = F.try_parse_json(F.concat(F.lit('{"a":'), payload, F.lit("}"))).isNotNull()
+    return payload.rlike(r"^\s*\[") & in_array & in_object
 
 
 def payload_status(payload: Column, quotes: Column) -> Column:

@@ -234,7 +234,9 @@ def refresh_touched_days(
     lo, hi = lo_hi[0].strftime("%Y%m%d") + "000000", lo_hi[1].strftime("%Y%m%d") + "235959"
     ticks = all_ticks.where((F.col("stamp") >= F.lit(lo)) & (F.col("stamp") <= F.lit(hi)))
     fresh_days = mart_ops.daily_stats(ticks.join(days, ["series", "date"], "left_semi"))
-    series_rows = mart.join(touched_series, "series", "left_semi")
+    # Days that only the mart has, without ticks, are no observed days.
+    observed = all_ticks.where(F.col("sell").isNotNull()).join(touched_series, "series", "left_semi").select("series", "date").distinct()
+    series_rows = mart.join(observed, ["series", "date"], "left_semi")
     kept = series_rows.join(days, ["series", "date"], "left_anti").select(
         "series", "date", "median_price", "avg_sell", "min_price", "max_price", "volatility"
     )
@@ -293,12 +295,18 @@ def change_alerts(ticks: DataFrame, out_path: str, checkpoint: str, trigger: dic
 
     # Ship the state function by value, so Python workers need no copy of this package.
     cloudpickle.register_pickle_by_value(latest_state)
-    alerts = ticks.where(F.col("ts").isNotNull()).select("series", "id", "ts", "buy", "sell").groupBy("series").applyInPandasWithState(
+    alerts = ticks.where(F.col("ts").isNotNull()).select(
+        "series", "id", F.unix_micros("ts").alias("ts"), "buy", "sell"
+    )
+    # Times go through pandas as numbers; as timestamps they would follow the session zone.
+    in_micros = StructType([StructField(f.name, LongType() if f.name == "tick_ts" else f.dataType) for f in ALERT_SCHEMA])
+    alerts = alerts.groupBy("series").applyInPandasWithState(
         latest_state.advance,
-        outputStructType=ALERT_SCHEMA,
+        outputStructType=in_micros,
         stateStructType=STATE_SCHEMA,
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    alerts = alerts.withColumn("tick_ts", F.timestamp_micros("tick_ts"))
     writer = alerts.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
     return _start(writer.outputMode("append"), trigger)

@@ -26,7 +26,7 @@ def advance(key, batches, state):
     have all prices and a price differs, raises an alert.  Vectorised with numpy."""
     (series,) = key
     pdf = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="stable")
-    ts = pdf["ts"].to_numpy(dtype="datetime64[us]").astype("int64")
+    ts = pdf["ts"].to_numpy(dtype="int64")
     ids = pdf["id"].to_numpy(dtype="int64")
     buy = pdf["buy"].to_numpy(dtype="float64")
     sell = pdf["sell"].to_numpy(dtype="float64")
@@ -50,7 +50,7 @@ def advance(key, batches, state):
         {
             "series": series,
             "tick_id": r_id[alert],
-            "tick_ts": pd.to_datetime(r_ts[alert], unit="us"),
+            "tick_ts": r_ts[alert],
             "prev_tick_id": p_id[alert],
             "buy": r_buy[alert],
             "sell": r_sell[alert],

@@ -57,8 +57,10 @@ def test_load_appends_new_stamps_once(spark, scratch):
     ]
     assert sorted(r.id for r in rows) == [10, 11, 12, 13]
     assert spark.read.parquet(f"{run}/rejects").count() == 3
-    again = load_ticks(spark, _raw(spark), stored, f"{run}/ticks", f"{run}/rejects2")
+    n_rejects = spark.read.parquet(f"{run}/rejects").count()
+    again = load_ticks(spark, _raw(spark), stored, f"{run}/ticks", f"{run}/rejects")
     assert again.count() == 0
+    assert spark.read.parquet(f"{run}/rejects").count() == n_rejects
 
 
 def test_absent_rows_and_insert_if_absent(spark):
