@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from aurix.llm.text import WordHasher, covered, utf8, window_hashes
+from aurix.llm.text import WordHasher, covered, record_batch, utf8, window_hashes
 
 PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)
@@ -52,27 +52,30 @@ def repeated(hashes: np.ndarray, docs: np.ndarray, both: bool) -> tuple[np.ndarr
     return out
 
 
-def _packed(chunk: list, buckets: int, both: bool):
+def _dealt(part: np.ndarray, *columns: np.ndarray):
+    """For each value of ``part``, it and the packed entries of the columns that have it."""
+    order = np.argsort(part, kind="stable")
+    part, columns = part[order], [c[order] for c in columns]
+    cuts = np.flatnonzero(np.diff(part, prepend=part[:1] - 1))
+    for a, b in zip(cuts, [*cuts[1:], len(part)]):
+        yield int(part[a]), *(c[a:b].tobytes() for c in columns)
+
+
+def _packed(chunk: list, buckets: int, both: bool) -> pa.RecordBatch:
     """Rows of ``_PACKED`` for the occurrences of a chunk of documents.  Rows without
     hashes carry what the chunk has settled."""
     docs = np.repeat(np.array([d for d, _, _ in chunk], np.int64), [len(s) for _, _, s in chunk])
     hashes = np.concatenate([h for _, h, _ in chunk])
     spots = np.concatenate([s for _, _, s in chunk]).astype(np.int32)
     marked, smallest = repeated(hashes, docs, both)
-    rows = []
-    for keep, with_hash in ((smallest, True), (marked, False)):
-        h, d, s = hashes[keep], docs[keep], spots[keep]
-        bucket = (h % np.uint64(buckets) if with_hash else d % buckets).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        h, d, s, bucket = h[order], d[order], s[order], bucket[order]
-        cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-        for a, b in zip(cuts, [*cuts[1:], len(bucket)]):
-            rows.append((int(bucket[a]), h[a:b].tobytes() if with_hash else b"", d[a:b].tobytes(), s[a:b].tobytes()))
-    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))], ["bucket", "hashes", "docs", "spots"])
+    rows = list(_dealt((hashes[smallest] % np.uint64(buckets)).astype(np.int64), hashes[smallest], docs[smallest], spots[smallest]))
+    rows += [(bucket, b"", *rest) for bucket, *rest in _dealt(docs[marked] % buckets, docs[marked], spots[marked])]
+    return record_batch(rows, pa.schema([("bucket", pa.int32()), ("hashes", pa.binary()), ("docs", pa.binary()), ("spots", pa.binary())]))
 
 
-def _settle(both: bool):
-    """Group function: the marked word positions of each document of a bucket."""
+def _settle(buckets: int, both: bool):
+    """Group function: the marked word positions of a bucket, packed by where their
+    documents gather."""
 
     def settle(table: pa.Table) -> pa.Table:
         hashes, docs, spots, done = [], [], [], []
@@ -89,15 +92,17 @@ def _settle(both: bool):
             marked, _ = repeated(np.concatenate(hashes), docs, both)
             done.append((docs[marked], spots[marked]))
         docs, spots = (np.concatenate(x) for x in zip(*done))
-        order = np.lexsort((spots, docs))
-        docs, spots = docs[order], spots[order]
-        cuts = np.flatnonzero(np.diff(docs, prepend=docs[0] - 1)) if len(docs) else []
-        ends = [*cuts[1:], len(docs)]
-        return pa.table({"id": pa.array([int(docs[a]) for a in cuts], pa.int64()), "spots": pa.array([spots[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())})
+        return pa.Table.from_batches([record_batch(list(_dealt(docs % buckets, docs, spots)), pa.schema([("part", pa.int32()), ("docs", pa.binary()), ("spots", pa.binary())]))])
 
     return settle
 
 
+def _gather(table: pa.Table) -> pa.Table:
+    """Group function: one row of positions for each document."""
+    docs, spots = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("docs", np.int64), ("spots", np.int32)))
+    return pa.Table.from_batches([record_batch(list(_dealt(docs, spots)), pa.schema([("id", pa.int64()), ("spots", pa.binary())]))])
+
+
 def _marked(rows: DataFrame, occurrences, buckets: int, both: bool) -> DataFrame:
     """``(id, spots)``: word positions of ``rows`` whose hash, as ``occurrences`` gives
     it for a batch, other documents share."""
@@ -115,8 +120,8 @@ def _marked(rows: DataFrame, occurrences, buckets: int, both: bool) -> DataFrame
             yield _packed(chunk, buckets, both)
 
     packed = rows.mapInArrow(pack, _PACKED)
-    marks = packed.groupBy("bucket").applyInArrow(_settle(both), "id long, spots binary")
-    return marks.groupBy("id").agg(F.collect_list("spots").alias("spots"))
+    marks = packed.groupBy("bucket").applyInArrow(_settle(buckets, both), "part int, docs binary, spots binary")
+    return marks.groupBy("part").applyInArrow(_gather, "id long, spots binary")
 
 
 def _anchors(width: int):
@@ -140,9 +145,11 @@ def _windows(width: int):
 
     def windows(batch, hasher):
         for doc, text, marks in zip(batch.column("id").to_pylist(), utf8(batch.column("text")), batch.column("spots").to_pylist()):
+            if marks is None:
+                continue
             hashes = window_hashes(hasher(text), width)
             shared = np.zeros(len(hashes) + PERIOD, np.int64)
-            shared[np.frombuffer(b"".join(marks), np.int32)] = 1
+            shared[np.frombuffer(marks, np.int32)] = 1
             before = np.concatenate(([0], np.cumsum(shared)))
             spots = np.flatnonzero(before[PERIOD : PERIOD + len(hashes)] > before[: len(hashes)])
             yield doc, hashes[spots], spots
@@ -163,15 +170,16 @@ def passage_starts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     near = _marked(rows, _anchors(width), buckets, both=True)
-    return _marked(rows.join(near, "id"), _windows(width), buckets, both=False)
+    # A left join, as callers use to bring the result to the texts, so that both read one shuffle of them.
+    return _marked(rows.join(near, "id", "left"), _windows(width), buckets, both=False)
 
 
-def kept_words(text: bytes, marks: list[bytes] | None, width: int) -> tuple[int, list[bytes]]:
+def kept_words(text: bytes, marks: bytes | None, width: int) -> tuple[int, list[bytes]]:
     """The number of words of a text, and those outside the marked windows."""
     words = text.split()
     if not marks:
         return len(words), words
-    gone = covered(np.unique(np.frombuffer(b"".join(marks), np.int32)), width, len(words))
+    gone = covered(np.unique(np.frombuffer(marks, np.int32)), width, len(words))
     return len(words), [w for w, out in zip(words, gone.tolist()) if not out]
 
 
