@@ -9,7 +9,7 @@ these.  So any range of ids can be read and decoded a block at a time.
 import os
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,8 @@ from aurix.llm.simple8b import pack, unpack
 from aurix.llm.text import record_batch, utf8
 
 BLOCK = 1 << 16
-#: Distinct words whose ids a task remembers.
-REMEMBERED = 300_000
+#: Distinct words whose ids a task remembers, and bytes of text that it encodes at a time.
+REMEMBERED, AT_ONCE = 600_000, 2_000_000
 _MAGIC, _TAIL = b"tokens8b", "<QQQ8s"
 
 
@@ -89,24 +89,34 @@ def read_file(stream) -> Iterator[tuple[int, int, Iterator[np.ndarray]]]:
 
 
 def word_encoder(tokenizer_path: str):
-    """A function from texts to arrays of ids, for a tokenizer that drops white space and
-    joins nothing across it.  So each word is encoded once and then remembered."""
+    """A function from texts to an array of ids for each, for a tokenizer that ignores case
+    and white space and joins nothing across the latter.  So each word is encoded once and
+    then remembered."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
     known: dict[bytes, bytes] = {}
 
-    def encode(text: bytes) -> np.ndarray:
-        words = text.split()
-        new = list({w for w in words if w not in known})
-        if new:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            for word, found in zip(new, tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
+    def encoded(texts: list[bytes]) -> Iterator[np.ndarray]:
+        # Only special tokens, such as <|endoftext|>, tell capitals from small letters.
+        split = [(text if b"<|" in text else text.lower()).split() for text in texts]
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = list({word for words in split for word in words if word not in known})
+        for word, found in zip(new, tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
+            known[word] = struct.pack(f"<{len(found)}I", *found.ids)
+        return (np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split)
+
+    def encode(texts: Iterable[bytes]) -> Iterator[np.ndarray]:
+        held, size = [], 0
+        for text in texts:
+            held.append(text)
+            size += len(text)
+            if size >= AT_ONCE:
+                yield from encoded(held)
+                held, size = [], 0
+        yield from encoded(held)
 
     return encode
 
@@ -129,8 +139,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
 
         def documents():
             for batch in batches:
-                for one, text in zip(batch.column("id").to_pylist(), utf8(batch.column("text"))):
-                    yield one, np.append(encode(text), np.uint32(end_id))
+                for one, ids in zip(batch.column("id").to_pylist(), encode(utf8(batch.column("text")))):
+                    yield one, np.append(ids, np.uint32(end_id))
 
         with written(path) as stream:
             counts = write_file(stream, documents())
