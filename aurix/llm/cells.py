@@ -1,5 +1,7 @@
 """Cells: groups of rows that one task compares with each other, of bounded size."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +25,12 @@ def in_cells(rows: DataFrame, key: str, id_col: str, weight: Column, limit: int)
 def task_of(*cell: str, tasks: int) -> Column:
     """A group number that deals cells out to ``tasks`` groups."""
     return F.pmod(F.xxhash64(*cell), F.lit(tasks)).cast("int")
+
+
+def rows_by_cell(table: pa.Table, *names: str):
+    """Row numbers of each cell of a task's table."""
+    keys = [table.column(n).to_numpy() for n in names]
+    order = np.lexsort(keys)
+    new = np.any([np.diff(k[order], prepend=k[order[0]] - 1) != 0 for k in keys], axis=0)
+    new[0] = True
+    return np.split(order, np.flatnonzero(new)[1:])

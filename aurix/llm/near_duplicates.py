@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aurix.llm.cells import in_cells, task_of
+from aurix.llm.cells import in_cells, rows_by_cell, task_of
 from aurix.llm.components import connected_components
 from aurix.llm.scratch import stored
 from aurix.llm.text import WordHasher, distinct, mix, record_batch, utf8, window_hashes
@@ -79,15 +79,6 @@ def spanning_links(n: int, near) -> list[tuple[int, int]]:
     return links
 
 
-def _cells(table: pa.Table, *names: str):
-    """Row numbers of each cell of a task's table."""
-    keys = [table.column(n).to_numpy() for n in names]
-    order = np.lexsort(keys)
-    new = np.any([np.diff(k[order], prepend=k[order[0]] - 1) != 0 for k in keys], axis=0)
-    new[0] = True
-    return np.split(order, np.flatnonzero(new)[1:])
-
-
 def _similar_signatures(percent: int):
     least = least_matches(percent)
 
@@ -95,7 +86,7 @@ def _similar_signatures(percent: int):
         ids = table.column("id").to_numpy()
         signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, HASHES)
         edges = set()
-        for cell in _cells(table, "key", "low", "high"):
+        for cell in rows_by_cell(table, "key", "low", "high"):
             own = signatures[cell]
 
             def near(one, rest, own=own):
@@ -116,7 +107,7 @@ def _similar_signatures(percent: int):
 def _similar_sets(percent: int):
     def similar(table: pa.Table) -> pa.Table:
         ids, sets, edges = table.column("id").to_numpy(), table.column("shingles"), []
-        for cell in _cells(table, "component", "low", "high"):
+        for cell in rows_by_cell(table, "component", "low", "high"):
             own = [np.frombuffer(sets[int(i)].as_py(), np.uint64) for i in cell]
             sizes = np.array([len(s) for s in own])
             codes = np.unique(np.concatenate(own), return_inverse=True)[1]

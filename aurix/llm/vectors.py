@@ -14,9 +14,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aurix.llm.cells import in_cells, task_of
+from aurix.llm.cells import in_cells, rows_by_cell, task_of
 from aurix.llm.components import connected_components
-from aurix.llm.near_duplicates import _cells, spanning_links
+from aurix.llm.near_duplicates import spanning_links
 from aurix.llm.scratch import stored
 from aurix.llm.text import record_batch
 
@@ -87,7 +87,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     def compare(table: pa.Table) -> pa.Table:
         ids, copies, home, block = (table.column(c).to_numpy(zero_copy_only=False) for c in ("id", "copies", "home", "block"))
         units, out = table.column("unit"), []
-        for cell in _cells(table, "key", "low", "high"):
+        for cell in rows_by_cell(table, "key", "low", "high"):
             own = np.array([np.frombuffer(units[int(i)].as_py()) for i in cell])
             linked = np.concatenate([own[i : i + 256] @ own.T >= cosine for i in range(0, len(own), 256)])
             np.fill_diagonal(linked, False)
