@@ -6,10 +6,12 @@ partition forwards at most ``n`` rows per series, so even the busiest series
 costs ``n`` rows per partition in the exchange.
 """
 
-from pyspark.sql import DataFrame, Window
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aurix.functions.changes import alert_text, direction, plain_change_text
+from aurix.functions.changes import alert_text, direction, money, plain_change_text
 from aurix.functions.stamps import ALERT_FORMAT, LOCAL_ZONE, format_local
 
 # Recipients are broadcast to every alert; this is the largest recipient
@@ -146,3 +148,45 @@ def undelivered(candidates: DataFrame, delivered: DataFrame) -> DataFrame:
     return candidates.join(
         seen.withColumnRenamed("tick_id", "cur_id"), ["series", "cur_id", "recipient"], "left_anti"
     )
+
+
+def alert_coverage(changes: DataFrame, series: DataFrame, recipients: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per series and recipient: the price changes (``series, tick_id, tick_ts``) that were
+    alerted and missed, the alerts without a change, and the delays of alerts in seconds.
+    Repeated deliveries of a tick count once, at the earliest time.
+
+    Changes meet deliveries, of which there are few, and never all recipients."""
+    first = delivered.groupBy("series", "recipient", "tick_id").agg(F.min("sent_at").alias("sent_at"))
+    met = first.join(changes.select("series", "tick_id", "tick_ts"), ["series", "tick_id"], "left")
+    founded = F.col("tick_ts").isNotNull()
+    delay = (F.unix_micros("sent_at") - F.unix_micros("tick_ts")) / F.lit(1e6)
+    sent = met.groupBy("series", "recipient").agg(
+        F.count(F.when(founded, F.lit(1))).alias("n_alerted"),
+        F.count(F.when(~founded, F.lit(1))).alias("n_unfounded"),
+        F.avg(delay).alias("mean_delay_seconds"),
+        F.max(delay).alias("max_delay_seconds"),
+    )
+    totals = series.join(changes.groupBy("series").agg(F.count(F.lit(1)).alias("n_changes")), "series", "left")
+    rows = fan_out(totals, recipients.select("recipient")).join(sent, ["series", "recipient"], "left")
+    rows = rows.fillna(0, ["n_changes", "n_alerted", "n_unfounded"])
+    missed = (F.col("n_changes") - F.col("n_alerted")).alias("n_missed")
+    return rows.select("series", "recipient", "n_changes", "n_alerted", missed, "n_unfounded", "mean_delay_seconds", "max_delay_seconds")
+
+
+def localized_message(template: str, labels: dict[str, str], currency: str, up: str, down: str, flat: str | None = None, zone: str = LOCAL_ZONE) -> Column:
+    """Alert text of a detected change by ``template``: ``{label}``, ``{time}``, ``{currency}``,
+    and for ``buy`` and ``sell`` ``{prev_buy}``, ``{buy}``, ``{buy_diff}`` and ``{buy_mark}``.
+    Other text stays as it is.  A series without a label shows its name; without a mark for
+    no change, that shows as down."""
+    names = [F.lit(text) for pair in labels.items() for text in pair]
+    values = {
+        "label": F.coalesce(F.try_element_at(F.create_map(*names), F.col("series")), F.col("series")) if names else F.col("series"),
+        "time": format_local(F.col("cur_ts"), ALERT_FORMAT, zone),
+        "currency": F.lit(currency),
+    }
+    for side in ("buy", "sell"):
+        diff = F.col(f"cur_{side}") - F.col(f"prev_{side}")
+        mark = F.when(diff > 0, F.lit(up)).when(diff < 0, F.lit(down)).otherwise(F.lit(down if flat is None else flat))
+        values |= {side: money(F.col(f"cur_{side}")), f"prev_{side}": money(F.col(f"prev_{side}")), f"{side}_diff": money(diff), f"{side}_mark": mark}
+    parts = re.split("({(?:" + "|".join(values) + ")})", template)
+    return F.concat(*(values[part[1:-1]] if i % 2 else F.lit(part) for i, part in enumerate(parts)))

@@ -149,3 +149,77 @@ def late_arrivals(ticks: DataFrame, id_span: int = 1_000_000) -> DataFrame:
     out = out.where(~F.col(CONTEXT))
     behind = F.expr("(unix_micros(_pm) - unix_micros(ts)) div 1000000")
     return out.where(F.col("_pm") > F.col("ts")).select("id", "series", "ts", behind.alias("behind_seconds"))
+
+
+def price_spikes(ticks: DataFrame, percent: float = 5.0, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Ticks whose sell lies above both neighbours or below both, and differs from each by
+    more than ``percent`` of that neighbour's sell.
+
+    Each tick settles the one before it, so two earlier ticks are all the context that a
+    bucket needs.  Ticks without a sell price don't count as neighbours."""
+    base = _clustered(ticks.where(F.col("sell").isNotNull()), ["id", "series", "ts", "sell"], bucket_rows)
+    w = _time_window()
+    rows = with_context(base, KEY, BUCKET, TIME_ORDER, 2).select(
+        CONTEXT,
+        "series",
+        F.lag(F.struct("id", "ts", "sell")).over(w).alias("mid"),
+        F.lag("sell", 2).over(w).alias("prev_sell"),
+        F.col("sell").alias("next_sell"),
+    )
+    sell, sides = F.col("mid.sell"), [F.col("prev_sell"), F.col("next_sell")]
+    far = [F.abs(sell - side) > F.abs(side) * F.lit(percent / 100) for side in sides]
+    same_way = (sell > F.greatest(*sides)) | (sell < F.least(*sides))
+    found = rows.where(~F.col(CONTEXT) & F.col("prev_sell").isNotNull() & same_way & far[0] & far[1])
+    return found.select("mid.id", "series", "mid.ts", "mid.sell", "prev_sell", "next_sell")
+
+
+def daily_price_in_force(ticks: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Closing and time-weighted mean sell of each series for every UTC day from its first
+    tick to the last day of all ticks.
+
+    The price in force is the sell of the latest tick.  A day's mean is its opening price
+    plus, for each tick, the change that it brings times the part of the day left after it,
+    so a tick needs to know only the one before it and a busy day is summed in parts.  Days
+    without ticks repeat the close before them.  A series' first day counts from its first
+    tick.  Ticks without a sell price are ignored."""
+    base = _clustered(ticks.where(F.col("sell").isNotNull()), ["id", "series", "ts", "date", "sell"], bucket_rows)
+    rows = with_context(base, KEY, BUCKET, TIME_ORDER, 1).withColumn("before", F.lag("sell").over(_time_window()))
+    left = (F.unix_date("date") + 1) * F.lit(86400) - F.unix_seconds("ts")
+    days = rows.where(~F.col(CONTEXT)).groupBy("series", "date").agg(
+        F.min(F.struct("ts", "id", "before", "sell", left.alias("left"))).alias("first"),
+        F.max(F.struct("ts", "id", "sell")).alias("last"),
+        F.sum((F.col("sell") - F.coalesce("before", "sell")) * left).alias("moved"),
+        F.count(F.lit(1)).alias("n_ticks"),
+    )
+    opening = F.coalesce("first.before", "first.sell")
+    length = F.when(F.col("first.before").isNull(), F.col("first.left")).otherwise(F.lit(86400))
+    days = days.select("series", "date", F.col("last.sell").alias("close_sell"), (opening + F.col("moved") / length).alias("weighted_sell"), "n_ticks")
+    end = ticks.where(F.col("sell").isNotNull()).agg(F.date_add(F.max("date"), 1).alias("end"))
+    days = days.withColumn("next", F.lead("date").over(Window.partitionBy("series").orderBy("date")))
+    until = F.date_sub(F.coalesce("next", "end"), 1)
+    spans = days.crossJoin(F.broadcast(end)).withColumn("day", F.explode(F.sequence("date", until)))
+    observed = F.col("day") == F.col("date")
+    return spans.select(
+        "series",
+        F.col("day").alias("date"),
+        "close_sell",
+        F.when(observed, F.col("weighted_sell")).otherwise(F.col("close_sell")).alias("weighted_sell"),
+        F.when(observed, F.col("n_ticks")).otherwise(F.lit(0)).cast("long").alias("n_ticks"),
+    )
+
+
+def with_price_in_force(quotes: DataFrame, ticks: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """``quotes`` (``source, series, ts, sell``) with ``stored``: id, ts and sell of the latest
+    tick of the series at or before the quote, null if there is none.  Among ticks of one
+    time the greatest id counts; ticks without a sell price don't.
+
+    Quotes and ticks are stacked and ordered together, and each bucket receives the last tick
+    of the buckets before it.  So no join pairs quotes with all earlier ticks."""
+    tick = F.struct("id", "ts", "sell")
+    stored = ticks.where(F.col("sell").isNotNull()).select("series", "ts", "id", F.lit(None).cast("string").alias("source"), F.lit(None).cast("double").alias("sell"), tick.alias("stored"))
+    # Quotes sort after the ticks of their own second.
+    asked = quotes.select("series", "ts", F.lit(2**63 - 1).alias("id"), "source", "sell", F.lit(None).cast(stored.schema["stored"].dataType).alias("stored"))
+    base = _clustered(stored.unionByName(asked), ["series", "ts", "id", "source", "sell", "stored"], bucket_rows)
+    rows = with_carry(base, KEY, BUCKET, TIME_ORDER, "stored", "last")
+    latest = F.last("stored", ignorenulls=True).over(_time_window().rowsBetween(Window.unboundedPreceding, 0))
+    return rows.withColumn("stored", latest).where(F.col("source").isNotNull()).select("source", "series", "ts", "sell", "stored")

@@ -113,6 +113,20 @@ def alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.with_message(changes(spark, data_dir)).select("series", "cur_id", "local_time", "message")
 
 
+ALERT_TEMPLATE = """{label} {time}
+ขายออก {prev_sell} > {sell} {currency} {sell_mark} {sell_diff}
+รับซื้อ {prev_buy} > {buy} {currency} {buy_mark} {buy_diff}"""
+SERIES_LABELS = {"AU965-BAR": "ทองคำแท่ง"}
+CURRENCY = "บาท"
+MARKS = {"up": "🟢📈⬆️", "down": "🔴📉⬇️", "flat": "="}
+
+
+def localized_alert_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of every detected change in Thai."""
+    message = ops.localized_message(ALERT_TEMPLATE, SERIES_LABELS, CURRENCY, **MARKS)
+    return changes(spark, data_dir).select("series", "cur_id", message.alias("message"))
+
+
 def alert_fanout(spark: SparkSession, data_dir: str, require_all: bool = False) -> DataFrame:
     """Every detected change paired with every enabled recipient; with
     ``require_all``, nothing unless every recipient is enabled."""
@@ -274,6 +288,28 @@ FROM sent_alerts GROUP BY ALL HAVING count(*) > 1
 """
 
 
+def alert_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and enabled recipient: price changes alerted and missed, alerts without a
+    change, and how late alerts came."""
+    ticks = stored_ticks(spark, data_dir)
+    recipients = ops.enabled_recipients(read_table(spark, data_dir, "alert_recipients"))
+    return ops.alert_coverage(sequences.all_consecutive_changes(ticks), ticks.select("series").distinct(), recipients, read_table(spark, data_dir, "sent_alerts"))
+
+
+ALERT_COVERAGE_AUDIT_SQL = f"""
+WITH c AS ({ALL_CONSECUTIVE_CHANGES_SQL}),
+d AS (SELECT series, recipient, tick_id, min(sent_at) AS sent_at FROM sent_alerts GROUP BY ALL),
+k AS (SELECT s.series, r.recipient FROM (SELECT DISTINCT series FROM price_ticks) s, alert_recipients r WHERE r.enabled),
+m AS (SELECT d.*, c.tick_ts, (epoch_us(d.sent_at) - epoch_us(c.tick_ts)) / 1e6 AS delay FROM d LEFT JOIN c USING (series, tick_id)),
+n AS (SELECT series, count(*) AS n FROM c GROUP BY series)
+SELECT k.series, k.recipient, coalesce(any_value(n.n), 0) AS n_changes, count(m.tick_ts) AS n_alerted,
+       coalesce(any_value(n.n), 0) - count(m.tick_ts) AS n_missed, count(m.tick_id) - count(m.tick_ts) AS n_unfounded,
+       avg(m.delay) AS mean_delay_seconds, max(m.delay) AS max_delay_seconds
+FROM k LEFT JOIN n USING (series) LEFT JOIN m ON m.series = k.series AND m.recipient = k.recipient
+GROUP BY k.series, k.recipient
+"""
+
+
 def legacy_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, the two most recently inserted ticks; on a change of either
     price, a plain message to every enabled recipient (no send log consulted)."""

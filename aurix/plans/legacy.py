@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 from aurix.functions.prices import PLAIN_DECIMAL, clean_price_text, parse_price, round_half_away_int
 from aurix.operators import metrics, sequences
 from aurix.operators import snapshot_ops
+from aurix.operators.ids import next_id, sequential_ids
 from aurix.sinks.writers import append_parquet, write_mart
 from aurix.sources.files import path_exists
 from aurix.sources.pages import BUY_ID, SELL_ID, element_text
@@ -212,20 +213,33 @@ METRICS_SCHEMA_COLUMNS = metrics.METRIC_COLUMNS + ["created_at"]
 
 def upsert_metrics(target: DataFrame, updates: DataFrame, now=RUN_TIME) -> DataFrame:
     """Metrics table after upserting on (table_name, date): matched rows take
-    the new metrics (an absent metric stored as 0) and keep ``created_at``."""
+    the new metrics (an absent metric stored as 0) and keep ``created_at`` and, if the
+    table has one, ``id``; new rows have no id yet."""
     keys = ["table_name", "date"]
     vals = [c for c in metrics.METRIC_COLUMNS if c not in keys]
     upd = updates.select(*keys, *[F.col(c) if c in updates.columns else F.lit(0.0).alias(c) for c in vals])
-    t = target.select(*keys, *vals, "created_at").withColumn("_t", F.lit(True))
+    own = [c for c in ("id",) if c in target.columns]
+    t = target.select(*own, *keys, *vals, "created_at").withColumn("_t", F.lit(True))
     u = upd.withColumn("_u", F.lit(True))
     j = t.alias("t").join(u.alias("u"), keys, "full_outer")
     return j.select(
+        *own,
         *keys,
         *[F.when(F.col("u._u").isNotNull(), F.col(f"u.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in vals],
         F.coalesce(F.col("t.created_at"), F.lit(now)).alias("created_at"),
     )
 
 
+def upsert_metrics_table(target: DataFrame, updates: DataFrame, path: str, now=RUN_TIME) -> DataFrame:
+    """Upsert metrics into a table whose rows have ids, write the result to ``path`` and read
+    it back.  New rows get ids above all existing ones."""
+    merged = materialize(upsert_metrics(target, updates, now))
+    new = sequential_ids(merged.where("id IS NULL").drop("id"), [], next_id(target))
+    rows = merged.where("id IS NOT NULL").unionByName(new)
+    write_mart(rows, path, key="table_name")
+    return target.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def legacy_metrics_refresh(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Daily mean sell per series first, then the four metrics per date, upserted
     into a (table_name, date) metrics table written partitioned by date."""
