@@ -8,11 +8,12 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aurix.operators import cleaning, loading
 from aurix.operators import marts as ops
 from aurix.operators.ids import next_id
 from aurix.sinks.writers import write_mart
 from aurix.sources.tables import read_table, stored_ticks
-from aurix.storage import new_run_dir
+from aurix.storage import materialize, new_run_dir
 
 # Run time stamped on rows a refresh inserts.
 RUN_TIME = _dt.datetime(2025, 1, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
@@ -130,10 +131,14 @@ SELECT * FROM (
 
 
 def late_tick_mart_revision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mart rows that newly loaded ticks change: their own days and the next
-    observed day of each touched series, computed from the days involved only."""
-    from aurix.plans.loading import hourly_new_ticks
-
-    stored = stored_ticks(spark, data_dir).select("series", "date", "sell")
-    new = hourly_new_ticks(spark, data_dir).select("series", "date", "sell")
-    return ops.revised_days(stored, new)
+    """Mart rows that newly loaded ticks change: their own days and the next observed day
+    of each touched series.  The stored ticks are read once for their daily rows, and once
+    for the days of the raw file; both are pinned, as is the parsed file."""
+    stored = stored_ticks(spark, data_dir)
+    daily = materialize(ops.daily_stats(stored, keep_empty=True))
+    raw = cleaning.keep_wanted(read_table(spark, data_dir, "raw_ticks"), cleaning.wanted_series(daily))
+    incoming = materialize(cleaning.with_date(cleaning.clean_ticks(raw)).select("series", "stamp", "date", "sell"))
+    days = incoming.select("date").distinct()
+    same_days = materialize(stored.select("series", "stamp", "date", "sell").join(days, "date", "left_semi"))
+    new = materialize(loading.new_ticks_only(incoming, same_days))
+    return ops.revised_days(same_days, new, daily.where("avg_sell IS NOT NULL"))

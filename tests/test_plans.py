@@ -47,3 +47,16 @@ def test_windowed_jobs_scan_the_ticks_once(spark, small_dir, job):
 def test_batch_jobs_run_without_python(spark, small_dir, job):
     plan = _final_plan(job(spark, small_dir))
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEvalPython" not in plan
+
+
+def test_mart_revision_reads_each_tick_table_once_or_twice(spark, small_dir, monkeypatch):
+    plans, pin = [], marts.materialize
+
+    def pinned(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return pin(df)
+
+    monkeypatch.setattr(marts, "materialize", pinned)
+    plans.append(_final_plan(marts.late_tick_mart_revision(spark, small_dir)))
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan parquet" in line]
+    assert sorted("gold_type" in line for line in scans) == [False, False, True]
