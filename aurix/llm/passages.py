@@ -13,8 +13,12 @@ can be, and only the windows there are hashed and compared.
 Occurrences meet by hash in packed arrays.  Each task first settles the ones that
 it sees itself and forwards only those of the smallest document, so a passage that
 a third of all documents share reaches a task at most once for each chunk of texts.
+What a bucket of hashes finds goes back to its documents in two steps, by row and column of a
+grid of buckets.  So n buckets send about n ** 1.5 packed rows each time, not n ** 2.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -74,8 +78,8 @@ def _packed(chunk: list, buckets: int, both: bool) -> pa.RecordBatch:
 
 
 def _settle(buckets: int, both: bool):
-    """Group function: the marked word positions of a bucket, packed by where their
-    documents gather."""
+    """Group function: the marked word positions of a bucket, packed by where they go next."""
+    side = math.isqrt(buckets - 1) + 1
 
     def settle(table: pa.Table) -> pa.Table:
         hashes, docs, spots, done = [], [], [], []
@@ -92,14 +96,35 @@ def _settle(buckets: int, both: bool):
             marked, _ = repeated(np.concatenate(hashes), docs, both)
             done.append((docs[marked], spots[marked]))
         docs, spots = (np.concatenate(x) for x in zip(*done))
-        return pa.Table.from_batches([record_batch(list(_dealt(docs % buckets, docs, spots)), pa.schema([("part", pa.int32()), ("docs", pa.binary()), ("spots", pa.binary())]))])
+        row = table.column("bucket")[0].as_py() % side
+        return _table(row * side + docs % buckets % side, docs, spots, "via", pa.int32())
 
     return settle
 
 
+def _table(part: np.ndarray, docs: np.ndarray, spots: np.ndarray, name: str, kind: pa.DataType) -> pa.Table:
+    schema = pa.schema([(name, kind), ("docs", pa.binary()), ("spots", pa.binary())])
+    return pa.Table.from_batches([record_batch(list(_dealt(part, docs, spots)), schema)])
+
+
+def _positions(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("docs", np.int64), ("spots", np.int32)))
+
+
+def _relay(buckets: int):
+    """Group function: positions from some of the buckets, packed by where their documents
+    gather."""
+
+    def relay(table: pa.Table) -> pa.Table:
+        docs, spots = _positions(table)
+        return _table(docs % buckets, docs, spots, "part", pa.int32())
+
+    return relay
+
+
 def _gather(table: pa.Table) -> pa.Table:
     """Group function: one row of positions for each document."""
-    docs, spots = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("docs", np.int64), ("spots", np.int32)))
+    docs, spots = _positions(table)
     return pa.Table.from_batches([record_batch(list(_dealt(docs, spots)), pa.schema([("id", pa.int64()), ("spots", pa.binary())]))])
 
 
@@ -120,8 +145,9 @@ def _marked(rows: DataFrame, occurrences, buckets: int, both: bool) -> DataFrame
             yield _packed(chunk, buckets, both)
 
     packed = rows.mapInArrow(pack, _PACKED)
-    marks = packed.groupBy("bucket").applyInArrow(_settle(buckets, both), "part int, docs binary, spots binary")
-    return marks.groupBy("part").applyInArrow(_gather, "id long, spots binary")
+    marks = packed.groupBy("bucket").applyInArrow(_settle(buckets, both), "via int, docs binary, spots binary")
+    relayed = marks.groupBy("via").applyInArrow(_relay(buckets), "part int, docs binary, spots binary")
+    return relayed.groupBy("part").applyInArrow(_gather, "id long, spots binary")
 
 
 def _anchors(width: int):
