@@ -1,26 +1,33 @@
 """Incremental loading: which incoming ticks are new, and stored-table hygiene.
 
 The stored tick table is the largest table.  Anti-joins against it read only
-the join columns, and the stored side is first cut to the stamp range of the
-incoming batch (``stored_in_range``), a literal range filter that Parquet
-pushes into the scan and that prunes date partitions of a partitioned table.
+the join columns, and the stored side is first cut to the days of the incoming
+batch (``stored_in_spans``), a literal filter that Parquet pushes into the scan.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def stamp_range(incoming: DataFrame, stamp: str = "stamp"):
-    """(min, max) of the incoming stamps -- one small aggregate."""
-    row = incoming.agg(F.min(stamp), F.max(stamp)).first()
-    return row[0], row[1]
+def stamp_spans(incoming: DataFrame, stamp: str = "stamp", most: int = 32) -> list[tuple[str, str]]:
+    """The days that have incoming stamps, as (first, last) stamps of up to ``most`` spans.
+
+    A span ends where days without stamps follow; if there are too many such gaps, the
+    narrowest are spanned.  So one late tick adds a day to read, not all days since."""
+    found = incoming.where(F.col(stamp).isNotNull()).select(F.to_date(F.substring(stamp, 1, 8), "yyyyMMdd").alias("day")).distinct()
+    days = sorted(r.day for r in found.collect())
+    gaps = [i for i in range(1, len(days)) if (days[i] - days[i - 1]).days > 1]
+    widest = sorted(gaps, key=lambda i: days[i - 1] - days[i])[: most - 1]
+    cuts = [0, *sorted(widest), len(days)]
+    return [(f"{days[i]:%Y%m%d}000000", f"{days[j - 1]:%Y%m%d}235959") for i, j in zip(cuts, cuts[1:]) if days]
 
 
-def stored_in_range(stored: DataFrame, lo, hi, stamp: str = "stamp") -> DataFrame:
-    """Stored rows whose stamp lies in [lo, hi] (none when the batch is empty)."""
-    if lo is None:
-        return stored.limit(0)
-    return stored.where((F.col(stamp) >= F.lit(lo)) & (F.col(stamp) <= F.lit(hi)))
+def stored_in_spans(stored: DataFrame, spans: list[tuple[str, str]], stamp: str = "stamp") -> DataFrame:
+    """Stored rows whose stamp lies in one of the spans (none when there are no spans)."""
+    inside = [F.col(stamp).between(F.lit(lo), F.lit(hi)) for lo, hi in spans]
+    return stored.where(reduce(Column.__or__, inside)) if inside else stored.limit(0)
 
 
 def new_ticks_only(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 A window ``PARTITION BY series ORDER BY ts`` sorts each series in one task;
 a busy series (a tenth, or a third, of all ticks) then becomes the straggler
 or runs out of memory.  These helpers partition by ``(series, bucket)``
-instead, where ``bucket`` is monotone in the order (``time_buckets``: the UTC
-hour, cut into time ranges when one hour of a series is busy, for time order;
+instead, where ``bucket`` is monotone in the order (``time_buckets``: all time for a
+quiet series, the UTC hour or a range within it for a busy one, for time order;
 ``id_bucket``: an id range for arrival order), and stitch bucket boundaries
 with a small per-bucket summary:
 
@@ -29,6 +29,8 @@ and shuffled once.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aurix.storage import materialize
+
 CONTEXT = "_ctx"
 CARRY = "_carry"
 
@@ -39,37 +41,47 @@ SUB_BUCKETS = 64
 
 
 def time_buckets(df: DataFrame, key: list, ts: str, bucket_rows: int, out: str = "_bucket") -> DataFrame:
-    """Add ``out``, a bucket number that never decreases with ``ts`` within a key:
-    the UTC hour of the tick, and for a busy hour of one key (more than about
-    ``bucket_rows`` rows) that hour cut into up to 64 ranges at approximate
-    quantiles of ``ts``.
-
-    Busy hours are found on a fixed-seed sample of about 2,000 rows per
-    ``bucket_rows`` rows, so the count is a small aggregate; an hour whose
-    sampled count passes half its expected share is cut.  Each such hour holds
-    more than that many sampled rows, so there are at most
-    2 x total rows / ``bucket_rows`` of them, which bounds what is broadcast.
-    The sample only chooses the cuts; every row is kept.  Cutting a quiet hour by mistake only adds buckets; results do
-    not depend on where the cuts fall.  With no busy hour the hour alone is the
-    bucket."""
+    """Add ``out``, a bucket number that never decreases with ``ts`` within a key.
+
+    A key with up to about ``bucket_rows`` rows is one bucket per 142 years.  A busier key is cut by UTC
+    hour, and an hour of it with more than about ``bucket_rows`` rows into up to 64 ranges at
+    approximate quantiles of ``ts``.  So buckets hold far more rows than the context that
+    they need from earlier ones.
+
+    Busy keys and hours are found on a fixed-seed sample of about 2,000 rows per
+    ``bucket_rows`` rows; those whose sampled count passes half its expected share are
+    cut.  There are at most 2 x total rows / ``bucket_rows`` of them, which bounds what is
+    broadcast.  The sample only chooses the cuts; every row is kept, and results do not
+    depend on where the cuts fall."""
     micros = F.unix_micros(F.col(ts))
-    rows = df.withColumn("_hr", F.floor(micros / F.lit(HOUR_MICROS)).cast("long"))
+    hour = F.floor(micros / F.lit(HOUR_MICROS)).cast("long")
     fraction = min(1.0, 2000.0 / max(1, bucket_rows))
-    threshold = 0.5 * bucket_rows * fraction
-    sampled = rows.select(*key, "_hr").sample(fraction=fraction, seed=17) if fraction < 1.0 else rows.select(*key, "_hr")
-    hot = sampled.groupBy(*key, "_hr").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(threshold))
-    hot = hot.select(*key, "_hr")
-    if hot.isEmpty():
-        return rows.withColumn(out, F.col("_hr") * F.lit(SUB_BUCKETS)).drop("_hr")
+    threshold = F.lit(0.5 * bucket_rows * fraction)
+    # A constant would be optimised away in some branches of a plan, which then share no exchange.
+    quiet = F.shiftright(micros, 52)
+    sampled = df.select(*key, hour.alias("_hr"))
+    sampled = sampled.sample(fraction=fraction, seed=17) if fraction < 1.0 else sampled
+    hours = sampled.groupBy(*key, "_hr").agg(F.count(F.lit(1)).alias("_n"))
+    busy_hours = F.collect_list(F.when(F.col("_n") > threshold, F.col("_hr")))
+    busy = hours.groupBy(*key).agg(F.sum("_n").alias("_n"), busy_hours.alias("_busy"))
+    busy = materialize(busy.where(F.col("_n") > threshold).drop("_n"))
+    if busy.isEmpty():
+        return df.withColumn(out, quiet)
+    rows = df.withColumn("_hr", hour)
+    hot = busy.select(*key, F.explode("_busy").alias("_hr"))
     qs = [i / SUB_BUCKETS for i in range(1, SUB_BUCKETS)]
-    cuts = (
-        rows.join(F.broadcast(hot), [*key, "_hr"], "left_semi")
-        .groupBy(*key, "_hr")
-        .agg(F.percentile_approx(micros, qs, 10000).alias("_cuts"))
-    )
-    marked = rows.join(F.broadcast(cuts), [*key, "_hr"], "left")
-    sub = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(F.size(F.filter("_cuts", lambda c: c <= micros)))
-    return marked.withColumn(out, F.col("_hr") * F.lit(SUB_BUCKETS) + sub).drop("_hr", "_cuts")
+    sub = F.lit(0)
+    marked = rows.join(F.broadcast(busy), key, "left")
+    if not hot.isEmpty():
+        cuts = (
+            rows.join(F.broadcast(hot), [*key, "_hr"], "left_semi")
+            .groupBy(*key, "_hr")
+            .agg(F.percentile_approx(micros, qs, 10000).alias("_cuts"))
+        )
+        marked = marked.join(F.broadcast(cuts), [*key, "_hr"], "left")
+        sub = F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(F.size(F.filter("_cuts", lambda c: c <= micros)))
+    bucket = F.when(F.col("_busy").isNull(), quiet).otherwise(F.col("_hr") * F.lit(SUB_BUCKETS) + sub)
+    return marked.withColumn(out, bucket.cast("long")).drop("_hr", "_cuts", "_busy")
 
 
 def cluster(df: DataFrame, key: list, bucket: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Tick-to-tick computations within each series.
 
 Time order within a series is ``(ts, id)``.  All windows here are
-partitioned by ``(series, bucket)`` -- the UTC hour of the tick, cut into
-time ranges when one hour of a series is busy (``ordered.time_buckets``) -- and
-stitched across buckets with the helpers in ``ordered``, so a busy series, or a
+partitioned by ``(series, bucket)`` -- a quiet series is one bucket, a busy one is
+cut by hour or finer (``ordered.time_buckets``) -- and stitched across buckets with the helpers in ``ordered``, so a busy series, or a
 busy hour of one, is spread over many tasks.  Input ticks need
 ``id, series, ts, date, buy, sell``.
 """

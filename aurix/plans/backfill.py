@@ -29,7 +29,7 @@ def backfill_ticks(spark: SparkSession, snapshots: DataFrame, stored: DataFrame,
     append_parquet(materialize(rejects.exceptAll(read_parquet_or_empty(spark, quarantine, rejects.schema))), quarantine)
 
     quotes = cleaning.accepted(parsed).dropDuplicates(["series", "stamp", "buy", "sell"])
-    new = loading.new_ticks_only(quotes, loading.stored_in_range(known, *loading.stamp_range(quotes)))
+    new = loading.new_ticks_only(quotes, loading.stored_in_spans(known, loading.stamp_spans(quotes)))
     start = next_id(known)
     inserted = cleaning.with_date(sequential_ids(new, ID_ORDER, start)).select(*LOADED_COLUMNS, "date")
     append_parquet(inserted, ticks, ["date"], ["series", "stamp"])

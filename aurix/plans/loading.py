@@ -157,8 +157,8 @@ def new_ticks_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming clean ticks whose (series, stamp) is not stored yet."""
     incoming = _incoming(spark, data_dir)
     stored = read_table(spark, data_dir, "price_ticks")
-    lo, hi = loading.stamp_range(incoming)
-    out = loading.new_ticks_only(incoming, loading.stored_in_range(stored, lo, hi))
+    spans = loading.stamp_spans(incoming)
+    out = loading.new_ticks_only(incoming, loading.stored_in_spans(stored, spans))
     return out.select("series", "ts", "buy", "sell")
 
 
@@ -166,8 +166,8 @@ def absent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming clean ticks with no stored tick of equal series, time and both prices."""
     incoming = _incoming(spark, data_dir)
     stored = read_table(spark, data_dir, "price_ticks")
-    lo, hi = loading.stamp_range(incoming)
-    out = loading.absent_rows(incoming, loading.stored_in_range(stored, lo, hi))
+    spans = loading.stamp_spans(incoming)
+    out = loading.absent_rows(incoming, loading.stored_in_spans(stored, spans))
     return out.select("series", "ts", "buy", "sell")
 
 
@@ -217,8 +217,8 @@ def load_ticks(
     known = read_parquet_or_empty(spark, quarantine_path, rejects.schema)
     append_parquet(materialize(rejects.exceptAll(known)), quarantine_path)
     ok = cleaning.accepted(parsed)
-    lo, hi = loading.stamp_range(ok)
-    new = materialize(loading.new_ticks_only(ok, loading.stored_in_range(stored_all, lo, hi)))
+    spans = loading.stamp_spans(ok)
+    new = materialize(loading.new_ticks_only(ok, loading.stored_in_spans(stored_all, spans)))
     start = next_id(per_series, "_top")
     with_ids = sequential_ids(new, ID_ORDER, start)
     append_parquet(cleaning.with_date(with_ids).select(*LOADED_COLUMNS, "date"), target_path, ["date"], ["series", "stamp"])
@@ -245,8 +245,8 @@ def hourly_new_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "price_ticks")
     parsed = cleaning.parse_raw_ticks(cleaning.keep_wanted(raw, cleaning.wanted_series(stored)))
     ok = cleaning.accepted(parsed)
-    lo, hi = loading.stamp_range(ok)
-    return cleaning.with_date(loading.new_ticks_only(ok, loading.stored_in_range(stored, lo, hi)))
+    spans = loading.stamp_spans(ok)
+    return cleaning.with_date(loading.new_ticks_only(ok, loading.stored_in_spans(stored, spans)))
 
 
 def wanted_clean_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,8 +261,8 @@ def insert_if_absent(spark: SparkSession, data_dir: str, out_root: str | None =
     both prices), equal incoming rows once; appended to a tick table and read back."""
     incoming = _incoming(spark, data_dir)
     stored = read_table(spark, data_dir, "price_ticks")
-    lo, hi = loading.stamp_range(incoming)
-    out = loading.insert_if_absent(incoming, loading.stored_in_range(stored, lo, hi))
+    spans = loading.stamp_spans(incoming)
+    out = loading.insert_if_absent(incoming, loading.stored_in_spans(stored, spans))
     path = new_run_dir(spark, "insert_if_absent", out_root) + "/ticks"
     rows = cleaning.with_date(out).select("series", "ts", "stamp", "buy", "sell", "date")
     append_parquet(rows, path, ["date"], ["series", "stamp"])

@@ -34,7 +34,12 @@ def test_latest_ticks_use_a_partial_group_limit(spark, small_dir):
     ids=lambda j: j.__name__,
 )
 def test_windowed_jobs_scan_the_ticks_once(spark, small_dir, job):
-    plan = _final_plan(job(spark, small_dir))
+    # A final adaptive plan leaves out branches that turned out empty; the static plan shows all.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("FileScan parquet") == 1
     assert "ReusedExchange" in plan
 

@@ -49,7 +49,7 @@ def t(spark):
     return ticks(spark, ROWS).repartition(5)
 
 
-# Large: every series-hour is one bucket.  Small: busy hours are cut into ranges.
+# Large: every series is one bucket.  Small: busy series and hours are cut.
 BUCKET_SIZES = [sequences.BUCKET_ROWS, 3]
 
 
@@ -134,3 +134,22 @@ def test_busy_hours_are_cut(spark, t):
         if a.series == c.series:
             assert a._b <= c._b
     assert all(r._b // SUB_BUCKETS == int(r.ts.timestamp()) // 3600 for r in b)
+
+
+def test_a_quiet_series_is_one_bucket_beside_a_busy_one(t):
+    from aurix.operators.ordered import time_buckets
+
+    buckets = {}
+    for r in time_buckets(t, ["series"], "ts", 20, "_b").collect():
+        buckets.setdefault(r.series, set()).add(r._b)
+    assert len(buckets["SPARSE"]) == 1 and len(buckets["BUSY"]) > 50
+
+
+def test_a_late_tick_adds_one_day_to_read(spark):
+    from aurix.operators.loading import stamp_spans, stored_in_spans
+
+    stamps = ["20210305101010", "20240101000000", "20240102235959", "20240105000001", None]
+    rows = spark.createDataFrame([(s,) for s in stamps], "stamp string")
+    assert stamp_spans(rows) == [("20210305000000", "20210305235959"), ("20240101000000", "20240102235959"), ("20240105000000", "20240105235959")]
+    assert stamp_spans(rows, most=2) == [("20210305000000", "20210305235959"), ("20240101000000", "20240105235959")]
+    assert stamp_spans(rows.limit(0)) == [] and stored_in_spans(rows, []).count() == 0
