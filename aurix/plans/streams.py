@@ -72,6 +72,6 @@ def stream_change_alerts(spark: SparkSession, data_dir: str, out_root: str | Non
     run = new_run_dir(spark, "stream_change_alerts", out_root)
     schema = read_table(spark, data_dir, "price_ticks").schema
     ticks = _stream(spark, data_dir, "price_ticks", schema).withColumn("ts", stamp_to_ts(F.col("stamp")))
-    q = jobs.change_alerts(ticks, f"{run}/alerts", f"{run}/checkpoint")
+    q = jobs.change_alerts(ticks, f"{run}/alerts", f"{run}/latest", f"{run}/checkpoint")
     q.awaitTermination()
-    return spark.read.schema(jobs.ALERT_SCHEMA).parquet(f"{run}/alerts")
+    return spark.read.schema(jobs.ALERT_SCHEMA).parquet(f"{run}/alerts").select(*jobs.ALERT_SCHEMA.names)

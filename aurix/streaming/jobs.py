@@ -12,10 +12,8 @@ same code runs continuously or as an ``availableNow`` catch-up.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
     DoubleType,
     LongType,
@@ -30,9 +28,11 @@ from aurix.functions.stamps import stamp_date
 from aurix.operators import cleaning, loading
 from aurix.operators import marts as mart_ops
 from aurix.operators.ids import next_id
+from aurix.operators.ordered import CONTEXT, cluster, id_bucket, with_carry
+from aurix.operators.sequences import changed_pairs
 from aurix.operators.snapshot_ops import quote_fields, quote_rows
 from aurix.sinks.writers import mart_month, overwrite_partitions, write_mart
-from aurix.sources.files import path_exists
+from aurix.sources.files import path_exists, read_parquet_or_empty
 from aurix.storage import materialize
 
 SNAPSHOT_SCHEMA = StructType(
@@ -78,15 +78,10 @@ ALERT_SCHEMA = StructType(
     ]
 )
 
-# Latest tick per series; ts as microseconds, as the batch's pandas frames see it.
-STATE_SCHEMA = StructType(
-    [
-        StructField("ts_us", LongType()),
-        StructField("id", LongType()),
-        StructField("buy", DoubleType()),
-        StructField("sell", DoubleType()),
-    ]
-)
+# Latest tick per series, in two slots.
+LATEST_SCHEMA = "series string, tick struct<ts: timestamp, id: bigint, buy: double, sell: double>, slot int"
+# The id range of what earlier batches left.
+_BEFORE_ALL = -(2**62)
 
 
 def _start(writer, trigger: dict | None):
@@ -147,17 +142,16 @@ def dedup_batch(
     batch: DataFrame,
     batch_id: int,
     stored: DataFrame,
+    wanted: DataFrame,
     store_path: str,
     quarantine_path: str,
 ) -> DataFrame:
-    """Store the accepted rows of one micro-batch whose (series, stamp) is neither
+    """Store the accepted rows of ``wanted`` series of one micro-batch whose (series, stamp) is neither
     in ``stored`` nor stored by an earlier batch; the first row in source order
     wins.  Writes overwrite the batch's own partition, so a replay is idempotent.
     Returns the rows stored by this batch."""
     spark = batch.sparkSession
-    wanted = cleaning.wanted_series(stored)
-    parsed = cleaning.parse_raw_ticks(cleaning.keep_wanted(batch, wanted))
-    parsed = materialize(parsed)
+    parsed = materialize(cleaning.parse_raw_ticks(cleaning.keep_wanted(batch, wanted)))
     overwrite_partitions(cleaning.rejected(parsed).withColumn("batch", F.lit(batch_id)), quarantine_path, ["batch"])
     ok = parsed.where(F.col("reason").isNull()).select(
         F.col("p_series").alias("series"),
@@ -169,10 +163,10 @@ def dedup_batch(
     )
     first = ok.groupBy("series", "stamp").agg(F.min(F.struct("_order", "ts", "buy", "sell")).alias("f"))
     first = first.select("series", "stamp", "f.ts", "f.buy", "f.sell")
-    lo, hi = loading.stamp_range(first)
+    spans = loading.stamp_spans(first)
     earlier = _stored_before(spark, store_path, batch_id).select("series", "stamp")
-    known = loading.stored_in_range(stored.select("series", "stamp"), lo, hi).unionByName(
-        loading.stored_in_range(earlier, lo, hi)
+    known = loading.stored_in_spans(stored.select("series", "stamp"), spans).unionByName(
+        loading.stored_in_spans(earlier, spans)
     )
     new = loading.new_ticks_only(first, known)
     out = new.select("series", "ts", "stamp", "buy", "sell").withColumn("batch", F.lit(batch_id).cast("long"))
@@ -198,10 +192,12 @@ def tick_dedup(
     """Continuously store cleaned raw ticks whose (series, stamp) is not stored.
 
     ``raw`` must carry ``_order`` (see ``with_source_order``).  ``on_stored`` is
-    called with (rows stored by the batch, batch id) after each batch."""
+    called with (rows stored by the batch, batch id) after each batch.  The series to keep are
+    those that ``stored`` has when the stream starts."""
+    wanted = materialize(cleaning.wanted_series(stored))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        new = dedup_batch(batch, batch_id, stored, store_path, quarantine_path)
+        new = dedup_batch(batch, batch_id, stored, wanted, store_path, quarantine_path)
         if on_stored is not None:
             on_stored(new, batch_id)
 
@@ -283,30 +279,55 @@ def daily_mart(
 
 
 # --------------------------------------------------------------------------
-# Change alerts with per-series state
+# Change alerts
+
+
+def alerts_of_batch(batch: DataFrame, latest: DataFrame, id_span: int = 1_000_000) -> tuple[DataFrame, DataFrame]:
+    """The alerts of a batch, and the latest tick per series after it.
+
+    ``batch`` and ``latest`` hold ``series`` and ``tick``, a struct of ``ts, id, buy, sell``.
+    Rows count in id order.  The latest tick before a row is the greatest earlier one, so a
+    running maximum finds it.  That is taken per (series, id range), each range receiving the
+    maximum of those before it, and no task holds a whole series."""
+    known = latest.select("series", "tick", F.lit(None).cast("long").alias("id"), F.lit(_BEFORE_ALL).alias("_b"))
+    arrived = batch.select("series", "tick", "tick.id", id_bucket("tick.id", id_span).alias("_b"))
+    rows = with_carry(cluster(known.unionByName(arrived), ["series"], "_b"), ["series"], "_b", ["id"], "tick", "max")
+    earlier = Window.partitionBy("series", "_b").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    pairs = rows.withColumn("prev", F.max("tick").over(earlier)).where(~F.col(CONTEXT) & F.col("id").isNotNull())
+    newer = F.struct("tick.ts", "tick.id") > F.struct("prev.ts", "prev.id")
+    pairs = pairs.where(newer).select(
+        "series",
+        F.col("id").alias("tick_id"),
+        F.col("tick.ts").alias("tick_ts"),
+        F.col("prev.id").alias("prev_tick_id"),
+        "tick.buy",
+        "tick.sell",
+        F.col("prev.buy").alias("prev_buy"),
+        F.col("prev.sell").alias("prev_sell"),
+    )
+    changed = changed_pairs(pairs)
+    alerts = changed.withColumns({"diff_buy": F.col("buy") - F.col("prev_buy"), "diff_sell": F.col("sell") - F.col("prev_sell")})
+    after = latest.unionByName(batch).groupBy("series").agg(F.max("tick").alias("tick"))
+    return alerts, after
 
 
-def change_alerts(ticks: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
-    """Alerts from a tick stream (``id, series, ts, buy, sell``) with the latest
-    tick of each series kept in state across micro-batches and restarts."""
-    from pyspark import cloudpickle
+def change_alerts(ticks: DataFrame, out_path: str, state_path: str, checkpoint: str, trigger: dict | None = None):
+    """Alerts from a tick stream (``id, series, ts, buy, sell``), appended to ``out_path`` per
+    micro-batch.
 
-    from aurix.streaming import latest_state
+    The latest tick of each series is kept at ``state_path``.  Batches write it to two places
+    in turn, so a batch that is repeated after a stop finds the state from before it, and
+    replaces its own alerts."""
+    spark = ticks.sparkSession
+    rows = ticks.where(F.col("ts").isNotNull() & F.col("id").isNotNull())
+    rows = rows.select("series", F.struct("ts", "id", "buy", "sell").alias("tick"))
 
-    # Ship the state function by value, so Python workers need no copy of this package.
-    cloudpickle.register_pickle_by_value(latest_state)
-    alerts = ticks.where(F.col("ts").isNotNull()).select(
-        "series", "id", F.unix_micros("ts").alias("ts"), "buy", "sell"
-    )
-    # Times go through pandas as numbers; as timestamps they would follow the session zone.
-    in_micros = StructType([StructField(f.name, LongType() if f.name == "tick_ts" else f.dataType) for f in ALERT_SCHEMA])
-    alerts = alerts.groupBy("series").applyInPandasWithState(
-        latest_state.advance,
-        outputStructType=in_micros,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    alerts = alerts.withColumn("tick_ts", F.timestamp_micros("tick_ts"))
-    writer = alerts.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-    return _start(writer.outputMode("append"), trigger)
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        stored = read_parquet_or_empty(spark, state_path, LATEST_SCHEMA)
+        before = stored.where(F.col("slot") == F.lit((batch_id + 1) % 2)) if batch_id else stored.limit(0)
+        alerts, after = alerts_of_batch(batch, materialize(before.drop("slot")))
+        overwrite_partitions(alerts.withColumn("batch", F.lit(batch_id)), out_path, ["batch"], ["series", "tick_id"])
+        overwrite_partitions(after.withColumn("slot", F.lit(batch_id % 2)), state_path, ["slot"], ["series"])
+
+    return _start(rows.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint), trigger)

@@ -62,8 +62,8 @@ def test_change_alerts_restart_equals_batch(spark, small_dir, run):
     for half in (parts[:2], parts[2:]):
         _land(spark, half, landing)
         s = with_tick_time(_stream(spark, landing, table.schema))
-        jobs.change_alerts(s, out, ck).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.schema(jobs.ALERT_SCHEMA).parquet(out).collect())
+        jobs.change_alerts(s, out, os.path.join(run, "latest"), ck).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.schema(jobs.ALERT_SCHEMA).parquet(out).select(*jobs.ALERT_SCHEMA.names).collect())
     want = sorted(tuple(r) for r in stream_change_alerts(spark, small_dir, run).collect())
     assert got == want and len(got) > 0
 
@@ -178,3 +178,21 @@ def test_snapshot_ingest_from_landed_files(spark, run):
         jobs.snapshot_ingest(stream_snapshot_files(spark, landing, 1), wanted, out, ck).awaitTermination()
     got = [tuple(r) for r in spark.read.parquet(out).select("series", "buy", "sell", "file_name").collect()]
     assert got == [("X", 1000.0, 1010.0, "quotes_feedA_20240105101010.json")]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_alerts_of_a_batch_cut_by_id(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        # Made up: prices around the hour that New York's clocks repeat, one late tick and one without a price.
+        rows = [(1, "20241103055000", 9.0), (2, "20241103061000", 10.0), (3, "20241103054000", 7.0), (4, "20241103062000", 10.0), (5, "20241103063000", None), (6, "20241103064000", 11.0), (7, "20241103065000", 12.0)]
+        table = spark.createDataFrame([(i, "A", p, p, s) for i, s, p in rows], "id long, series string, buy double, sell double, stamp string")
+        ticks = with_tick_time(table).select("id", "series", F.struct("ts", "id", "buy", "sell").alias("tick"))
+        empty, found = ticks.drop("id").limit(0), []
+        first, latest = jobs.alerts_of_batch(ticks.where("id <= 4").drop("id"), empty, id_span=2)
+        second, latest = jobs.alerts_of_batch(ticks.where("id > 4").drop("id"), latest, id_span=2)
+        for alerts in (first, second):
+            found += [(r.prev_tick_id, r.tick_id, r.diff_sell) for r in alerts.collect()]
+        assert sorted(found) == [(1, 2, 1.0), (6, 7, 1.0)] and latest.first().tick.id == 7
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
