@@ -10,6 +10,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -88,10 +89,11 @@ def read_file(stream) -> Iterator[tuple[int, int, Iterator[np.ndarray]]]:
         yield one, size, take(size)
 
 
+@cache
 def word_encoder(tokenizer_path: str):
     """A function from texts to an array of ids for each, for a tokenizer that ignores case
     and white space and joins nothing across the latter.  So each word is encoded once and
-    then remembered."""
+    then remembered, also for later tasks of the same worker process."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
