@@ -6,7 +6,8 @@ long enough weighs the same: one of character classes, one of the language's com
 (those that make up at least ``COMMON`` of a mean document) and all others together.
 The Jensen-Shannon distance (0: equal, 1: nothing in common) between a document's own
 histograms and those decides.  A short text says too little about either, so it is not
-judged by them; nor is a text in a language too rare to have a reference.
+judged by them; nor is a text in a language with fewer than ``LANGUAGE_DOCS`` long ones,
+whose mean would be little more than the texts themselves.
 """
 
 from collections import Counter, defaultdict
@@ -21,8 +22,10 @@ from aurix.llm.text import WordHasher, covered, distinct, record_batch, utf8, wi
 
 #: A word is common from this mean share of a document on; so a language has 1 / COMMON at most.
 COMMON = 0.005
-#: A language has a reference from this share of all documents on.
-LANGUAGE_SHARE = 0.001
+#: A language has a reference from this many long documents on, however large the corpus is.
+LANGUAGE_DOCS = 20
+#: Languages whose references every task holds: the largest.  Those of others are joined to their documents.
+HELD_LANGUAGES = 1_000
 #: Words that a text needs before its histograms are judged, and before they count in a reference.
 MIN_WORDS = 50
 #: Largest distance that a text may have.
@@ -70,9 +73,10 @@ def distance(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.sqrt(max(0.0, (relative(a) + relative(b)) / 2)))
 
 
-def language_references(docs: DataFrame, lang_col: str, text_col: str) -> dict:
-    """For each language, its mean histogram of character classes, and the mean share of
-    each of its common words."""
+def language_references(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
+    """``(of, n_docs, usual)`` for each language: its long documents, and as ``usual`` its
+    mean histogram of character classes (kind 1) and the mean share of each of its common
+    words (kind 2)."""
 
     def shares(batches):
         totals = defaultdict(float)
@@ -99,17 +103,20 @@ def language_references(docs: DataFrame, lang_col: str, text_col: str) -> dict:
     totals = rows.mapInArrow(shares, "lang string, kind int, entry binary, total double").groupBy("lang", "kind", "entry").agg(F.sum("total").alias("total"))
     totals = stored(totals, "word-shares")
     sizes = totals.where("kind = 0").select(F.col("lang").alias("of"), F.col("total").alias("n_docs"))
-    least = LANGUAGE_SHARE * (sizes.agg(F.sum("n_docs")).first()[0] or 0)
-    means = totals.join(sizes.where(F.col("n_docs") >= least), F.col("lang").eqNullSafe(F.col("of")))
-    means = means.where("kind > 0").select("lang", "kind", "entry", (F.col("total") / F.col("n_docs")).alias("share"))
-    found: dict = {}
-    for row in means.where((F.col("kind") == 1) | (F.col("share") >= COMMON)).collect():
-        classes, words = found.setdefault(row.lang, (np.zeros(_CLASSES), {}))
-        if row.kind == 1:
-            classes[int(row.entry)] = row.share
+    means = totals.where("kind > 0").join(sizes.where(F.col("n_docs") >= LANGUAGE_DOCS), F.col("lang").eqNullSafe(F.col("of")))
+    means = means.withColumn("share", F.col("total") / F.col("n_docs")).where((F.col("kind") == 1) | (F.col("share") >= COMMON))
+    return means.groupBy("of", "n_docs").agg(F.sort_array(F.collect_list(F.struct("kind", "entry", "share"))).alias("usual"))
+
+
+def _reference(usual: list) -> tuple[np.ndarray, dict[bytes, float]]:
+    """The character classes and common words of a language, from (kind, entry, share)."""
+    classes, words = np.zeros(_CLASSES), {}
+    for kind, entry, share in usual:
+        if kind == 1:
+            classes[int(entry)] = share
         else:
-            words[bytes(row.entry)] = row.share
-    return found
+            words[bytes(entry)] = share
+    return classes, words
 
 
 def _distances(text: bytes, byte_count: np.ndarray, n_words: int, reference) -> tuple[float | None, float | None]:
@@ -142,21 +149,32 @@ def score_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     A null text has no words.  A null language is a language of its own.
     """
-    references = docs.sparkSession.sparkContext.broadcast(language_references(docs, lang_col, text_col))
+    found = language_references(docs, lang_col, text_col)
+    largest = found.orderBy(F.desc("n_docs"), "of").limit(HELD_LANGUAGES + 1).collect()
+    held = {row.of: _reference(row.usual) for row in largest[:HELD_LANGUAGES]}
+    references = docs.sparkSession.sparkContext.broadcast(held)
     schema = pa.schema([("id", pa.int64()), *((c, pa.int64()) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")), ("base_failed", pa.bool_()), ("kept", pa.bool_()), ("character_distance", pa.float64()), ("word_distance", pa.float64())])
 
     def score(batches):
         hasher = WordHasher()
         for batch in batches:
             out = []
-            for one, lang, text in zip(batch.column("id").to_pylist(), batch.column("lang").to_pylist(), utf8(batch.column("text"))):
+            joined = batch.column("usual").to_pylist() if "usual" in batch.schema.names else [None] * len(batch)
+            for one, lang, text, usual in zip(batch.column("id").to_pylist(), batch.column("lang").to_pylist(), utf8(batch.column("text")), joined):
+                reference = _reference(map(dict.values, usual)) if usual else references.value.get(lang)
                 words, byte_count = hasher(text), byte_counts(text)
                 counts = basic_counts(text, words, byte_count)
                 failed = len(words) < 20 or 100 * counts[3] > 30 * len(words)
-                characters, common = _distances(text, byte_count, len(words), references.value.get(lang))
-                usual = characters is None or (characters <= MAX_CHARACTER_DISTANCE and common <= MAX_WORD_DISTANCE)
-                out.append((one, len(words), *counts, failed, usual and not failed, characters, common))
+                characters, common = _distances(text, byte_count, len(words), reference)
+                near = characters is None or (characters <= MAX_CHARACTER_DISTANCE and common <= MAX_WORD_DISTANCE)
+                out.append((one, len(words), *counts, failed, near and not failed, characters, common))
             yield record_batch(out, schema)
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(score, "id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, character_distance double, word_distance double")
+    scores = "id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, character_distance double, word_distance double"
+    if len(largest) <= HELD_LANGUAGES:
+        return rows.mapInArrow(score, scores)
+    # Each of the other languages has a small share of the documents, so none makes a large task.
+    is_held = F.coalesce(F.col("lang").isin([lang for lang in held if lang is not None]), F.lit(None in held))
+    others = rows.where(~is_held).join(found.select("of", "usual"), F.col("lang").eqNullSafe(F.col("of")), "left").drop("of")
+    return rows.where(is_held).mapInArrow(score, scores).union(others.mapInArrow(score, scores))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from aurix.llm import quality
 from aurix.llm.mixing import mix_sources
 from aurix.llm.near_duplicates import near_duplicates
 from aurix.llm.passages import remove_repeated_passages
@@ -102,6 +103,26 @@ def test_quality_counts(docs, texts):
         assert r.base_failed == (len(words) < 20 or 100 * len(again) > 30 * len(words)) and not (r.base_failed and r.kept)
 
 
+def test_quality_judges_rare_languages(spark, monkeypatch):
+    """Made-up languages: one of 30 documents beside one of 40,000, each with a text of foreign words."""
+    draw = random.Random(2)
+
+    def text(start):
+        return " ".join(draw.sample([f"{start}{i}" for i in range(30)] * 2, 60))
+
+    rare = [(i, text("ab"), lang) for lang, ids in (("xx", range(30)), (None, range(100, 130))) for i in ids]
+    rare += [(50, text("#Q"), "xx"), (150, text("#Q"), None)]
+    docs = spark.createDataFrame(rare, "doc_id long, text string, lang string")
+    docs = docs.union(spark.range(1_000, 41_000).select("id", F.lit(text("cd")), F.lit("yy")))
+    found = {r.id: r for r in quality.score_quality(docs).where("id < 1000").collect()}
+    assert {i for i, r in found.items() if not r.kept} == {50, 150}
+    for n in (1, 2):
+        monkeypatch.setattr(quality, "HELD_LANGUAGES", n)
+        again = {r.id: r for r in quality.score_quality(docs).where("id < 1000").collect()}
+        assert again.keys() == found.keys()
+        assert all(again[i].kept == r.kept and again[i].word_distance == pytest.approx(r.word_distance) for i, r in found.items())
+
+
 def test_near_vectors(spark):
     draw = np.random.default_rng(3)
     centre = draw.normal(size=(4, 8))
