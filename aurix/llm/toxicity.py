@@ -109,13 +109,15 @@ def learn_lexicon(examples: DataFrame) -> frozenset:
     seen = examples.select("text", "toxic").mapInArrow(counts, "start string, toxic long, other long")
     seen = seen.groupBy("start").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
     likelier = (F.col("toxic") + 0.5) / (F.col("other") + 0.5) * ((n - n_toxic + 1) / (n_toxic + 1))
-    found = seen.where((likelier >= LIKELIER) & (F.col("toxic") >= max(3, LEAST_SHARE * n_toxic)))
+    # In three toxic texts at least, or in all of them if there are fewer.
+    found = seen.where((likelier >= LIKELIER) & (F.col("toxic") >= max(min(3, n_toxic), LEAST_SHARE * n_toxic)))
     return frozenset(row.start for row in found.orderBy(likelier.desc(), "start").limit(MAX_LEXICON).collect())
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``trees`` is null if the labels were all alike; then every text scores ``share``."""
+    """``trees`` is null if the labels were all alike, or all but one, which can't be both
+    learned from and checked against; then every text scores ``share``."""
 
     lexicon: frozenset
     trees: PipelineModel | None
@@ -133,17 +135,21 @@ class ToxicityModel:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Fit on the documents that ``labels`` marks with 0 or 1; other labels are ignored.
-    Of more than ``max_labelled`` labels, those with the smallest hashes of their id count."""
+    Of more than ``max_labelled`` labels, those with the smallest hashes of their id count.
+    A quarter of each class, one document at least, calibrates; the rest is fitted on."""
     marks = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("marked"), F.col(label_col).cast("int").alias("toxic"))
     marks = marks.orderBy(F.xxhash64("marked"), "marked").limit(max_labelled)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # At most ``max_labelled`` pairs of numbers, so the texts stay where they are.
     examples = stored(texts.join(F.broadcast(marks), F.col("id") == F.col("marked")).select("id", "text", "toxic"), "labelled-texts")
-    fitted = F.pmod(F.xxhash64("id", F.lit("calibration")), F.lit(4)) != 0
+    # 52 bits, which the quantile's floating-point numbers hold exactly.
+    draw = F.shiftrightunsigned(F.xxhash64("id", F.lit("calibration")), 12)
     n_toxic, n = examples.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
-    parts = {(r.fitted, r.toxic) for r in examples.select(fitted.alias("fitted"), "toxic").distinct().collect()}
-    if len(parts) < 4:
+    classes = examples.select("toxic", draw.alias("draw")).distinct().groupBy("toxic").agg(F.count("*").alias("n"), F.percentile_approx("draw", 0.25).alias("quarter"))
+    quarters = {r.toxic: r.quarter for r in classes.where("n > 1").collect()}
+    if len(quarters) < 2:
         return ToxicityModel(frozenset(), None, n_toxic / n if n else 0.0)
+    fitted = draw > F.when(F.col("toxic") == 1, quarters[1]).otherwise(quarters[0])
     lexicon = learn_lexicon(examples.where(fitted))
     rows = stored(examples.select(features(F.col("text"), lexicon).alias("features"), F.col("toxic").cast("double").alias("label"), fitted.alias("fitted")), "labelled-features")
     trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, seed=1).fit(rows.where("fitted"))

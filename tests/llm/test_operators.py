@@ -160,3 +160,15 @@ def test_toxicity_learns_from_labels(spark):
     assert all(0 <= r.score <= 1 for r in scored) and np.mean([(r.score >= 0.5) == r.toxic for r in scored]) > 0.95
     same = fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", F.lit(0).alias("toxic")))
     assert same.score(table).agg(F.max("score")).first()[0] == 0
+
+
+@pytest.mark.parametrize("n_toxic", [2, 3])
+def test_toxicity_learns_from_few_toxic_labels(spark, n_toxic):
+    """Made-up texts: whichever documents are the toxic ones, both parts of the labels have some."""
+    draw = random.Random(4)
+    words = [f"{a}{b}" for a in ("lor", "ips", "dol", "sit", "ame") for b in "abcdefgh"]
+    for start in (0, 1000):
+        rows = [(start + i, " ".join(draw.choices(words, k=60) + ["zorgish"] * (3 * (i < n_toxic or i >= 90))), int(i < n_toxic or i >= 90)) for i in range(100)]
+        table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+        model = fit_toxicity(table, table.where(F.col("doc_id") < start + 80).select("doc_id", "toxic"))
+        assert all((r.score >= 0.5) == r.toxic for r in model.score(table).select("row.toxic", "score").collect())
