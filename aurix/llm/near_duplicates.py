@@ -3,8 +3,8 @@
 1. Each document becomes a set of word shingles, a signature of ``HASHES`` minimum
    hashes and ``BANDS`` band keys.  Documents with equal sets are one from here on.
 2. Documents that share a band key are compared by signature, ``BATCH`` hashes at a
-   time.  After each batch, a pair is dropped once the posterior probability that its
-   similarity reaches the threshold is below ``MISS``.
+   time.  After each batch, a pair is dropped if it has too few matches for one that
+   reaches the threshold; over all batches, such a pair is lost with a chance below ``MISS``.
 3. What survives forms clusters.  The full shingle sets of a cluster meet in one place,
    where links are confirmed exactly and only a spanning forest of them is kept.
 4. Connected components of the links give the groups of near-duplicates.
@@ -27,7 +27,7 @@ from aurix.llm.scratch import stored
 from aurix.llm.text import WordHasher, distinct, mix, record_batch, utf8, window_hashes
 
 HASHES, BATCH, BANDS, BAND_ROWS = 128, 32, 24, 4
-#: Chance to drop a pair that reaches the threshold.
+#: Chance to drop a pair that reaches the threshold, over all batches together.
 MISS = 1e-4
 #: Documents with a common band key, and shingles of a cluster, that one block holds.
 BLOCK_DOCS, BLOCK_SHINGLES = 2_000, 3_000_000
@@ -50,15 +50,16 @@ def minimum_hashes(shingles: np.ndarray) -> np.ndarray:
 
 
 def least_matches(percent: int) -> dict[int, int]:
-    """After how many compared hashes how many must match for a pair to stay.  With a
-    uniform prior, m matches in n leave the posterior Beta(m + 1, n - m + 1).  Signatures
-    keep 8 bits of a hash, so different ones agree once in 256."""
+    """After how many compared hashes how many must match for a pair to stay.  Each look
+    has an equal part of ``MISS``: the chance that a pair at the threshold has fewer matches
+    by then.  Signatures keep 8 bits of a hash, so different ones agree once in 256."""
     share = percent / 100 + (1 - percent / 100) / 256
+    looks = range(BATCH, HASHES + 1, BATCH)
 
-    def reaches(m: int, n: int) -> float:
-        return sum(comb(n + 1, i) * share**i * (1 - share) ** (n + 1 - i) for i in range(m + 1))
+    def fewer(m: int, n: int) -> float:
+        return sum(comb(n, i) * share**i * (1 - share) ** (n - i) for i in range(m))
 
-    return {n: next(m for m in range(n + 1) if reaches(m, n) >= MISS) for n in range(BATCH, HASHES + 1, BATCH)}
+    return {n: max(m for m in range(n + 1) if fewer(m, n) <= MISS / len(looks)) for n in looks}
 
 
 def spanning_links(n: int, near) -> list[tuple[int, int]]:

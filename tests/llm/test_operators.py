@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from math import comb
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aurix.llm import quality
 from aurix.llm.mixing import mix_sources
-from aurix.llm.near_duplicates import near_duplicates
+from aurix.llm.near_duplicates import BATCH, MISS, least_matches, near_duplicates
 from aurix.llm.passages import remove_repeated_passages
 from aurix.llm.quality import score_quality
 from aurix.llm.toxicity import fit_toxicity
@@ -65,6 +66,17 @@ def test_near_duplicates(docs, texts, width):
     assert found == {i: (len(s), expected[i], expected[i] == i) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("percent", [50, 80, 95])
+def test_pairs_at_the_threshold_are_rarely_lost(percent):
+    share = percent / 100 + (1 - percent / 100) / 256
+    batch = np.array([comb(BATCH, i) * share**i * (1 - share) ** (BATCH - i) for i in range(BATCH + 1)])
+    left = np.ones(1)
+    for least in least_matches(percent).values():
+        left = np.convolve(left, batch)
+        left[:least] = 0
+    assert 1 - left.sum() <= MISS
+
+
 def test_repeated_passages(docs, texts):
     first, expected = {}, {}
     for i, text in sorted(texts.items()):
