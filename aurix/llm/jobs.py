@@ -37,7 +37,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs."""
     found = near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2, percent=80)
-    return found.withColumnsRenamed({"id": "doc_id", "component": "component_id"})
+    return found.drop("text_hash").withColumnsRenamed({"id": "doc_id", "component": "component_id"})
 
 
 def document_token_files(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:

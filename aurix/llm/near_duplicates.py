@@ -18,7 +18,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aurix.llm.cells import in_cells, rows_by_cell, task_of
@@ -33,7 +33,7 @@ MISS = 1e-4
 BLOCK_DOCS, BLOCK_SHINGLES = 2_000, 3_000_000
 
 _FACTORS = np.random.default_rng(2024).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SKETCH = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("signature", pa.binary()), ("bands", pa.list_(pa.int64()))])
+_SKETCH = pa.schema([("id", pa.int64()), ("text_hash", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("signature", pa.binary()), ("bands", pa.list_(pa.int64()))])
 _EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -133,34 +133,41 @@ def _similar_sets(percent: int):
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``(id, n_shingles, component, kept)`` for every row: the number of distinct
-    shingles, the smallest id that links lead to, and whether that is the row's own.
+    """``(id, text_hash, n_shingles, component, kept)`` for every row: Spark's ``xxhash64``
+    of the text, the number of distinct shingles, the smallest id that links lead to, and
+    whether that is the row's own.
 
     Documents link if they have at least ``percent`` % of their shingles in common
     (intersection by union).  A document without words, or with a null text or id, links
-    with nothing and is kept.  Rows that repeat an id are one document.
+    with nothing and is kept.  Rows that repeat an id are one document if their texts are
+    equal; otherwise each is judged by its own text.
     """
     spark = docs.sparkSession
     tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
 
     def sketch(batches):
         hasher = WordHasher()
         for batch in batches:
             out = []
-            for one, text in zip(batch.column("id").to_pylist(), utf8(batch.column("text"))):
+            for one, text_hash, text in zip(batch.column("id").to_pylist(), batch.column("text_hash").to_pylist(), utf8(batch.column("text"))):
                 shingles = shingle_set(text, shingle_words, hasher)
                 if one is None or not len(shingles):
-                    out.append((one, len(shingles), None, None, None))
+                    out.append((one, text_hash, len(shingles), None, None, None))
                     continue
                 least = minimum_hashes(shingles)
                 bands = window_hashes(least[: BANDS * BAND_ROWS], BAND_ROWS)[::BAND_ROWS] + np.arange(BANDS, dtype=np.uint64)
-                out.append((one, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), least.astype(np.uint8).tobytes(), bands.view(np.int64)))
+                out.append((one, text_hash, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), least.astype(np.uint8).tobytes(), bands.view(np.int64)))
             yield record_batch(out, _SKETCH)
 
-    sketches = stored(rows.mapInArrow(sketch, "id long, n_shingles long, digest binary, signature binary, bands array<long>"), "sketches")
-    first = sketches.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id"))
-    first = stored(sketches.join(first, ["digest", "id"]).dropDuplicates(["id"]), "distinct-sets")
+    sketches = stored(rows.mapInArrow(sketch, "id long, text_hash long, n_shingles long, digest binary, signature binary, bands array<long>"), "sketches")
+    # A set goes by the smallest id that has it, its owner.  If an id owns several sets, the
+    # others go by a hash.
+    first = sketches.where("digest is not null").groupBy("digest").agg(F.min("id").alias("owner"))
+    place = F.row_number().over(Window.partitionBy("owner").orderBy("digest"))
+    first = first.withColumn("node", F.when(place == 1, F.col("owner")).otherwise(F.xxhash64("digest")))
+    first = sketches.withColumnRenamed("id", "owner").join(first, ["digest", "owner"]).dropDuplicates(["digest", "owner"])
+    first = stored(first.withColumnRenamed("node", "id"), "distinct-sets")
 
     keys = first.select("id", F.explode("bands").alias("key"))
     shared = in_cells(keys, "key", "id", F.lit(1), BLOCK_DOCS).join(first.select("id", "signature"), "id")
@@ -173,12 +180,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             sets = [shingle_set(text, shingle_words, hasher).tobytes() for text in utf8(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("component"), pa.array(sets, pa.binary())], ["id", "component", "shingles"])
 
-    sets = stored(rows.dropDuplicates(["id"]).join(clusters, "id").select("id", "component", "text").mapInArrow(shingles, "id long, component long, shingles binary"), "shingle-sets")
+    clusters = clusters.join(first.select("id", "owner", "text_hash"), "id")
+    texts = rows.withColumnRenamed("id", "owner").dropDuplicates(["owner", "text_hash"]).join(clusters, ["owner", "text_hash"])
+    sets = stored(texts.select("id", "component", "text").mapInArrow(shingles, "id long, component long, shingles binary"), "shingle-sets")
     met = in_cells(sets.select("id", "component", (F.length("shingles") / 8).alias("n")), "component", "id", F.col("n"), BLOCK_SHINGLES)
     met = met.join(sets.select("id", "shingles"), "id")
     links = met.groupBy(task_of("component", "low", "high", tasks=tasks).alias("task")).applyInArrow(_similar_sets(percent), "a long, b long")
 
-    groups = first.select("digest", "id").join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
-    groups = groups.select("digest", F.coalesce("component", "id").alias("component"))
-    found = sketches.select("id", "n_shingles", "digest").join(groups, "digest", "left")
-    return found.select("id", "n_shingles", F.coalesce("component", "id").alias("component")).withColumn("kept", F.col("id").eqNullSafe(F.col("component")))
+    groups = first.select("digest", "id", "owner").join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
+    groups = groups.select("digest", "owner", F.coalesce("component", "id").alias("component"))
+    # Where a hash is among the nodes of a component, its smallest node may not be its smallest id.
+    least = groups.groupBy("component").agg(F.min("owner").alias("least")).where("least != component")
+    groups = groups.join(least, "component", "left").select("digest", F.coalesce("least", "component").alias("component"))
+    found = sketches.select("id", "text_hash", "n_shingles", "digest").join(groups, "digest", "left")
+    return found.select("id", "text_hash", "n_shingles", F.coalesce("component", "id").alias("component")).withColumn("kept", F.col("id").eqNullSafe(F.col("component")))

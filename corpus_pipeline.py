@@ -27,8 +27,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near-duplicates."""
-    dropped = near_duplicates(docs).where("not kept").select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = near_duplicates(docs).where("not kept").select(F.col("id").alias("_dropped_id"), F.col("text_hash").alias("_dropped_text"))
+    return docs.join(dropped, (F.col("doc_id") == F.col("_dropped_id")) & (F.xxhash64("text") == F.col("_dropped_text")), "left_anti")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

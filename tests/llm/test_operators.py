@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from aurix.llm import quality
 from aurix.llm.mixing import mix_sources
 from aurix.llm.near_duplicates import BATCH, MISS, least_matches, near_duplicates
@@ -66,6 +67,19 @@ def test_near_duplicates(docs, texts, width):
     assert found == {i: (len(s), expected[i], expected[i] == i) for i, s in sets.items()}
 
 
+def test_an_id_with_several_texts_loses_none(spark):
+    """Made-up texts; document 5 has three, of which others have copies."""
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(3, a), (5, a + " end"), (5, b), (5, c), (5, c), (7, b), (8, c), (9, c + " end"), (6, d), (10, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    names = {hashed: text for text, hashed in docs.select("text", F.xxhash64("text")).collect()}
+    found = sorted((r.id, names[r.text_hash], r.component) for r in near_duplicates(docs).collect())
+    first = {a: 3, a + " end": 3, b: 5, c: 5, c + " end": 5, d: 6}
+    assert found == sorted((i, text, first[text]) for i, text in rows)
+    left = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, left)) == sorted([(3, a), (5, b), (5, c), (5, c), (6, d)])
+
+
 @pytest.mark.parametrize("percent", [50, 80, 95])
 def test_pairs_at_the_threshold_are_rarely_lost(percent):
     share = percent / 100 + (1 - percent / 100) / 256
