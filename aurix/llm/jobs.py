@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurix.llm.byte_bpe import decode_documents, encode_documents
+from aurix.llm.centroids import cluster_vectors
+from aurix.llm.filter_audit import audit_filters, text_filters
 from aurix.llm.mixing import mix_sources
 from aurix.llm.near_duplicates import near_duplicates
 from aurix.llm.passages import kept_words, passage_starts
 from aurix.llm.quality import score_quality
+from aurix.llm.secrets import count_kind, find_secrets, spans_text
 from aurix.llm.text import record_batch, utf8
 from aurix.llm.token_files import read_token_files, write_token_files
 from aurix.llm.toxicity import fit_toxicity
@@ -106,3 +109,21 @@ def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed, by rule or by path template."""
     return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document: how many of each form, where they are, and how many hold
+    a value that few others have (live) or that is copied widely."""
+    found = find_secrets(read_table(spark, data_dir, "documents"))
+    counts = [count_kind("spans", kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(spans_text("spans", base_only=True), 256).alias("base_sha256"), spans_text("spans").alias("spans"), "n_live", "n_copied")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes and costs in every order, by language."""
+    return audit_filters(*text_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each vector among 16 centroids, and how tight clusters are."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id")
