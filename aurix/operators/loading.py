@@ -25,9 +25,17 @@ def stamp_spans(incoming: DataFrame, stamp: str = "stamp", most: int = 32) -> li
 
 
 def stored_in_spans(stored: DataFrame, spans: list[tuple[str, str]], stamp: str = "stamp") -> DataFrame:
-    """Stored rows whose stamp lies in one of the spans (none when there are no spans)."""
-    inside = [F.col(stamp).between(F.lit(lo), F.lit(hi)) for lo, hi in spans]
-    return stored.where(reduce(Column.__or__, inside)) if inside else stored.limit(0)
+    """Stored rows whose stamp lies in one of the spans (none when there are no spans).  The
+    days of a table partitioned by ``date`` are pruned too."""
+
+    def inside(first: str, last: str) -> Column:
+        found = F.col(stamp).between(F.lit(first), F.lit(last))
+        if "date" not in stored.columns:
+            return found
+        days = [F.lit(f"{s[:4]}-{s[4:6]}-{s[6:8]}").cast("date") for s in (first, last)]
+        return found & F.col("date").between(*days)
+
+    return stored.where(reduce(Column.__or__, [inside(*span) for span in spans])) if spans else stored.limit(0)
 
 
 def new_ticks_only(incoming: DataFrame, stored: DataFrame) -> DataFrame:

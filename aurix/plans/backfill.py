@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurix.operators import cleaning, loading
-from aurix.operators.ids import next_id, sequential_ids
-from aurix.operators.marts import MART_TABLE_COLUMNS
+from aurix.operators.ids import next_id
 from aurix.plans.ingest import raw_tick_rows
-from aurix.plans.loading import ID_ORDER, LOADED_COLUMNS, LOADED_SCHEMA
-from aurix.plans.marts import refresh_mart
+from aurix.plans.loading import append_ticks, tick_table
+from aurix.plans.marts import RUN_TIME, refresh_mart
 from aurix.sinks.writers import append_parquet, write_mart
 from aurix.sources.files import path_exists, read_parquet_or_empty
 from aurix.sources.tables import read_table, stored_ticks, with_tick_time
 from aurix.storage import materialize, new_run_dir
+from aurix.streaming.jobs import observe_days, refresh_touched_days
 
 
 def backfill_ticks(spark: SparkSession, snapshots: DataFrame, stored: DataFrame, mart: DataFrame, root: str) -> DataFrame:
@@ -21,24 +21,28 @@ def backfill_ticks(spark: SparkSession, snapshots: DataFrame, stored: DataFrame,
     first ``mart``) up to date.  Equal quotes are inserted once.  Quotes that fail to parse go
     to ``<root>/rejects`` with file name and reason.  Returns the rows inserted by this run; a
     rerun inserts nothing and changes no mart row."""
-    ticks, marts, quarantine = (f"{root}/{name}" for name in ("ticks", "tick_marts", "rejects"))
+    table, marts, quarantine = tick_table(spark, f"{root}/ticks"), f"{root}/tick_marts", f"{root}/rejects"
     columns = ["id", "series", "stamp", "sell"]
-    known = stored.select(*columns).unionByName(read_parquet_or_empty(spark, ticks, LOADED_SCHEMA).select(*columns))
     parsed = materialize(cleaning.parse_raw_ticks(cleaning.keep_wanted(raw_tick_rows(snapshots), cleaning.wanted_series(stored))))
     rejects = parsed.where(F.col("reason").isNotNull()).select("file_name", *cleaning.RAW_COLUMNS, "reason")
     append_parquet(materialize(rejects.exceptAll(read_parquet_or_empty(spark, quarantine, rejects.schema))), quarantine)
 
     quotes = cleaning.accepted(parsed).dropDuplicates(["series", "stamp", "buy", "sell"])
-    new = loading.new_ticks_only(quotes, loading.stored_in_spans(known, loading.stamp_spans(quotes)))
-    start = next_id(known)
-    inserted = cleaning.with_date(sequential_ids(new, ID_ORDER, start)).select(*LOADED_COLUMNS, "date")
-    append_parquet(inserted, ticks, ["date"], ["series", "stamp"])
-
-    if path_exists(spark, marts):
-        mart = materialize(spark.read.schema(mart.select(*MART_TABLE_COLUMNS).schema).parquet(marts))
-    loaded = spark.read.schema(LOADED_SCHEMA).parquet(ticks)
-    write_mart(refresh_mart(mart, with_tick_time(stored.select(*columns).unionByName(loaded.select(*columns)))), marts)
-    return loaded.where(F.col("id") >= F.lit(start))
+    spans = loading.stamp_spans(quotes)
+    known = loading.stored_in_spans(stored, spans).select(*columns).unionByName(loading.stored_in_spans(table.read(), spans).select(*columns))
+    start = max(next_id(stored), table.next_id())
+    inserted = append_ticks(table, loading.new_ticks_only(quotes, known), start)
+
+    every = with_tick_time(stored.select(*columns).unionByName(table.read().select(*columns)))
+    if not path_exists(spark, marts):
+        write_mart(refresh_mart(mart, every), marts)
+    elif not inserted.isEmpty():
+        if not path_exists(spark, f"{root}/observed"):
+            observe_days(every, f"{root}/observed")
+        new = cleaning.with_date(inserted)
+        observe_days(new, f"{root}/observed")
+        refresh_touched_days(new, every, f"{root}/observed", marts, RUN_TIME)
+    return inserted
 
 
 def archive_backfill(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

@@ -16,21 +16,22 @@ from pyspark.sql.types import (
 from aurix.functions.prices import parse_price, price_default_int, price_trunc_int
 from aurix.operators import cleaning, loading
 from aurix.operators.ids import next_id, sequential_ids
+from aurix.sinks.tables import Table
 from aurix.sinks.writers import append_parquet
-from aurix.sources.files import path_exists, read_parquet_or_empty
+from aurix.sources.files import read_parquet_or_empty
 from aurix.sources.tables import read_table, stored_ticks
 from aurix.storage import materialize, new_run_dir
 
 LOADED_COLUMNS = ["id", "series", "ts", "stamp", "buy", "sell", "day", "month", "year", "hour", "minute", "second"]
 
-LOADED_SCHEMA = StructType(
+# A stored tick as the tick table holds it, partitioned by the UTC date of its stamp.
+TICK_SCHEMA = StructType(
     [
         StructField("id", LongType()),
         StructField("series", StringType()),
-        StructField("ts", TimestampType()),
-        StructField("stamp", StringType()),
         StructField("buy", DoubleType()),
         StructField("sell", DoubleType()),
+        StructField("stamp", StringType()),
         StructField("day", IntegerType()),
         StructField("month", IntegerType()),
         StructField("year", IntegerType()),
@@ -189,53 +190,65 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequential_ids(incoming, ID_ORDER, start).select("id", "series", "ts", "buy", "sell")
 
 
-def load_ticks(
-    spark: SparkSession,
-    raw: DataFrame,
-    stored: DataFrame,
-    target_path: str,
-    quarantine_path: str,
-) -> DataFrame:
-    """Clean ``raw``, keep series already stored, quarantine unparsable rows, and
-    append rows whose (series, stamp) is not stored -- in ``stored`` or in the
-    table at ``target_path`` -- to that table, partitioned by date.  Returns
-    the rows appended by this run; a rerun appends nothing."""
-    if path_exists(spark, target_path):
-        appended = spark.read.schema(LOADED_SCHEMA).parquet(target_path)
-        stored_all = stored.select("id", "series", "stamp").unionByName(appended.select("id", "series", "stamp"))
-    else:
-        stored_all = stored.select("id", "series", "stamp")
-    # One pass over the stored ids and series gives both the wanted series and
-    # the next id (a small per-series table, pinned).
-    per_series = materialize(stored_all.groupBy("series").agg(F.max("id").alias("_top")))
-    wanted = per_series.where(F.col("series").isNotNull()).select("series")
+def tick_table(spark: SparkSession, path: str, first: DataFrame | None = None) -> Table:
+    """The tick table at ``path``.  If there is none and ``first`` is given, it is created with
+    these stored ticks."""
+    table = Table(spark, path, TICK_SCHEMA, partition_by="date")
+    if first is not None and not table.exists():
+        table.append(cleaning.with_date(first))
+    return table
+
+
+def append_ticks(table: Table, new: DataFrame, start: int) -> DataFrame:
+    """Append clean ticks to ``table``, numbered from ``start``, and return the appended rows."""
+    rows = cleaning.with_date(sequential_ids(new, ID_ORDER, start))
+    table.append(rows)
+    return rows.select(*LOADED_COLUMNS)
+
+
+def load_ticks(raw: DataFrame, table: Table, quarantine_path: str, stored: DataFrame | None = None) -> DataFrame:
+    """Clean ``raw``, keep series already stored, quarantine unparsable rows, and append rows
+    whose (series, stamp) is not stored to ``table``.  Returns the rows appended by this run; a
+    rerun appends nothing.
+
+    The table's greatest ids tell which series it has and where numbering goes on, so only
+    its ticks on the days of ``raw`` are read.  Ticks in ``stored``, which lie elsewhere, count
+    as stored too."""
+    known = table.greatest_ids()
+    if stored is not None:
+        known = known.unionByName(stored.groupBy("series").agg(F.max("id").alias("id")))
+    known = materialize(known)
     # The incoming batch is parsed once and pinned: rejects, the stamp range and
     # the anti-join all read the pinned rows.
-    parsed = materialize(cleaning.parse_raw_ticks(cleaning.keep_wanted(raw, wanted)))
+    parsed = materialize(cleaning.parse_raw_ticks(cleaning.keep_wanted(raw, cleaning.wanted_series(known))))
     rejects = cleaning.rejected(parsed)
     # The raw file is cumulative, so rejects of earlier runs come again.
-    known = read_parquet_or_empty(spark, quarantine_path, rejects.schema)
-    append_parquet(materialize(rejects.exceptAll(known)), quarantine_path)
+    append_parquet(materialize(rejects.exceptAll(read_parquet_or_empty(table.spark, quarantine_path, rejects.schema))), quarantine_path)
     ok = cleaning.accepted(parsed)
-    spans = loading.stamp_spans(ok)
-    new = materialize(loading.new_ticks_only(ok, loading.stored_in_spans(stored_all, spans)))
-    start = next_id(per_series, "_top")
-    with_ids = sequential_ids(new, ID_ORDER, start)
-    append_parquet(cleaning.with_date(with_ids).select(*LOADED_COLUMNS, "date"), target_path, ["date"], ["series", "stamp"])
-    return spark.read.schema(LOADED_SCHEMA).parquet(target_path).where(F.col("id") >= F.lit(start))
-
-
-def hourly_tick_load(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Load the raw tick file into a fresh tick table: clean, quarantine rejects, append new stamps."""
-    run = new_run_dir(spark, "hourly_tick_load", out_root)
-    out = load_ticks(
-        spark,
-        read_table(spark, data_dir, "raw_ticks"),
-        read_table(spark, data_dir, "price_ticks"),
-        f"{run}/ticks",
-        f"{run}/rejects",
-    )
-    return out.select(*LOADED_COLUMNS)
+    return append_ticks(table, loading.new_ticks_only(ok, _stored_keys(table, stored, ok)), next_id(known))
+
+
+def _stored_keys(table: Table, stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Stored ticks on the days of ``incoming``, of the table and of ``stored``."""
+    spans, columns = loading.stamp_spans(incoming), ["series", "stamp", "sell", "buy"]
+    found = loading.stored_in_spans(table.read(), spans).select(*columns)
+    return found if stored is None else found.unionByName(loading.stored_in_spans(stored, spans).select(*columns))
+
+
+def _target(spark: SparkSession, data_dir: str, job: str, out_root: str | None, path: str | None) -> tuple[Table, DataFrame | None]:
+    """Where a load appends, and the stored ticks that lie elsewhere.  That is the table at
+    ``path``, at first with the stored ticks, or else a new table of its own."""
+    stored = read_table(spark, data_dir, "price_ticks")
+    if path is not None:
+        return tick_table(spark, path, stored), None
+    return tick_table(spark, new_run_dir(spark, job, out_root) + "/ticks"), stored
+
+
+def hourly_tick_load(spark: SparkSession, data_dir: str, out_root: str | None = None, table: str | None = None) -> DataFrame:
+    """Load the raw tick file: clean, quarantine rejects, append new stamps to the tick table at
+    the path ``table``.  Without one, new ticks go to a table of their own."""
+    target, stored = _target(spark, data_dir, "hourly_tick_load", out_root, table)
+    return load_ticks(read_table(spark, data_dir, "raw_ticks"), target, f"{target.path}-rejects", stored)
 
 
 def hourly_new_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,17 +269,15 @@ def wanted_clean_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_ticks(cleaning.keep_wanted(raw, cleaning.wanted_series(stored)))
 
 
-def insert_if_absent(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+def insert_if_absent(spark: SparkSession, data_dir: str, out_root: str | None = None, table: str | None = None) -> DataFrame:
     """Insert incoming ticks with no identical stored tick (equal series, time and
-    both prices), equal incoming rows once; appended to a tick table and read back."""
+    both prices), equal incoming rows once, into the tick table at the path ``table``.
+    Without one, they go to a table of their own."""
+    target, stored = _target(spark, data_dir, "insert_if_absent", out_root, table)
     incoming = _incoming(spark, data_dir)
-    stored = read_table(spark, data_dir, "price_ticks")
-    spans = loading.stamp_spans(incoming)
-    out = loading.insert_if_absent(incoming, loading.stored_in_spans(stored, spans))
-    path = new_run_dir(spark, "insert_if_absent", out_root) + "/ticks"
-    rows = cleaning.with_date(out).select("series", "ts", "stamp", "buy", "sell", "date")
-    append_parquet(rows, path, ["date"], ["series", "stamp"])
-    return spark.read.schema(rows.schema).parquet(path).select("series", "ts", "buy", "sell")
+    new = loading.insert_if_absent(incoming, _stored_keys(target, stored, incoming))
+    start = target.next_id() if stored is None else next_id(stored)
+    return append_ticks(target, new, start).select("series", "ts", "buy", "sell")
 
 
 def split_by_series(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

@@ -38,9 +38,9 @@ def stream_snapshot_ingest(spark: SparkSession, data_dir: str, out_root: str | N
     run = new_run_dir(spark, "stream_snapshot_ingest", out_root)
     snaps = _stream(spark, data_dir, "quote_snapshots", jobs.SNAPSHOT_SCHEMA)
     wanted = cleaning.wanted_series(read_table(spark, data_dir, "price_ticks"))
-    q = jobs.snapshot_ingest(snaps, wanted, f"{run}/ticks", f"{run}/checkpoint")
+    q = jobs.snapshot_ingest(snaps, wanted, f"{run}/ticks", f"{run}/seen", f"{run}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{run}/ticks").select("series", "ts", "buy", "sell", "file_name")
+    return spark.read.schema(jobs.SNAPSHOT_TICK_SCHEMA).parquet(f"{run}/ticks").select("series", "ts", "buy", "sell", "file_name")
 
 
 def stream_tick_dedup(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -62,7 +62,7 @@ def stream_daily_mart(spark: SparkSession, data_dir: str, out_root: str | None =
     initial = refresh_mart(read_table(spark, data_dir, "tick_marts"), with_tick_time(stored), RUN_TIME)
     write_mart(initial, mart_path)
     raw = jobs.with_source_order(_stream(spark, data_dir, "raw_ticks", jobs.RAW_SCHEMA))
-    q = jobs.daily_mart(raw, stored, f"{run}/ticks", f"{run}/rejects", mart_path, f"{run}/checkpoint", RUN_TIME)
+    q = jobs.daily_mart(raw, stored, f"{run}/ticks", f"{run}/rejects", mart_path, f"{run}/observed", f"{run}/checkpoint", RUN_TIME)
     q.awaitTermination()
     return spark.read.parquet(mart_path).select(*jobs.MART_SCHEMA_COLUMNS)
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -24,15 +25,15 @@ from pyspark.sql.types import (
 )
 
 from aurix.functions.prices import parse_price
-from aurix.functions.stamps import stamp_date
 from aurix.operators import cleaning, loading
 from aurix.operators import marts as mart_ops
 from aurix.operators.ids import next_id
 from aurix.operators.ordered import CONTEXT, cluster, id_bucket, with_carry
 from aurix.operators.sequences import changed_pairs
 from aurix.operators.snapshot_ops import quote_fields, quote_rows
-from aurix.sinks.writers import mart_month, overwrite_partitions, write_mart
+from aurix.sinks.writers import append_parquet, mart_month, overwrite_partitions, write_mart
 from aurix.sources.files import path_exists, read_parquet_or_empty
+from aurix.sources.snapshots import stamp_text_of
 from aurix.storage import materialize
 
 SNAPSHOT_SCHEMA = StructType(
@@ -59,10 +60,16 @@ STORED_SCHEMA = StructType(
         StructField("stamp", StringType()),
         StructField("buy", DoubleType()),
         StructField("sell", DoubleType()),
+        StructField("date", DateType()),
         StructField("batch", LongType()),
     ]
 )
 
+SEEN_SCHEMA = StructType(
+    [StructField("file_name", StringType()), StructField("digest", StringType()), StructField("day", StringType()), StructField("batch", LongType())]
+)
+SNAPSHOT_TICK_SCHEMA = "series string, ts timestamp, buy double, sell double, file_name string, batch long"
+
 ALERT_SCHEMA = StructType(
     [
         StructField("series", StringType()),
@@ -92,50 +99,41 @@ def _start(writer, trigger: dict | None):
 # Snapshot ingest
 
 
-def snapshot_ingest(
-    snapshots: DataFrame,
-    wanted: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    repeat_horizon: str | None = None,
-):
-    """Clean ticks of wanted series from each newly seen snapshot version.
-
-    A version is (file_name, payload); exact repeats are dropped with streaming
-    state keyed by the file name and a SHA-256 digest of the payload, so a
-    re-landed changed file counts as new and a repeat adds nothing, across
-    restarts.  By default the state keeps every version seen; with
-    ``repeat_horizon`` (for example ``"7 days"``) it keeps versions only that
-    long after their landing time, bounding the state for feeds whose repeats
-    are known to land within the horizon.  Rows go to Spark's exactly-once
-    Parquet file sink."""
-    digested = snapshots.withColumn("digest", F.sha2(F.col("payload"), 256))
-    if repeat_horizon:
-        versions = digested.withWatermark("landed_at", repeat_horizon).dropDuplicatesWithinWatermark(["file_name", "digest"])
-    else:
-        versions = digested.dropDuplicates(["file_name", "digest"])
-    rows = quote_fields(quote_rows(versions))
-    ticks = rows.select(
-        F.col("gold_type").alias("series"),
-        F.col("stamp").alias("ts"),
-        parse_price(F.col("buy_text")).alias("buy"),
-        parse_price(F.col("sell_text")).alias("sell"),
-        "file_name",
-    ).where(F.col("ts").isNotNull() & F.col("buy").isNotNull() & F.col("sell").isNotNull())
-    ticks = ticks.join(wanted.select("series"), "series", "left_semi")
-    writer = ticks.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-    return _start(writer.outputMode("append"), trigger)
+def snapshot_ingest(snapshots: DataFrame, wanted: DataFrame, out_path: str, seen_path: str, checkpoint: str, trigger: dict | None = None):
+    """Clean ticks of wanted series from each newly seen snapshot version, appended to
+    ``out_path`` per micro-batch.
 
+    A version is (file_name, payload), so a re-landed changed file counts as new, and a
+    repeat adds nothing, however late it lands.  Digests of the versions seen are kept at
+    ``seen_path`` by day of the poll.  As a repeat has the same file name, a batch looks up only
+    the days of its own files, and the stream needs no state.  A batch that is repeated
+    after a stop replaces its own rows.  Files without a poll stamp in their name give no ticks."""
+    spark = snapshots.sparkSession
 
-# --------------------------------------------------------------------------
-# Raw tick dedup and the daily mart
+    def run(batch: DataFrame, batch_id: int) -> None:
+        versions = batch.where(F.col("payload").isNotNull()).select("file_name", "landed_at", "payload", F.md5("payload").alias("digest"))
+        versions = versions.withColumn("day", F.substring(stamp_text_of(F.col("file_name")), 1, 8)).where(F.col("day").isNotNull())
+        versions = materialize(versions.dropDuplicates(["file_name", "digest"]))
+        days = [r.day for r in versions.select("day").distinct().collect()]
+        seen = read_parquet_or_empty(spark, seen_path, SEEN_SCHEMA).where(F.col("day").isin(days) & (F.col("batch") < F.lit(batch_id)))
+        new = versions.join(seen, ["day", "file_name", "digest"], "left_anti")
+        rows = quote_fields(quote_rows(new.select("file_name", "landed_at", "payload")))
+        ticks = rows.select(
+            F.col("gold_type").alias("series"),
+            F.col("stamp").alias("ts"),
+            parse_price(F.col("buy_text")).alias("buy"),
+            parse_price(F.col("sell_text")).alias("sell"),
+            "file_name",
+        ).where(F.col("ts").isNotNull() & F.col("buy").isNotNull() & F.col("sell").isNotNull())
+        ticks = ticks.join(wanted.select("series"), "series", "left_semi")
+        overwrite_partitions(ticks.withColumn("batch", F.lit(batch_id)), out_path, ["batch"], ["series", "ts"])
+        overwrite_partitions(new.select("file_name", "digest", "day").withColumn("batch", F.lit(batch_id)), seen_path, ["day", "batch"])
+
+    return _start(snapshots.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint), trigger)
 
 
-def _stored_before(spark: SparkSession, store_path: str, batch_id: int) -> DataFrame:
-    if not path_exists(spark, store_path):
-        return spark.createDataFrame([], STORED_SCHEMA)
-    return spark.read.schema(STORED_SCHEMA).parquet(store_path).where(F.col("batch") < F.lit(batch_id))
+# --------------------------------------------------------------------------
+# Raw tick dedup and the daily mart
 
 
 def dedup_batch(
@@ -148,8 +146,8 @@ def dedup_batch(
 ) -> DataFrame:
     """Store the accepted rows of ``wanted`` series of one micro-batch whose (series, stamp) is neither
     in ``stored`` nor stored by an earlier batch; the first row in source order
-    wins.  Writes overwrite the batch's own partition, so a replay is idempotent.
-    Returns the rows stored by this batch."""
+    wins.  The store is partitioned by date and batch: a batch reads only its own days, and a
+    replay replaces only its own parts.  Returns the rows stored by this batch."""
     spark = batch.sparkSession
     parsed = materialize(cleaning.parse_raw_ticks(cleaning.keep_wanted(batch, wanted)))
     overwrite_partitions(cleaning.rejected(parsed).withColumn("batch", F.lit(batch_id)), quarantine_path, ["batch"])
@@ -164,14 +162,14 @@ def dedup_batch(
     first = ok.groupBy("series", "stamp").agg(F.min(F.struct("_order", "ts", "buy", "sell")).alias("f"))
     first = first.select("series", "stamp", "f.ts", "f.buy", "f.sell")
     spans = loading.stamp_spans(first)
-    earlier = _stored_before(spark, store_path, batch_id).select("series", "stamp")
-    known = loading.stored_in_spans(stored.select("series", "stamp"), spans).unionByName(
-        loading.stored_in_spans(earlier, spans)
-    )
-    new = loading.new_ticks_only(first, known)
-    out = new.select("series", "ts", "stamp", "buy", "sell").withColumn("batch", F.lit(batch_id).cast("long"))
-    overwrite_partitions(out, store_path, ["batch"], ["series", "stamp"])
-    return spark.read.schema(STORED_SCHEMA).parquet(store_path).where(F.col("batch") == F.lit(batch_id))
+    store = loading.stored_in_spans(read_parquet_or_empty(spark, store_path, STORED_SCHEMA), spans)
+    earlier = store.where(F.col("batch") < F.lit(batch_id)).select("series", "stamp")
+    known = loading.stored_in_spans(stored, spans).select("series", "stamp").unionByName(earlier)
+    new = loading.new_ticks_only(first, known).select("series", "ts", "stamp", "buy", "sell")
+    new = cleaning.with_date(new).withColumn("batch", F.lit(batch_id).cast("long"))
+    overwrite_partitions(new, store_path, ["date", "batch"], ["series", "stamp"])
+    written = loading.stored_in_spans(read_parquet_or_empty(spark, store_path, STORED_SCHEMA), spans)
+    return written.where(F.col("batch") == F.lit(batch_id))
 
 
 def with_source_order(raw: DataFrame) -> DataFrame:
@@ -208,32 +206,32 @@ def tick_dedup(
 MART_SCHEMA_COLUMNS = mart_ops.MART_TABLE_COLUMNS
 
 
-def refresh_touched_days(
-    spark: SparkSession,
-    new_ticks: DataFrame,
-    all_ticks: DataFrame,
-    mart_path: str,
-    now,
-) -> None:
+OBSERVED_SCHEMA = "series string, date date"
+
+
+def observe_days(ticks: DataFrame, observed_path: str) -> None:
+    """Note the days on which a series has a sell price.  Repeats do no harm."""
+    append_parquet(ticks.where(F.col("sell").isNotNull()).select("series", "date").distinct(), observed_path)
+
+
+def refresh_touched_days(new_ticks: DataFrame, all_ticks: DataFrame, observed_path: str, mart_path: str, now) -> None:
     """Upsert the mart rows that ``new_ticks`` change: each touched day, recomputed
     from ``all_ticks`` (stored plus streamed), and the next observed day of its
-    series, whose price change moves.  Only touched series are read back from
-    the mart, and only touched days from the ticks."""
-    days = new_ticks.select("series", F.col("date")).distinct()
-    days = materialize(days)
+    series, whose price change moves.
+
+    ``observed_path`` lists the days on which each series has ticks, new ones included, since the
+    mart also has rows of other days.  So ticks are read for the touched days only."""
+    spark = new_ticks.sparkSession
+    days = materialize(new_ticks.select("series", "date").distinct())
     if days.isEmpty():
         return
-    touched_series = days.select("series").distinct()
     mart = spark.read.parquet(mart_path).select(*MART_SCHEMA_COLUMNS)
-    lo_hi = days.agg(F.min("date"), F.max("date")).first()
-    # A literal range on the stamp text reaches the Parquet scans as a pushed filter.
-    lo, hi = lo_hi[0].strftime("%Y%m%d") + "000000", lo_hi[1].strftime("%Y%m%d") + "235959"
-    ticks = all_ticks.where((F.col("stamp") >= F.lit(lo)) & (F.col("stamp") <= F.lit(hi)))
+    stamps = days.select(F.date_format("date", "yyyyMMdd").alias("stamp"))
+    ticks = loading.stored_in_spans(all_ticks, loading.stamp_spans(stamps))
     fresh_days = mart_ops.daily_stats(ticks.join(days, ["series", "date"], "left_semi"))
     # Days that only the mart has, without ticks, are no observed days.
-    observed = all_ticks.where(F.col("sell").isNotNull()).join(touched_series, "series", "left_semi").select("series", "date").distinct()
-    series_rows = mart.join(observed, ["series", "date"], "left_semi")
-    kept = series_rows.join(days, ["series", "date"], "left_anti").select(
+    observed = spark.read.schema(OBSERVED_SCHEMA).parquet(observed_path).join(days.select("series").distinct(), "series", "left_semi")
+    kept = mart.join(observed, ["series", "date"], "left_semi").join(days, ["series", "date"], "left_anti").select(
         "series", "date", "median_price", "avg_sell", "min_price", "max_price", "volatility"
     )
     daily = kept.unionByName(fresh_days)
@@ -257,23 +255,26 @@ def daily_mart(
     store_path: str,
     quarantine_path: str,
     mart_path: str,
+    observed_path: str,
     checkpoint: str,
     now,
     trigger: dict | None = None,
 ):
     """``tick_dedup`` that also keeps the mart at ``mart_path`` current: after
     each batch the days it touched are recomputed and upserted.  The mart
-    must exist (built by a full refresh) before the stream starts."""
+    must exist (built by a full refresh) before the stream starts.  The days with ticks are
+    listed at ``observed_path``, from ``stored_ticks`` on the first start."""
     spark = raw.sparkSession
-
-    def all_ticks() -> DataFrame:
-        streamed = spark.read.schema(STORED_SCHEMA).parquet(store_path)
-        return stored_ticks.select("series", "stamp", "sell").unionByName(streamed.select("series", "stamp", "sell")).withColumn(
-            "date", stamp_date(F.col("stamp"))
-        )
+    if "date" not in stored_ticks.columns:
+        stored_ticks = cleaning.with_date(stored_ticks)
+    stored_ticks = stored_ticks.select("series", "stamp", "sell", "date")
+    if not path_exists(spark, f"{observed_path}/_SUCCESS"):
+        observe_days(stored_ticks, observed_path)
 
     def on_stored(new: DataFrame, batch_id: int) -> None:
-        refresh_touched_days(spark, new.withColumn("date", stamp_date(F.col("stamp"))), all_ticks(), mart_path, now)
+        observe_days(new, observed_path)
+        streamed = spark.read.schema(STORED_SCHEMA).parquet(store_path).select("series", "stamp", "sell", "date")
+        refresh_touched_days(new, stored_ticks.unionByName(streamed), observed_path, mart_path, now)
 
     return tick_dedup(raw, stored_ticks, store_path, quarantine_path, checkpoint, trigger, on_stored)
 

@@ -16,7 +16,7 @@ from aurix.sinks.writers import append_csv
 from aurix.sources.files import read_csv
 from aurix.sources.pages import element_text
 from aurix.sources.tables import with_tick_time
-from aurix.streaming.jobs import refresh_touched_days
+from aurix.streaming.jobs import observe_days, refresh_touched_days
 
 
 @pytest.fixture()
@@ -98,6 +98,7 @@ def test_days_without_ticks_are_not_observed(spark, scratch):
     columns = "id long, series string, date date, median_price double, avg_sell double, min_price double, max_price double, price_change double, volatility double, created_at timestamp"
     spark.createDataFrame(mart, columns).withColumn("month", F.lit("2024-01")).write.partitionBy("month").parquet(path)
     ticks = with_tick_time(spark.createDataFrame([("A", "20240101000000", 100.0), ("A", "20240103000000", 110.0)], "series string, stamp string, sell double"))
-    refresh_touched_days(spark, ticks.where("sell = 110"), ticks, path, F.lit(made))
+    observe_days(ticks, f"{path}-observed")
+    refresh_touched_days(ticks.where("sell = 110"), ticks, f"{path}-observed", path, F.lit(made))
     changes = {r.date.day: r.price_change for r in spark.read.parquet(path).collect()}
     assert changes[3] == pytest.approx(10.0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aurix.operators import cleaning, loading
 from aurix.operators.ids import sequential_ids
-from aurix.plans.loading import load_ticks
+from aurix.plans.loading import load_ticks, tick_table
 
 RAW = "gold_type string, buy string, sell string, stamp string"
 
@@ -47,7 +47,8 @@ def test_clean_plus_rejects_equal_input(spark):
 def test_load_appends_new_stamps_once(spark, scratch):
     run = os.path.join(scratch, f"load-{uuid.uuid4().hex}")
     stored = _stored(spark)
-    out = load_ticks(spark, _raw(spark), stored, f"{run}/ticks", f"{run}/rejects")
+    table = tick_table(spark, f"{run}/ticks")
+    out = load_ticks(_raw(spark), table, f"{run}/rejects", stored)
     rows = out.collect()
     assert sorted((r.series, r.stamp, r.sell) for r in rows) == [
         ("A", "20240105101010", 1010.0),
@@ -58,7 +59,7 @@ def test_load_appends_new_stamps_once(spark, scratch):
     assert sorted(r.id for r in rows) == [10, 11, 12, 13]
     assert spark.read.parquet(f"{run}/rejects").count() == 3
     n_rejects = spark.read.parquet(f"{run}/rejects").count()
-    again = load_ticks(spark, _raw(spark), stored, f"{run}/ticks", f"{run}/rejects")
+    again = load_ticks(_raw(spark), table, f"{run}/rejects", stored)
     assert again.count() == 0
     assert spark.read.parquet(f"{run}/rejects").count() == n_rejects
 

@@ -91,10 +91,10 @@ def test_snapshot_ingest_restart_equals_batch(spark, small_dir, run):
     parts = _split(spark, snaps, ["landed_at", "file_name", "payload"], os.path.join(run, "src"), 4)
     landing = os.path.join(run, "landing")
     wanted = cleaning.wanted_series(read_table(spark, small_dir, "price_ticks"))
-    out, ck = os.path.join(run, "out"), os.path.join(run, "ck")
+    out, seen, ck = (os.path.join(run, x) for x in ("out", "seen", "ck"))
     for half in (parts[:2], parts[2:]):
         _land(spark, half, landing)
-        jobs.snapshot_ingest(_stream(spark, landing, snaps.schema), wanted, out, ck).awaitTermination()
+        jobs.snapshot_ingest(_stream(spark, landing, snaps.schema), wanted, out, seen, ck).awaitTermination()
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("series", "ts", "buy", "sell", "file_name").collect())
     want = sorted(tuple(r) for r in stream_snapshot_ingest(spark, small_dir, run).collect())
     assert got == want and len(got) > 0
@@ -113,7 +113,7 @@ def test_daily_mart_stream_equals_refresh_over_union(spark, small_dir, run):
     for half in (parts[:1], parts[1:]):
         _land(spark, half, landing)
         s = jobs.with_source_order(_stream(spark, landing, schema).drop("_i"))
-        jobs.daily_mart(s, stored, store, rej, mart, ck, NOW).awaitTermination()
+        jobs.daily_mart(s, stored, store, rej, mart, os.path.join(run, "observed"), ck, NOW).awaitTermination()
     new = spark.read.schema(jobs.STORED_SCHEMA).parquet(store)
     union = stored.select("series", "stamp", "sell").unionByName(new.select("series", "stamp", "sell"))
     want = {(r.series, r.date): r for r in refresh_mart(marts_in, with_tick_time(union), NOW).collect()}
@@ -147,17 +147,52 @@ def test_change_alerts_match_a_walk_in_id_order(spark, small_dir, run):
     assert got == want
 
 
-def test_snapshot_ingest_with_a_repeat_horizon(spark, small_dir, run):
-    snaps = read_table(spark, small_dir, "quote_snapshots")
-    parts = _split(spark, snaps, ["landed_at", "file_name", "payload"], os.path.join(run, "src"), 2)
-    landing = os.path.join(run, "landing")
-    _land(spark, parts, landing)
-    wanted = cleaning.wanted_series(read_table(spark, small_dir, "price_ticks"))
-    out, ck = os.path.join(run, "out"), os.path.join(run, "ck")
-    jobs.snapshot_ingest(_stream(spark, landing, snaps.schema), wanted, out, ck, repeat_horizon="3650 days").awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(out).select("series", "ts", "buy", "sell", "file_name").collect())
-    want = sorted(tuple(r) for r in stream_snapshot_ingest(spark, small_dir, run).collect())
-    assert got == want
+def test_snapshot_versions_count_once_for_ever(spark, run):
+    # Made-up feed files: each lands again years later, one of them with another price.
+    def quotes(price):
+        return f'[{{"GoldType": "X", "Buy": "1", "Sell": "{price}"}}]'
+
+    landings = [[("1010", 2024, "5"), ("1110", 2024, "6")], [("1010", 2024, "5"), ("1110", 2031, "6")], [("1010", 2032, "7"), ("1110", 2033, "6"), ("1110", 2033, "6")]]
+    wanted = spark.createDataFrame([("X",)], "series string")
+    landing, out, seen, ck = (os.path.join(run, x) for x in ("landing", "out", "seen", "ck"))
+    counts = []
+    for i, files in enumerate(landings):
+        rows = [(f"quotes_f_20240105{hour}00.json", dt.datetime(year, 2, 1), quotes(price)) for hour, year, price in files]
+        table = spark.createDataFrame(rows + [("stray.json", dt.datetime(2024, 1, 1), quotes("1"))], jobs.SNAPSHOT_SCHEMA)
+        table.coalesce(1).write.parquet(os.path.join(run, f"p{i}"))
+        _land(spark, [os.path.join(run, f"p{i}")], landing)
+        jobs.snapshot_ingest(_stream(spark, landing, jobs.SNAPSHOT_SCHEMA), wanted, out, seen, ck).awaitTermination()
+        counts.append(sorted(r.sell for r in spark.read.schema(jobs.SNAPSHOT_TICK_SCHEMA).parquet(out).collect()))
+    assert counts == [[5.0, 6.0], [5.0, 6.0], [5.0, 6.0, 7.0]]
+    # Nothing is kept in the stream's state.
+    assert not os.path.exists(os.path.join(ck, "state"))
+
+
+def test_batches_read_their_own_days(spark, run, monkeypatch):
+    # Made-up ticks of three days, and one late tick for the second.
+    rows = [(i, "A", 1.0 * i, 1.0 * i, f"2024010{i}000000") for i in (1, 2, 3)]
+    table = spark.createDataFrame(rows, "id long, series string, buy double, sell double, stamp string")
+    cleaning.with_date(table).write.partitionBy("date").parquet(os.path.join(run, "ticks"))
+    stored = spark.read.parquet(os.path.join(run, "ticks"))
+    mart, store, observed = (os.path.join(run, x) for x in ("mart", "store", "observed"))
+    write_mart(refresh_mart(read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "tick_marts").limit(0), with_tick_time(stored), NOW), mart)
+    raw = spark.createDataFrame([("A", "8", "8", "20240102120000")], jobs.RAW_SCHEMA)
+    raw.coalesce(1).write.parquet(os.path.join(run, "raw"))
+    plans, pin = [], jobs.mart_ops.daily_stats
+
+    def planned(ticks, *args, **kwargs):
+        plans.append(ticks._jdf.queryExecution().executedPlan().toString())
+        return pin(ticks, *args, **kwargs)
+
+    monkeypatch.setattr(jobs.mart_ops, "daily_stats", planned)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    stream = jobs.with_source_order(_stream(spark, os.path.join(run, "raw"), jobs.RAW_SCHEMA))
+    jobs.daily_mart(stream, stored, store, os.path.join(run, "rej"), mart, observed, os.path.join(run, "ck"), NOW).awaitTermination()
+    scans = [line for line in plans[0].splitlines() if "PushedFilters" in line and "stamp" in line]
+    assert scans and all("GreaterThanOrEqual(stamp,20240102000000), LessThanOrEqual(stamp,20240102235959)" in line for line in scans)
+    assert all("PartitionFilters: [isnotnull(date" in line for line in scans)
+    changes = {r.date.day: (r.avg_sell, r.price_change) for r in spark.read.parquet(mart).collect()}
+    assert changes == {1: (1.0, 0.0), 2: (5.0, 400.0), 3: (3.0, pytest.approx(-40.0))}
 
 
 def test_snapshot_ingest_from_landed_files(spark, run):
@@ -171,11 +206,11 @@ def test_snapshot_ingest_from_landed_files(spark, run):
         "quotes_feedA_20240105111010.json": '[{"GoldType": "X", "Buy": "n/a", "Sell": "1,020"}]',
     }
     wanted = spark.createDataFrame([("X",)], "series string")
-    out, ck = os.path.join(run, "out"), os.path.join(run, "ck")
+    out, seen, ck = (os.path.join(run, x) for x in ("out", "seen", "ck"))
     for name, text in files.items():
         with open(os.path.join(landing, name), "w") as f:
             f.write(text)
-        jobs.snapshot_ingest(stream_snapshot_files(spark, landing, 1), wanted, out, ck).awaitTermination()
+        jobs.snapshot_ingest(stream_snapshot_files(spark, landing, 1), wanted, out, seen, ck).awaitTermination()
     got = [tuple(r) for r in spark.read.parquet(out).select("series", "buy", "sell", "file_name").collect()]
     assert got == [("X", 1000.0, 1010.0, "quotes_feedA_20240105101010.json")]
 
