@@ -10,7 +10,8 @@ from aurix.functions.stamps import ALERT_FORMAT, LOCAL_ZONE, format_local
 from aurix.operators import alerts as ops
 from aurix.operators import sequences
 from aurix.operators.ids import next_id, sequential_ids
-from aurix.sinks.writers import append_parquet
+from aurix.sinks.tables import Table
+from aurix.sinks.writers import overwrite_partitions
 from aurix.sources.files import path_exists
 from aurix.sources.tables import read_table, stored_ticks
 from aurix.storage import materialize, new_run_dir
@@ -134,22 +135,23 @@ def alert_fanout(spark: SparkSession, data_dir: str, require_all: bool = False)
     return ops.fan_out(changes(spark, data_dir), recipients).select("series", "cur_id", "recipient", "channel")
 
 
-def deliver(
-    spark: SparkSession,
-    candidates: DataFrame,
-    delivered: DataFrame,
-    outbox_path: str,
-    now=RUN_TIME,
-) -> DataFrame:
-    """Append to the outbox at ``outbox_path`` one delivery per candidate
-    ``(series, cur_id, cur_ts, recipient, message)`` not already delivered --
-    in ``delivered`` or in the outbox itself.  Returns the appended rows.
+def outbox_table(spark: SparkSession, path: str, first: DataFrame | None = None) -> Table:
+    """The alert outbox at ``path``.  If there is none and ``first`` is given, it is created with
+    these deliveries."""
+    outbox = Table(spark, path, OUTBOX_SCHEMA, id_col="delivery_id")
+    if first is not None and not outbox.exists():
+        outbox.append(first)
+    return outbox
+
+
+def deliver(candidates: DataFrame, outbox: Table, delivered: DataFrame | None = None, now=RUN_TIME) -> DataFrame:
+    """Append to ``outbox`` one delivery per candidate ``(series, cur_id, cur_ts, recipient,
+    message)`` not already there, or in ``delivered``.  Returns the appended rows.
     Delivery ids continue above every existing id; appending twice equals once."""
-    if path_exists(spark, outbox_path):
-        delivered = delivered.select(*OUTBOX_COLUMNS).unionByName(spark.read.schema(OUTBOX_SCHEMA).parquet(outbox_path))
-    fresh = ops.undelivered(candidates, delivered)
-    start = next_id(delivered, "delivery_id")
-    rows = sequential_ids(fresh, [], start, "delivery_id")
+    done, start = outbox.read(), outbox.next_id()
+    if delivered is not None:
+        done, start = done.unionByName(delivered.select(*OUTBOX_COLUMNS)), max(start, next_id(delivered, "delivery_id"))
+    rows = sequential_ids(ops.undelivered(candidates, done), [], start, "delivery_id")
     out = rows.select(
         "delivery_id",
         "series",
@@ -159,8 +161,8 @@ def deliver(
         F.lit(now).alias("sent_at"),
         "message",
     )
-    append_parquet(out, outbox_path)
-    return spark.read.schema(OUTBOX_SCHEMA).parquet(outbox_path).where(F.col("delivery_id") >= F.lit(start))
+    outbox.append(out)
+    return out
 
 
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,22 +172,31 @@ def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(ops.fan_out(ops.with_message(changes(spark, data_dir)), recipients))
 
 
-def alert_outbox(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """The outbox after appending new deliveries: existing deliveries unchanged
-    plus one row per (change, enabled recipient) not delivered before."""
+def _outbox(spark: SparkSession, data_dir: str, job: str, out_root: str | None, path: str | None) -> tuple[Table, DataFrame | None]:
+    """Where a job delivers, and the deliveries that lie elsewhere.  That is the outbox at
+    ``path``, at first with those already made, or else a new one."""
     sent = read_table(spark, data_dir, "sent_alerts")
-    path = new_run_dir(spark, "alert_outbox", out_root) + "/outbox"
-    deliver(spark, _candidates(spark, data_dir), sent, path)
-    return sent.select(*OUTBOX_COLUMNS).unionByName(spark.read.schema(OUTBOX_SCHEMA).parquet(path))
+    if path is not None:
+        return outbox_table(spark, path, sent), None
+    return outbox_table(spark, new_run_dir(spark, job, out_root) + "/outbox"), sent
+
 
+def alert_outbox(spark: SparkSession, data_dir: str, out_root: str | None = None, table: str | None = None) -> DataFrame:
+    """The outbox at the path ``table`` after appending new deliveries: existing deliveries
+    unchanged plus one row per (change, enabled recipient) not delivered before.  Without a path,
+    new deliveries go to an outbox of their own."""
+    outbox, sent = _outbox(spark, data_dir, "alert_outbox", out_root, table)
+    deliver(_candidates(spark, data_dir), outbox, sent)
+    return outbox.read() if sent is None else sent.select(*OUTBOX_COLUMNS).unionByName(outbox.read())
 
-def price_change_alerts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Per series, newest tick versus the one before; on a change, deliver to each
-    enabled recipient not already sent.  Returns the deliveries made."""
+
+def price_change_alerts(spark: SparkSession, data_dir: str, out_root: str | None = None, table: str | None = None) -> DataFrame:
+    """Per series, newest tick versus the one before; on a change, deliver to each enabled
+    recipient not already sent, through the outbox at the path ``table`` or a new one.
+    Returns the deliveries made."""
     cands = _candidates(spark, data_dir)
-    sent = read_table(spark, data_dir, "sent_alerts")
-    path = new_run_dir(spark, "price_change_alerts", out_root) + "/outbox"
-    made = deliver(spark, cands, sent, path)
+    outbox, sent = _outbox(spark, data_dir, "price_change_alerts", out_root, table)
+    made = deliver(cands, outbox, sent)
     keys = made.select("series", F.col("tick_id").alias("cur_id"), "recipient")
     return cands.join(keys, ["series", "cur_id", "recipient"], "left_semi").select(
         "series",
@@ -354,8 +365,6 @@ def deliver_exactly_once(
     enabled recipients are served.  A run logs under its own ``run`` partition; a
     retry with the same ``run_id`` keeps what is logged there and only adds to it.
     Returns the rows handed over by this run."""
-    from aurix.sinks.writers import overwrite_partitions
-
     first = outbox.groupBy("series", "tick_id", "recipient").agg(
         F.min(F.struct("delivery_id", "message")).alias("f")
     )

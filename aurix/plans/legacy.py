@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from aurix.functions.prices import PLAIN_DECIMAL, clean_price_text, parse_price, round_half_away_int
+from aurix.functions.stamps import calendar_parts, format_local
 from aurix.operators import metrics, sequences
 from aurix.operators import snapshot_ops
 from aurix.operators.ids import next_id, sequential_ids
+from aurix.plans.loading import append_ticks, tick_table
+from aurix.sinks.tables import Table
 from aurix.sinks.writers import append_parquet, write_mart
-from aurix.sources.files import path_exists
+from aurix.sources.files import path_exists, read_parquet_or_empty
 from aurix.sources.pages import BUY_ID, SELL_ID, element_text
-from aurix.sources.tables import read_table, stored_ticks
+from aurix.sources.tables import read_table, stored_ticks, with_tick_time
 from aurix.storage import materialize, new_run_dir
 
 RUN_TIME = _dt.datetime(2025, 1, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
@@ -65,28 +68,44 @@ def _legacy_stored(spark: SparkSession, data_dir: str, series: str) -> DataFrame
     return stored_ticks(spark, data_dir).where(F.col("series") == F.lit(series))
 
 
+def absent_candidates(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """Whole-number ticks ``(series, ts, sell, buy)`` with no equal one in ``known``, whose prices
+    are compared as numbers; equal candidates once."""
+    keys = ["series", "ts", "sell", "buy"]
+    numbers = [F.col(c).cast("double").alias(f"_{c}") for c in ("sell", "buy")]
+    rows = candidates.select(*keys).dropDuplicates(keys).select("*", *numbers)
+    return rows.join(known.select("series", "ts", *numbers), ["series", "ts", "_sell", "_buy"], "left_anti").select(*keys)
+
+
 def insert_new_legacy(spark: SparkSession, candidates: DataFrame, stored: DataFrame, table_path: str) -> DataFrame:
     """Insert whole-number ticks ``(series, ts, sell, buy)`` that are not stored --
-    in ``stored`` (prices compared as numbers) or in the legacy table at
-    ``table_path`` -- equal candidates once.  Returns the inserted rows; a rerun
+    in ``stored`` or in the legacy table at ``table_path``.  Returns the inserted rows; a rerun
     inserts nothing."""
     keys = ["series", "ts", "sell", "buy"]
-    as_numbers = [F.col("series"), F.col("ts"), F.col("sell").cast("double").alias("sell"), F.col("buy").cast("double").alias("buy")]
-    known = stored.select(*as_numbers)
-    if path_exists(spark, table_path):
-        known = known.unionByName(spark.read.schema(LEGACY_SCHEMA).parquet(table_path).select(*as_numbers))
-    cands = candidates.select(*keys).dropDuplicates(keys)
-    new = cands.withColumns({"_s": F.col("sell").cast("double"), "_b": F.col("buy").cast("double")}).join(
-        known.withColumnsRenamed({"sell": "_s", "buy": "_b"}), ["series", "ts", "_s", "_b"], "left_anti"
-    )
-    new = materialize(new.select(*keys))
+    known = stored.select(*keys).union(read_parquet_or_empty(spark, table_path, LEGACY_SCHEMA).select(*keys))
+    new = materialize(absent_candidates(candidates, known))
     append_parquet(new, table_path)
     return new
 
 
-def legacy_page_scrape_load(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Board-page prices as whole-number ticks of the board series, inserted into
-    a legacy tick table unless a stored tick has the same time and prices."""
+def insert_whole_ticks(candidates: DataFrame, table: Table, rounded: bool = False) -> DataFrame:
+    """Insert whole-number ticks into a tick table, unless it has an equal one.  With
+    ``rounded``, its prices are rounded to compare them.  Returns the inserted rows."""
+    series = candidates.select("series").distinct()
+    known = with_tick_time(table.read().drop("date")).join(series, "series", "left_semi")
+    if rounded:
+        known = known.withColumns({c: round_half_away_int(F.col(c)) for c in ("sell", "buy")})
+    new = materialize(absent_candidates(candidates, known))
+    prices = {c: F.col(c).cast("double") for c in ("sell", "buy")}
+    rows = new.withColumns(prices | {"stamp": format_local(F.col("ts"), "yyyyMMddHHmmss", "UTC")} | calendar_parts(F.col("ts")))
+    append_ticks(table, rows, table.next_id())
+    return new
+
+
+def legacy_page_scrape_load(spark: SparkSession, data_dir: str, out_root: str | None = None, table: str | None = None) -> DataFrame:
+    """Board-page prices as whole-number ticks of the board series, inserted unless a stored tick
+    has the same time and prices: into the tick table at the path ``table``, or without one into
+    a table of their own."""
     p = page_prices(read_table(spark, data_dir, "price_pages"))
     cands = p.select(
         F.lit(BOARD_SERIES).alias("series"),
@@ -94,6 +113,8 @@ def legacy_page_scrape_load(spark: SparkSession, data_dir: str, out_root: str |
         "sell",
         "buy",
     )
+    if table is not None:
+        return insert_whole_ticks(cands, tick_table(spark, table, read_table(spark, data_dir, "price_ticks")))
     stored = _legacy_stored(spark, data_dir, BOARD_SERIES).select("series", "ts", "sell", "buy")
     path = new_run_dir(spark, "legacy_page_scrape_load", out_root) + "/gold_prices"
     return insert_new_legacy(spark, cands, stored, path)
@@ -120,10 +141,17 @@ def feed_candidates(snapshots: DataFrame, series: str) -> tuple[DataFrame, DataF
     return good, bad
 
 
-def legacy_feed_load(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Load the board series from kept snapshot versions as whole-number ticks, inserting only new ones."""
+def legacy_feed_load(spark: SparkSession, data_dir: str, out_root: str | None = None, table: str | None = None) -> DataFrame:
+    """Load the board series from kept snapshot versions as whole-number ticks, inserting only
+    new ones: into the tick table at the path ``table``, or without one into a table of their own.
+    Rejected elements are listed beside it."""
     snaps = read_table(spark, data_dir, "quote_snapshots")
     good, bad = feed_candidates(snaps, BOARD_SERIES)
+    if table is not None:
+        target = tick_table(spark, table, read_table(spark, data_dir, "price_ticks"))
+        listed = read_parquet_or_empty(spark, f"{table}-rejected-elements", bad.schema)
+        append_parquet(materialize(bad.exceptAll(listed)), f"{table}-rejected-elements")
+        return insert_whole_ticks(good, target, rounded=True)
     run = new_run_dir(spark, "legacy_feed_load", out_root)
     append_parquet(bad, f"{run}/rejected_elements")
     stored = _legacy_stored(spark, data_dir, BOARD_SERIES).select(

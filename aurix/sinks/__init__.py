@@ -1,11 +1,5 @@
-"""Writers: appends, partition overwrites, CSV and JSON-lines exports."""
+"""Writers (appends, partition overwrites, CSV) and tables that outlive a run."""
 
-from aurix.sinks.writers import (
-    append_parquet,
-    append_csv,
-    overwrite_csv,
-    overwrite_partitions,
-    write_json_lines,
-)
+from aurix.sinks.writers import append_csv, append_parquet, overwrite_partitions
 
-__all__ = ["append_parquet", "append_csv", "overwrite_csv", "overwrite_partitions", "write_json_lines"]
+__all__ = ["append_parquet", "append_csv", "overwrite_partitions"]

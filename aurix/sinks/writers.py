@@ -7,22 +7,6 @@ only the partitions present in the written rows.
 
 from pyspark.sql import DataFrame
 
-# Locations this process created with a full-overwrite sink.  A full overwrite
-# only replaces output written earlier by the same process; any other existing
-# location is refused, so a job never deletes data it did not make.
-_OWN_OUTPUTS: set = set()
-
-
-def _claim_for_overwrite(df: DataFrame, path: str) -> None:
-    from aurix.sources.files import path_exists
-
-    key = path.rstrip("/")
-    if key in _OWN_OUTPUTS:
-        return
-    if path_exists(df.sparkSession, path):
-        raise FileExistsError(f"{path} exists and was not written by this run; choose a new location")
-    _OWN_OUTPUTS.add(key)
-
 
 def clustered(df: DataFrame, partition_by: list, split_by: list | None = None) -> DataFrame:
     """Range-partition rows on the output partition columns, so each task writes
@@ -53,32 +37,15 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list, split_by:
     )
 
 
-def _csv(df: DataFrame, mode: str, path: str, partition_by: list | None = None) -> None:
-    w = df.write.mode(mode).option("header", True).option("escape", '"')
+def append_csv(df: DataFrame, path: str, partition_by: list | None = None) -> None:
+    """Append headed CSV part files (each part has its own header line)."""
+    w = df.write.mode("append").option("header", True).option("escape", '"')
     w = w.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)
 
 
-def append_csv(df: DataFrame, path: str, partition_by: list | None = None) -> None:
-    """Append headed CSV part files (each part has its own header line)."""
-    _csv(df, "append", path, partition_by)
-
-
-def overwrite_csv(df: DataFrame, path: str) -> None:
-    """Write headed CSV at ``path``; a second export by the same process to the
-    same location replaces the first, so one export remains."""
-    _claim_for_overwrite(df, path)
-    _csv(df, "overwrite", path)
-
-
-def write_json_lines(records: DataFrame, path: str, column: str = "record") -> None:
-    """One JSON document per line, in the order of ``records``' partitions."""
-    _claim_for_overwrite(records, path)
-    records.select(column).write.mode("overwrite").text(path)
-
-
 def mart_month(date_col: str = "date"):
     """Partition value of a mart row: its calendar month, ``yyyy-MM``."""
     from pyspark.sql import functions as F
