@@ -165,11 +165,16 @@ def deliver(candidates: DataFrame, outbox: Table, delivered: DataFrame | None =
     return out
 
 
+def candidates(ticks: DataFrame, recipients: DataFrame) -> DataFrame:
+    """The latest change of each series with its text, for each enabled recipient."""
+    changed = ops.detect_price_change(ops.latest_pair(ticks))
+    return ops.fan_out(ops.with_message(changed), ops.enabled_recipients(recipients))
+
+
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes paired with enabled recipients, pinned once: at most one row per
-    series and recipient, reused by the dedup, the append and the result."""
-    recipients = ops.enabled_recipients(read_table(spark, data_dir, "alert_recipients"))
-    return materialize(ops.fan_out(ops.with_message(changes(spark, data_dir)), recipients))
+    """Pinned once: at most one row per series and recipient, reused by the dedup, the
+    append and the result."""
+    return materialize(candidates(stored_ticks(spark, data_dir), read_table(spark, data_dir, "alert_recipients")))
 
 
 def _outbox(spark: SparkSession, data_dir: str, job: str, out_root: str | None, path: str | None) -> tuple[Table, DataFrame | None]:

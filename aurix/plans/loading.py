@@ -43,7 +43,7 @@ TICK_SCHEMA = StructType(
 )
 
 # Tie-break columns that make the id order total.
-ID_ORDER = ["ts", "series", "stamp", "buy", "sell"]
+ID_ORDER = ["ts", "series", "sell", "buy"]
 
 
 def clean_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

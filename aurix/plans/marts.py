@@ -6,11 +6,13 @@ these jobs return; the test suite compares each job with its statement.
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from aurix.operators import cleaning, loading
 from aurix.operators import marts as ops
 from aurix.operators.ids import next_id
+from aurix.sinks.tables import publish
 from aurix.sinks.writers import write_mart
 from aurix.sources.tables import read_table, stored_ticks
 from aurix.storage import materialize, new_run_dir
@@ -102,6 +104,27 @@ def daily_mart_refresh(spark: SparkSession, data_dir: str, out_root: str | None
     return spark.read.parquet(path).select(*ops.MART_TABLE_COLUMNS)
 
 
+def publish_daily_mart(spark: SparkSession, data_dir: str, publication: str | None = None) -> DataFrame:
+    """Publish the stored mart for readers of charts and reports, and read it back: files in the
+    order of their names hold the rows by series and date, ``line`` counting those of a series.
+
+    Missing averages, medians, volatilities or changes are published as null.  A mart without
+    series, date or price range is refused.  The publication at the path ``publication`` is
+    replaced; without one, it goes to a place of its own."""
+    mart = ops.conform_columns(read_table(spark, data_dir, "tick_marts"), ["series", "date", "min_price", "max_price"], ["median_price", "avg_sell", "price_change", "volatility"])
+    line = F.row_number().over(Window.partitionBy("series").orderBy("date", "id")).cast("long")
+    rows = ops.order_by_date(mart.withColumn("line", line)).select("series", "line", "date", "median_price", "avg_sell", "min_price", "max_price", "price_change", "volatility")
+    path = publication or new_run_dir(spark, "publish_daily_mart") + "/mart"
+    return spark.read.schema(rows.schema).parquet(publish(spark, path, rows.write.parquet))
+
+
+PUBLISH_DAILY_MART_SQL = """
+SELECT series, row_number() OVER (PARTITION BY series ORDER BY date, id) AS line, date,
+       median_price, avg_sell, min_price, max_price, price_change, volatility
+FROM tick_marts
+"""
+
+
 def stale_mart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series-days where the stored mart is missing, extra or different from a fresh computation."""
     fresh = ops.daily_mart(stored_ticks(spark, data_dir))

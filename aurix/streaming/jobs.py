@@ -214,39 +214,42 @@ def observe_days(ticks: DataFrame, observed_path: str) -> None:
     append_parquet(ticks.where(F.col("sell").isNotNull()).select("series", "date").distinct(), observed_path)
 
 
-def refresh_touched_days(new_ticks: DataFrame, all_ticks: DataFrame, observed_path: str, mart_path: str, now) -> None:
-    """Upsert the mart rows that ``new_ticks`` change: each touched day, recomputed
-    from ``all_ticks`` (stored plus streamed), and the next observed day of its
-    series, whose price change moves.
+def touched_days(new_ticks: DataFrame, all_ticks: DataFrame, observed: DataFrame, mart: DataFrame) -> DataFrame:
+    """Mart rows to upsert for ``new_ticks``: each touched day, recomputed from ``all_ticks``
+    (stored plus new), and the next observed day of its series, whose price change moves.
 
-    ``observed_path`` lists the days on which each series has ticks, new ones included, since the
-    mart also has rows of other days.  So ticks are read for the touched days only."""
-    spark = new_ticks.sparkSession
+    ``observed`` lists the days on which each series has ticks, since the mart also has rows of
+    other days.  So ticks are read for the touched days only."""
     days = materialize(new_ticks.select("series", "date").distinct())
-    if days.isEmpty():
-        return
-    mart = spark.read.parquet(mart_path).select(*MART_SCHEMA_COLUMNS)
     stamps = days.select(F.date_format("date", "yyyyMMdd").alias("stamp"))
     ticks = loading.stored_in_spans(all_ticks, loading.stamp_spans(stamps))
     fresh_days = mart_ops.daily_stats(ticks.join(days, ["series", "date"], "left_semi"))
-    # Days that only the mart has, without ticks, are no observed days.
-    observed = spark.read.schema(OBSERVED_SCHEMA).parquet(observed_path).join(days.select("series").distinct(), "series", "left_semi")
-    kept = mart.join(observed, ["series", "date"], "left_semi").join(days, ["series", "date"], "left_anti").select(
-        "series", "date", "median_price", "avg_sell", "min_price", "max_price", "volatility"
-    )
-    daily = kept.unionByName(fresh_days)
+    known = observed.join(days.select("series").distinct(), "series", "left_semi").join(days, ["series", "date"], "left_anti")
+    daily = mart.select(*fresh_days.columns).join(known, ["series", "date"], "left_semi").unionByName(fresh_days)
     w = Window.partitionBy("series").orderBy("date")
     with_change = mart_ops.day_over_day(daily).withColumn("_touched_prev", F.lag("date").over(w))
     prev_touched = days.select("series", F.col("date").alias("_touched_prev"), F.lit(True).alias("_pt"))
     affected = with_change.join(days.withColumn("_t", F.lit(True)), ["series", "date"], "left").join(
         prev_touched, ["series", "_touched_prev"], "left"
     ).where(F.col("_t").isNotNull() | F.col("_pt").isNotNull())
-    updates = affected.select(*mart_ops.MART_COLUMNS)
+    return affected.select(*mart_ops.MART_COLUMNS)
+
+
+def upsert_days(mart: DataFrame, updates: DataFrame, mart_path: str, now) -> None:
+    """Upsert ``updates`` into ``mart``, stored at ``mart_path``; only their months are rewritten."""
     touched_months = updates.select(mart_month().alias("_m")).distinct()
     target = mart.withColumn("_m", mart_month()).join(touched_months, "_m", "left_semi").drop("_m")
-    merged = mart_ops.upsert_mart(target, updates, now, next_id(mart))
-    merged = materialize(merged)
-    write_mart(merged, mart_path)
+    write_mart(materialize(mart_ops.upsert_mart(target, updates, now, next_id(mart))), mart_path)
+
+
+def refresh_touched_days(new_ticks: DataFrame, all_ticks: DataFrame, observed_path: str, mart_path: str, now) -> None:
+    """Upsert the mart rows that ``new_ticks`` change (see ``touched_days``)."""
+    spark = new_ticks.sparkSession
+    if new_ticks.isEmpty():
+        return
+    mart = spark.read.parquet(mart_path).select(*MART_SCHEMA_COLUMNS)
+    observed = spark.read.schema(OBSERVED_SCHEMA).parquet(observed_path).distinct()
+    upsert_days(mart, touched_days(new_ticks, all_ticks, observed, mart), mart_path, now)
 
 
 def daily_mart(
