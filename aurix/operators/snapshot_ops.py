@@ -3,24 +3,25 @@
 Snapshots carry ``file_name, landed_at, payload`` plus the fields added by
 ``sources.snapshots.with_snapshot_fields`` (feed, stamp_text, stamp, quotes,
 status).  A file may land more than once; the version kept for a file name
-is the non-empty one with the greatest ``landed_at``, ties broken by the
+is the valid, non-empty one with the greatest ``landed_at``, ties broken by the
 greater payload text.  That choice is a ``max(struct)`` aggregate, so it is
 pre-aggregated map-side and never gathers a file's versions in one place.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aurix.functions.prices import PLAIN_DECIMAL, clean_price_text
 from aurix.operators.ordered import CONTEXT, cluster, with_context
-from aurix.sources.snapshots import STATUS_OK, with_snapshot_fields
+from aurix.sources.snapshots import STATUS_INVALID, STATUS_OK, STATUS_OTHER, with_snapshot_fields
 
 VERSION_COLUMNS = ["file_name", "feed", "stamp_text", "stamp", "landed_at", "payload"]
 
 
 def kept_versions(snapshots: DataFrame) -> DataFrame:
-    """One row per file name with a non-empty valid payload: its kept version."""
-    s = with_snapshot_fields(snapshots).where(F.col("status") == STATUS_OK)
+    """One row per file name with a non-empty valid payload: its kept version.  One that is no
+    array, such as an error message, is kept too, without quotes."""
+    s = with_snapshot_fields(snapshots).where(F.col("status").isin(STATUS_OK, STATUS_OTHER))
     best = s.groupBy("file_name").agg(F.max(F.struct("landed_at", "payload")).alias("_v"))
     out = best.select("file_name", F.col("_v.landed_at").alias("landed_at"), F.col("_v.payload").alias("payload"))
     return with_snapshot_fields(out).select(*VERSION_COLUMNS, "quotes")
@@ -33,15 +34,14 @@ def quote_rows(snapshots: DataFrame) -> DataFrame:
     return s.select("*", F.posexplode("quotes").alias("position", "q")).drop("quotes")
 
 
+def quote_value(quote, key: str) -> Column:
+    """A value of a quote map as text, null when missing.  The last value of a repeated key counts."""
+    return F.try_element_at(F.filter(F.map_entries(quote), lambda e: e["key"] == key), F.lit(-1))["value"]
+
+
 def quote_fields(rows: DataFrame) -> DataFrame:
-    """GoldType, Buy and Sell values of the quote map as text (null when missing)."""
-    return rows.withColumns(
-        {
-            "gold_type": F.col("q")["GoldType"],
-            "buy_text": F.col("q")["Buy"],
-            "sell_text": F.col("q")["Sell"],
-        }
-    )
+    """GoldType, Buy and Sell values of the quote map ``q`` as text (null when missing)."""
+    return rows.withColumns({name: quote_value("q", key) for name, key in (("gold_type", "GoldType"), ("buy_text", "Buy"), ("sell_text", "Sell"))})
 
 
 def snapshot_quotes(snapshots: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def version_quotes(versions: DataFrame) -> DataFrame:
     return quote_fields(rows)
 
 
-def _bad_quote(q) -> F.Column:
+def _bad_quote(q) -> Column:
     """Whether a quote, as a variant, lacks a Buy or Sell that is the text of a number."""
 
     def bad(key):
@@ -67,6 +67,11 @@ def _bad_quote(q) -> F.Column:
     return bad("Buy") | bad("Sell")
 
 
+def _bad_text(q) -> Column:
+    """Like ``_bad_quote`` for a quote as a map of texts, which can't tell a number from its text."""
+    return ~F.coalesce(clean_price_text(quote_value(q, "Buy")).rlike(PLAIN_DECIMAL) & clean_price_text(quote_value(q, "Sell")).rlike(PLAIN_DECIMAL), F.lit(False))
+
+
 def bad_snapshot_files(snapshots: DataFrame) -> DataFrame:
     """Files that are null, blank, invalid, empty, or carry quotes without a
     usable Buy or Sell, with ``reason`` and the count of bad quotes.  Rows are
@@ -74,9 +79,11 @@ def bad_snapshot_files(snapshots: DataFrame) -> DataFrame:
     payload text is not shuffled for good files."""
     s = with_snapshot_fields(snapshots.select("file_name", "landed_at", "payload"))
     quotes = F.try_variant_get(F.try_parse_json("payload"), "$", "array<variant>")
-    n_bad = F.size(F.filter(quotes, _bad_quote))
+    # Variants don't take objects that repeat a key.
+    n_bad = F.when(quotes.isNotNull(), F.size(F.filter(quotes, _bad_quote))).otherwise(F.size(F.filter("quotes", _bad_text)))
     checked = s.withColumn("n_bad_quotes", F.when(F.col("status") == STATUS_OK, n_bad).otherwise(F.lit(0)))
-    reason = F.when(F.col("status") != STATUS_OK, F.col("status")).when(F.col("n_bad_quotes") > 0, F.lit("bad_quote"))
+    status = F.when(F.col("status") == STATUS_OTHER, F.lit(STATUS_INVALID)).otherwise(F.col("status"))
+    reason = F.when(status != STATUS_OK, status).when(F.col("n_bad_quotes") > 0, F.lit("bad_quote"))
     bad = checked.withColumn("reason", reason).where(F.col("reason").isNotNull())
     return bad.select(
         "file_name", "landed_at", "reason", F.col("n_bad_quotes").cast("int").alias("n_bad_quotes"), "payload"

@@ -9,7 +9,7 @@ from aurix.functions.stamps import stamp_to_ts
 from aurix.operators import snapshot_ops as ops
 from aurix.sinks.writers import append_csv, append_parquet, overwrite_partitions
 from aurix.sources.files import path_exists
-from aurix.sources.snapshots import with_snapshot_fields
+from aurix.sources.snapshots import STATUS_INVALID, STATUS_OK, STATUS_OTHER, with_snapshot_fields
 from aurix.sources.tables import read_table
 from aurix.storage import materialize, new_run_dir
 
@@ -32,7 +32,8 @@ WITH f AS (
          CAST(strptime(nullif(regexp_extract(file_name, '^quotes_(.+)_([0-9]{14})\.json$', 2), '') || '+0000',
                        '%Y%m%d%H%M%S%z') AS TIMESTAMPTZ) AS stamp,
          payload IS NOT NULL AND regexp_matches(payload, '^\s*\[') AND json_valid(payload)
-           AND json_type(payload) = 'ARRAY' AND json_array_length(payload) > 0 AS ok
+           AND json_type(payload) = 'ARRAY' AND json_array_length(payload) > 0 AS ok,
+         ok OR json_valid(payload) AND json_type(payload) <> 'ARRAY' AS kept
   FROM quote_snapshots
 )
 """
@@ -47,7 +48,7 @@ FROM e
 """
 
 LATEST_SNAPSHOT_SQL = SNAPSHOT_FIELDS_SQL + """
-, r AS (SELECT *, row_number() OVER (PARTITION BY feed ORDER BY stamp DESC, landed_at DESC, payload DESC) AS rk FROM f WHERE ok)
+, r AS (SELECT *, row_number() OVER (PARTITION BY feed ORDER BY stamp DESC, landed_at DESC, payload DESC) AS rk FROM f WHERE kept)
 SELECT feed, file_name, stamp, landed_at, payload FROM r WHERE rk = 1
 """
 
@@ -69,7 +70,7 @@ def json_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, the non-empty snapshot with the greatest poll stamp (then the
     latest landing, then the greater payload).  A ``max(struct)`` aggregate."""
-    s = with_snapshot_fields(read_table(spark, data_dir, "quote_snapshots")).where(F.col("status") == "ok")
+    s = with_snapshot_fields(read_table(spark, data_dir, "quote_snapshots")).where(F.col("status").isin(STATUS_OK, STATUS_OTHER))
     best = s.groupBy("feed").agg(F.max(F.struct("stamp", "landed_at", "payload", "file_name")).alias("b"))
     return best.select(
         "feed",
@@ -125,7 +126,7 @@ def raw_tick_rows(snapshots: DataFrame) -> DataFrame:
 def unreadable_files(snapshots: DataFrame) -> DataFrame:
     """Landed files whose payload is not a valid JSON array."""
     s = with_snapshot_fields(snapshots.select("file_name", "landed_at", "payload"))
-    return s.where(F.col("status") == "invalid").select("file_name", "landed_at").distinct()
+    return s.where(F.col("status").isin(STATUS_INVALID, STATUS_OTHER)).select("file_name", "landed_at").distinct()
 
 
 def snapshot_to_raw_ticks(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

@@ -127,7 +127,7 @@ def feed_candidates(snapshots: DataFrame, series: str) -> tuple[DataFrame, DataF
     q = snapshot_ops.version_quotes(snapshot_ops.kept_versions(snapshots)).where(F.col("gold_type") == F.lit(series))
 
     def value(key):
-        v = F.col("q")[key]
+        v = snapshot_ops.quote_value("q", key)
         ok = clean_price_text(v).rlike(PLAIN_DECIMAL)
         return (
             F.when(~F.map_contains_key(F.col("q"), key), F.lit(0))

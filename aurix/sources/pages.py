@@ -16,23 +16,26 @@ from aurix.functions.prices import strip_space
 SELL_ID = "board_sell_value"
 BUY_ID = "board_buy_value"
 
-NESTED = 3
-
-
 def element_text(html: Column, element_id: str) -> Column:
-    """Text content of the first element whose id is exactly ``element_id``:
-    inner tags removed, white space trimmed; null if there is no such element.
-    Elements in comments don't count.  An element may hold others of its own
-    kind, up to ``NESTED`` deep."""
-    other = r"[^<]*+(?:<(?!/?\1\b)[^<]*+)*+"
-    content = other
-    for _ in range(NESTED):
-        content = rf"{other}(?:<\1\b[^>]*+>{content}</\1\s*>{other})*+"
+    """Text content of the first element whose id is exactly ``element_id``: inner tags removed,
+    white space trimmed; null if there is no such element, or it never ends.  Elements in
+    comments don't count.
+
+    An element may hold others of its own kind, at any depth.  So it ends where as many of its
+    kind were closed as opened."""
     quoted = "|".join((f'"{element_id}"', f"'{element_id}'", rf"{element_id}(?=[\s>])"))
-    pattern = rf"(?s)<([a-zA-Z][a-zA-Z0-9]*)\b[^>]*?\s[iI][dD]\s*=\s*(?:{quoted})[^>]*>({content})</\1\s*>"
+    opening = rf"(?s)<[a-zA-Z][a-zA-Z0-9]*\b[^>]*?\s[iI][dD]\s*=\s*(?:{quoted})[^>]*>"
     html = F.when(html.contains("<!--"), F.regexp_replace(html, r"(?s)<!--.*?-->", "")).otherwise(html)
-    # One pass over the page finds the element; the inner text is then taken
-    # from that short match.
-    element = F.regexp_extract(html, pattern, 0)
-    inner = F.regexp_extract(element, pattern, 2)
-    return F.when(element != F.lit(""), strip_space(F.regexp_replace(inner, r"<[^>]*>", "")))
+    at = F.regexp_instr(html, F.lit(opening))
+    rest = F.substr(html, at)
+    tag = F.concat(F.lit("(?i)</?"), F.regexp_extract(rest, "^<([a-zA-Z][a-zA-Z0-9]*)", 1), F.lit(r"(?=[\s/>])[^>]*>"))
+    # Elements open after each tag, until none is.
+    start = F.struct(F.lit(0).alias("open"), F.lit(0).alias("n"))
+
+    def count(seen: Column, found: Column) -> Column:
+        after = F.struct((seen["open"] + F.when(found.startswith("</"), -1).otherwise(1)).alias("open"), (seen["n"] + 1).alias("n"))
+        return F.when((seen["open"] == 0) & (seen["n"] > 0), seen).otherwise(after)
+
+    end = F.aggregate(F.regexp_extract_all(rest, tag, F.lit(0)), start, count)
+    inner = F.array_join(F.slice(F.split(rest, tag), 2, end["n"] - 1), "")
+    return F.when((at > 0) & (end["open"] == 0), strip_space(F.regexp_replace(inner, r"<[^>]*>", "")))

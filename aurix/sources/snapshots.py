@@ -22,15 +22,20 @@ FILE_NAME_PATTERN = r"^quotes_(.+)_([0-9]{14})\.json$"
 # Each quote object as a map of key -> value text.
 QUOTE_ARRAY = "array<map<string,string>>"
 
-# Payload status values, in the order they are tested.
-STATUS_NULL, STATUS_BLANK, STATUS_INVALID, STATUS_EMPTY, STATUS_OK = (
+# Payload status values, in the order they are tested; "other" is valid JSON but no array.
+STATUS_NULL, STATUS_BLANK, STATUS_INVALID, STATUS_OTHER, STATUS_EMPTY, STATUS_OK = (
     "null",
     "blank",
     "invalid",
+    "other",
     "empty",
     "ok",
 )
 
+# A JSON string, and up to the next number outside of strings.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TO_NUMBER = rf'\G((?:[^"0-9\-]++|{_STRING})*+)(-?[0-9][0-9.eE+\-]*+)'
+
 
 def feed_of(file_name: Column) -> Column:
     return F.nullif(F.regexp_extract(file_name, FILE_NAME_PATTERN, 1), F.lit(""))
@@ -41,26 +46,31 @@ def stamp_text_of(file_name: Column) -> Column:
 
 
 def parse_payload(payload: Column) -> Column:
-    """JSON array -> array<map<string,string>>; null when the text is not a valid
-    JSON array.  An element that is not an object becomes a null map."""
-    elements = F.transform(F.from_json(payload, "array<string>"), lambda e: F.from_json(e, "map<string,string>"))
-    return F.when(is_json_array(payload), F.coalesce(F.from_json(payload, QUOTE_ARRAY), elements))
+    """JSON array -> array<map<string,string>>, for valid JSON; null if it is no array.  An
+    element that is not an object becomes a null map.  Numbers keep their text."""
+    number = payload.rlike(r'"(?:GoldType|Buy|Sell)"\s*:\s*-?[0-9]')
+    text = F.when(number, F.regexp_replace(payload, _TO_NUMBER, '$1"$2"')).otherwise(payload)
+    elements = F.transform(F.from_json(text, "array<string>"), lambda e: F.from_json(e, "map<string,string>"))
+    return F.when(payload.rlike(r"^\s*\["), F.coalesce(F.from_json(text, QUOTE_ARRAY), elements))
 
 
-def is_json_array(payload: Column) -> Column:
-    """Whether the whole text is one JSON array.  The parser stops after the first
-    value, so the text has to fit inside an array and inside an object."""
-    in_array = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()
-    in_object = F.try_parse_json(F.concat(F.lit('{"a":'), payload, F.lit("}"))).isNotNull()
-    return payload.rlike(r"^\s*\[") & in_array & in_object
+def is_json(payload: Column) -> Column:
+    """Whether the whole text is one JSON value; an object may repeat a key.  The parser stops
+    after the first value, so the text has to fit inside an array and inside an object.  It
+    also takes strings in single quotes, which are no JSON."""
+    in_array = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"a":'), payload, F.lit("}")))) == 1
+    single = payload.contains("'") & F.regexp_replace(payload, _STRING, "").contains("'")
+    return F.coalesce(in_array & in_object & ~single, F.lit(False))
 
 
 def payload_status(payload: Column, quotes: Column) -> Column:
-    """Classify a payload: null, blank, invalid, empty or ok."""
+    """Classify a payload: null, blank, invalid, other, empty or ok."""
     return (
         F.when(payload.isNull(), F.lit(STATUS_NULL))
         .when(payload.rlike(r"^\s*$"), F.lit(STATUS_BLANK))
-        .when(quotes.isNull(), F.lit(STATUS_INVALID))
+        .when(~is_json(payload), F.lit(STATUS_INVALID))
+        .when(quotes.isNull(), F.lit(STATUS_OTHER))
         .when(F.size(quotes) == 0, F.lit(STATUS_EMPTY))
         .otherwise(F.lit(STATUS_OK))
     )

@@ -37,7 +37,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -57,7 +57,12 @@ def canonical(df: pd.DataFrame, columns: list, date_columns=()) -> list:
             if c in date_columns and vals[i] is not None and hasattr(vals[i], "date"):
                 vals[i] = vals[i].date()
         rows.append(tuple(vals))
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    # Numbers come last, as they may differ in their last digits.
+    return sorted(rows, key=lambda r: ([(x is None, str(x)) for x in r if not isinstance(x, float)], [x for x in r if isinstance(x, float)]))
+
+
+def _same(a, b) -> bool:
+    return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6) if isinstance(a, float) and isinstance(b, float) else a == b
 
 
 def spark_rows(sdf) -> pd.DataFrame:
@@ -72,6 +77,6 @@ def assert_same(sdf, folder: str, sql: str) -> int:
     dates = {f.name for f in sdf.schema.fields if f.dataType.typeName() == "date"}
     g, w = canonical(got, cols, dates), canonical(want, cols, dates)
     assert len(g) == len(w), f"{len(g)} rows != {len(w)} expected"
-    bad = [(a, b) for a, b in zip(g, w) if a != b]
+    bad = [(a, b) for a, b in zip(g, w) if not all(map(_same, a, b))]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"
     return len(g)

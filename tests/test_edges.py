@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aurix.functions.stamps import calendar_parts, format_local
-from aurix.operators.snapshot_ops import bad_snapshot_files, snapshot_quotes
+from aurix.operators.snapshot_ops import bad_snapshot_files, kept_versions, snapshot_quotes
 from aurix.plans.alerts import deliver_exactly_once
 from aurix.plans.loading import insert_if_absent
 from aurix.sinks.writers import append_csv
@@ -38,6 +38,20 @@ def test_payloads_are_whole_json_arrays(spark):
     assert rows == [("0", 0, "A"), ("0", 1, None)]
 
 
+def test_payloads_keep_number_texts_and_the_last_of_repeated_keys(spark):
+    bodies = ['[{"GoldType": "9 \\" \'", "Buy": 41250.50, "Sell": 1e3}]', '[{"Buy": "1", "Sell": "5", "Buy": "2"}]', "[{'Buy': '1'}]"]
+    found = snapshot_quotes(_snapshots(spark, bodies)).collect()
+    assert sorted((r.file_name[-6], r.gold_type, r.buy_text, r.sell_text) for r in found) == [("0", "9 \" '", "41250.50", "1e3"), ("1", None, "2", "5")]
+    assert [r.file_name[-6] for r in bad_snapshot_files(_snapshots(spark, bodies[1:])).collect()] == ["1"]
+
+
+def test_a_later_version_that_is_no_array_is_kept(spark):
+    versions = [(1, '[{"Buy": "1"}]'), (2, '{"error": "x"}'), (3, "[]"), (4, '{"error": '), (5, " ")]
+    rows = [("quotes_x_20240101010101.json", dt.datetime(2024, 1, day), p) for day, p in versions]
+    kept = kept_versions(spark.createDataFrame(rows, "file_name string, landed_at timestamp, payload string"))
+    assert [(r.payload, r.quotes) for r in kept.collect()] == [('{"error": "x"}', None)]
+
+
 def test_bad_files_name_prices_that_are_no_text(spark):
     bodies = ['[{"Buy": 1000, "Sell": "2"}]', '[{"Buy": "1,000", "Sell": "2"}]', '[{"Buy": "1"}, 7]', '[{"Buy": "1", "Sell": "2"}] junk']
     found = {r.file_name[-6]: (r.reason, r.n_bad_quotes) for r in bad_snapshot_files(_snapshots(spark, bodies)).collect()}
@@ -52,6 +66,10 @@ def test_bad_files_name_prices_that_are_no_text(spark):
         ("<p><span class=x id=id>7</span>", "7"),
         ('<!-- <span id="id">1</span> --><span id=\'id\'> <b>2</b> </span>', "2"),
         ('<span id="idx">1</span>', None),
+        ("<SPAN id='id'>" + "<span>" * 4 + "5" + "</span>" * 4 + "</Span><span>6</span>", "5"),
+        ('<b id="id">' + "<b>1</b>" * 20 + "<b>" * 50 + "2" + "</b>" * 50 + "<br></b>3", "1" * 20 + "2"),
+        ('<b id="id"><b>1</b>', None),
+        (None, None),
     ],
 )
 def test_page_elements(spark, html, text):
