@@ -3,8 +3,8 @@
 1. Each document becomes a set of word shingles, a signature of ``HASHES`` minimum
    hashes and ``BANDS`` band keys.  Documents with equal sets are one from here on.
 2. Documents that share a band key are compared by signature, ``BATCH`` hashes at a
-   time.  After each batch, a pair is dropped if it has too few matches for one that
-   reaches the threshold; over all batches, such a pair is lost with a chance below ``MISS``.
+   time.  After each batch, a pair is dropped if its matches make it too unlikely to reach
+   the threshold; over all batches, one that does is lost with a chance below ``MISS``.
 3. What survives forms clusters.  The full shingle sets of a cluster meet in one place,
    where links are confirmed exactly and only a spanning forest of them is kept.
 4. Connected components of the links give the groups of near-duplicates.
@@ -49,17 +49,39 @@ def minimum_hashes(shingles: np.ndarray) -> np.ndarray:
     return mix(np.min(parts, axis=0))
 
 
-def least_matches(percent: int) -> dict[int, int]:
-    """After how many compared hashes how many must match for a pair to stay.  Each look
-    has an equal part of ``MISS``: the chance that a pair at the threshold has fewer matches
-    by then.  Signatures keep 8 bits of a hash, so different ones agree once in 256."""
-    share = percent / 100 + (1 - percent / 100) / 256
-    looks = range(BATCH, HASHES + 1, BATCH)
+def _fewer(m: int, n: int, share: float) -> float:
+    """The chance of at most ``m`` matches among ``n`` hashes that match with chance ``share``."""
+    return sum(comb(n, i) * share**i * (1 - share) ** (n - i) for i in range(m + 1))
+
 
-    def fewer(m: int, n: int) -> float:
-        return sum(comb(n, i) * share**i * (1 - share) ** (n - i) for i in range(m))
+def lost(least: dict[int, int], share: float) -> float:
+    """The chance that a pair whose hashes match with chance ``share`` is dropped at some look."""
+    batch = [comb(BATCH, i) * share**i * (1 - share) ** (BATCH - i) for i in range(BATCH + 1)]
+    left = np.ones(1)
+    for m in least.values():
+        left = np.convolve(left, batch)
+        left[:m] = 0
+    return 1 - left.sum()
 
-    return {n: max(m for m in range(n + 1) if fewer(m, n) <= MISS / len(looks)) for n in looks}
+
+def least_matches(percent: int) -> dict[int, int]:
+    """After how many compared hashes how many must match for a pair to stay.
+
+    A pair stays while its similarity reaches the threshold with a posterior probability of at
+    least some bound, all similarities being equally likely before.  The bound starts at
+    ``MISS`` and is halved until a pair at the threshold is lost with a chance below ``MISS``, over
+    all looks.  Signatures keep 8 bits of a hash, so different ones agree once in 256."""
+    share, bound = percent / 100 + (1 - percent / 100) / 256, MISS
+
+    def posterior(m: int, n: int) -> float:
+        # With a uniform prior, the posterior is a beta distribution, whose upper tail is a binomial sum.
+        return _fewer(m, n + 1, share) / _fewer(m, n + 1, 1 / 256)
+
+    while True:
+        least = {n: next(m for m in range(n + 1) if posterior(m, n) >= bound) for n in range(BATCH, HASHES + 1, BATCH)}
+        if lost(least, share) <= MISS:
+            return least
+        bound /= 2
 
 
 def spanning_links(n: int, near) -> list[tuple[int, int]]:

@@ -18,6 +18,7 @@ grid of buckets.  So n buckets send about n ** 1.5 packed rows each time, not n
 """
 
 import math
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,18 @@ CHUNK = 1_500_000
 _PACKED = "bucket int, hashes binary, docs binary, spots binary"
 
 
+def _marks(text: bytes, spots: np.ndarray) -> np.ndarray:
+    """Word positions with a checksum of their text in the upper half, so that rows that share an
+    id don't take each other's."""
+    return spots | (zlib.crc32(text) >> 1) << 32
+
+
+def own_spots(text: bytes, marks: bytes) -> np.ndarray:
+    """The word positions among packed marks that belong to the text."""
+    marks = np.frombuffer(marks, np.int64)
+    return marks[marks >> 32 == zlib.crc32(text) >> 1] & 0xFFFFFFFF
+
+
 def repeated(hashes: np.ndarray, docs: np.ndarray, both: bool) -> tuple[np.ndarray, np.ndarray]:
     """For each occurrence of a hash: whether another document with a smaller id
     (``both``: any other document) has it too, and whether its own document is the
@@ -70,7 +83,7 @@ def _packed(chunk: list, buckets: int, both: bool) -> pa.RecordBatch:
     hashes carry what the chunk has settled."""
     docs = np.repeat(np.array([d for d, _, _ in chunk], np.int64), [len(s) for _, _, s in chunk])
     hashes = np.concatenate([h for _, h, _ in chunk])
-    spots = np.concatenate([s for _, _, s in chunk]).astype(np.int32)
+    spots = np.concatenate([s for _, _, s in chunk])
     marked, smallest = repeated(hashes, docs, both)
     rows = list(_dealt((hashes[smallest] % np.uint64(buckets)).astype(np.int64), hashes[smallest], docs[smallest], spots[smallest]))
     rows += [(bucket, b"", *rest) for bucket, *rest in _dealt(docs[marked] % buckets, docs[marked], spots[marked])]
@@ -84,7 +97,7 @@ def _settle(buckets: int, both: bool):
     def settle(table: pa.Table) -> pa.Table:
         hashes, docs, spots, done = [], [], [], []
         for h, d, s in zip(*(table.column(c).to_pylist() for c in ("hashes", "docs", "spots"))):
-            d, s = np.frombuffer(d, np.int64), np.frombuffer(s, np.int32)
+            d, s = np.frombuffer(d, np.int64), np.frombuffer(s, np.int64)
             if h:
                 hashes.append(np.frombuffer(h, np.uint64))
                 docs.append(d)
@@ -108,7 +121,7 @@ def _table(part: np.ndarray, docs: np.ndarray, spots: np.ndarray, name: str, kin
 
 
 def _positions(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("docs", np.int64), ("spots", np.int32)))
+    return tuple(np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in ("docs", "spots"))
 
 
 def _relay(buckets: int):
@@ -161,7 +174,7 @@ def _anchors(width: int):
             if doc is not None and len(words) >= width:
                 hashes = window_hashes(words, short)
                 spots = np.flatnonzero(np.resize(cover, len(hashes)))
-                yield doc, hashes[spots], spots
+                yield doc, hashes[spots], _marks(text, spots)
 
     return anchors
 
@@ -175,21 +188,21 @@ def _windows(width: int):
                 continue
             hashes = window_hashes(hasher(text), width)
             shared = np.zeros(len(hashes) + PERIOD, np.int64)
-            shared[np.frombuffer(marks, np.int32)] = 1
+            shared[own_spots(text, marks)] = 1
             before = np.concatenate(([0], np.cumsum(shared)))
             spots = np.flatnonzero(before[PERIOD : PERIOD + len(hashes)] > before[: len(hashes)])
-            yield doc, hashes[spots], spots
+            yield doc, hashes[spots], _marks(text, spots)
 
     return windows
 
 
 def passage_starts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 50) -> DataFrame:
-    """``(id, spots)`` for the documents that repeat a passage: packed 32-bit positions of
-    the words at which a window begins that a document with a smaller id has too.
+    """``(id, spots)`` for the documents that repeat a passage: packed marks of the words at
+    which a window begins that a document with a smaller id has too (see ``own_spots``).
 
     ``width`` is at least ``PERIOD``.  A null text has no words, and a row with a null id
-    repeats nothing.  Rows that repeat an id are one document and don't remove each other's
-    words.  Words count as equal only if their bytes are.
+    repeats nothing.  Rows that repeat an id don't remove each other's words, and each loses
+    only what its own text repeats.  Words count as equal only if their bytes are.
     """
     if width < PERIOD:
         raise ValueError(f"a window needs at least {PERIOD} words")
@@ -205,7 +218,7 @@ def kept_words(text: bytes, marks: bytes | None, width: int) -> tuple[int, list[
     words = text.split()
     if not marks:
         return len(words), words
-    gone = covered(np.unique(np.frombuffer(marks, np.int32)), width, len(words))
+    gone = covered(np.unique(own_spots(text, marks)), width, len(words))
     return len(words), [w for w, out in zip(words, gone.tolist()) if not out]
 
 
@@ -213,9 +226,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """``docs`` without the words of repeated passages.  A text that loses words becomes the
     rest of its words joined by spaces; any other text stays as it is."""
 
+    def rest(text: bytes, marks: bytes | None) -> str:
+        n, words = kept_words(text, marks, width)
+        return (text if len(words) == n else b" ".join(words)).decode("utf-8", "replace")
+
     @arrow_udf("string")
     def strip(texts: pa.Array, spots: pa.Array) -> pa.Array:
-        return pa.array([b" ".join(kept_words(text, marks, width)[1]).decode("utf-8", "replace") for text, marks in zip(utf8(texts), spots.to_pylist())], pa.string())
+        return pa.array(map(rest, utf8(texts), spots.to_pylist()), pa.string())
 
     starts = passage_starts(docs, id_col, text_col, width).select(F.col("id").alias("_passage_id"), F.col("spots").alias("_passage_spots"))
     marked = docs.join(starts, F.col(id_col) == F.col("_passage_id"), "left")

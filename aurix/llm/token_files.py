@@ -11,6 +11,7 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -89,10 +90,20 @@ def read_file(stream) -> Iterator[tuple[int, int, Iterator[np.ndarray]]]:
         yield one, size, take(size)
 
 
+def _without_end(word: bytes) -> tuple[bytes, ...]:
+    """A word and the punctuation at its end, if the tokenizer splits there: after a letter.  So
+    a word is encoded once for all its ends."""
+    stem = word.rstrip(b".,;:!?")
+    if len(stem) == len(word) or not stem or not stem.decode("utf-8", "replace")[-1].lower().isalpha():
+        return (word,)
+    return stem, word[len(stem) :]
+
+
 @cache
 def word_encoder(tokenizer_path: str):
     """A function from texts to an array of ids for each, for a tokenizer that ignores case
-    and white space and joins nothing across the latter.  So each word is encoded once and
+    and white space, and joins nothing across the latter or between a letter and punctuation
+    after it.  So each word is encoded once and
     then remembered, also for later tasks of the same worker process."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
@@ -103,11 +114,17 @@ def word_encoder(tokenizer_path: str):
     def encoded(texts: list[bytes]) -> Iterator[np.ndarray]:
         # Only special tokens, such as <|endoftext|>, tell capitals from small letters.
         split = [(text if b"<|" in text else text.lower()).split() for text in texts]
+        here = set(chain.from_iterable(split))
         if len(known) > REMEMBERED:
-            known.clear()
-        new = list({word for words in split for word in words if word not in known})
-        for word, found in zip(new, tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
-            known[word] = struct.pack(f"<{len(found)}I", *found.ids)
+            for word in known.keys() - here:
+                del known[word]
+        new = {word: _without_end(word) for word in here.difference(known)}
+        parts = list({part for both in new.values() for part in both}.difference(known))
+        for part, found in zip(parts, tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in parts], add_special_tokens=False)):
+            known[part] = struct.pack(f"<{len(found)}I", *found.ids)
+        for word, both in new.items():
+            if len(both) > 1:
+                known[word] = known[both[0]] + known[both[1]]
         return (np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split)
 
     def encode(texts: Iterable[bytes]) -> Iterator[np.ndarray]:
@@ -128,7 +145,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
     ``root`` (by default the shared folder) in order of document id.
 
     Returns one row per file: ``path``, ``start`` (ids in the files before it), ``n_docs``
-    and ``n_ids``.  A null text is empty; null document ids are not allowed.
+    and ``n_ids``.  A null text is empty.  Rows without a document id have no place in this order
+    and stop the job; rows that share one are separate documents.
     ``tokenizer_path`` is a tokenizer file that the executors can read.
     """
     spark = docs.sparkSession
@@ -148,7 +166,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, id_col:
             counts = write_file(stream, documents())
         yield record_batch([(number, path, *counts)], pa.schema([("number", pa.int32()), ("path", pa.string()), ("n_docs", pa.int64()), ("n_ids", pa.int64())]))
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    one = F.coalesce(F.col(id_col).cast("long"), F.raise_error(F.lit("a document has no id")).cast("long"))
+    rows = docs.select(one.alias("id"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id")
     files = sorted(ordered.mapInArrow(write, "number int, path string, n_docs long, n_ids long").where("n_docs > 0").collect())
     starts = np.cumsum([0, *(f.n_ids for f in files)]).tolist()

@@ -11,7 +11,7 @@ the others.  Pivots only spread the work: any choice gives the same links.
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aurix.llm.cells import in_cells, rows_by_cell, task_of
@@ -20,8 +20,8 @@ from aurix.llm.near_duplicates import spanning_links
 from aurix.llm.scratch import stored
 from aurix.llm.text import record_batch
 
-#: Vectors that share a cell, on average, and the most pivots; more vectors make larger cells, which are compared block by block.
-CELL, MAX_PIVOTS = 4_000, 512
+#: Vectors that share a cell, on average, and the fewest and most pivots; more vectors make larger cells, which are compared block by block.
+CELL, MIN_PIVOTS, MAX_PIVOTS = 4_000, 4, 512
 #: Vectors in a block.
 BLOCK = 2_000
 
@@ -43,7 +43,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     label it links with, the smallest id that links lead to, and whether that is its own.
 
     A vector links with nothing if it or its label is null, or if it is zero or holds a null
-    or a value that is not finite; vectors of different lengths don't link.  Ids are unique.
+    or a value that is not finite; vectors of different lengths don't link.  Rows that share an
+    id are separate vectors.
     """
     spark = vectors.sparkSession
     tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -64,10 +65,15 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"), F.col(vector_col).alias("vector"))
     rows = stored(rows.mapInArrow(units, "id long, label string, digest binary, unit binary"), "unit-vectors")
-    copies = rows.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    distinct = stored(rows.join(copies, ["digest", "id"]), "distinct-vectors")
-
-    n_pivots = min(MAX_PIVOTS, distinct.count() // CELL)
+    # A vector goes by the smallest id that has it, its owner.  If an id owns several, the others
+    # go by a hash.
+    copies = rows.where("digest is not null").groupBy("digest").agg(F.min("id").alias("owner"), F.count("*").alias("copies"))
+    place = F.row_number().over(Window.partitionBy("owner").orderBy("digest"))
+    copies = copies.withColumn("node", F.when(place == 1, F.col("owner")).otherwise(F.xxhash64("digest")))
+    distinct = rows.withColumnRenamed("id", "owner").join(copies, ["digest", "owner"]).dropDuplicates(["digest"])
+    distinct = stored(distinct.withColumnRenamed("node", "id"), "distinct-vectors")
+
+    n_pivots = min(MAX_PIVOTS, max(MIN_PIVOTS, distinct.count() // CELL))
     pivots: dict[str, list] = {}
     for row in distinct.orderBy(F.xxhash64("id"), "id").limit(n_pivots).select("label", "unit").collect():
         pivots.setdefault(row.label, []).append(np.frombuffer(row.unit))
@@ -104,8 +110,12 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("other is not null").select("id", "other")).withColumnRenamed("node", "id")
-    groups = distinct.select("id", "digest", "copies").join(links, "id", "left").join(groups, "id", "left")
-    groups = groups.select("digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
+    groups = distinct.select("id", "owner", "digest", "copies").join(links, "id", "left").join(groups, "id", "left")
+    groups = groups.withColumn("component", F.coalesce("component", "id"))
+    # Where a hash is among the nodes of a component, its smallest node may not be its smallest id.
+    least = groups.groupBy("component").agg(F.min("owner").alias("least")).where("least != component")
+    groups = groups.join(least, "component", "left").withColumn("component", F.coalesce("least", "component"))
+    groups = groups.select("digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component")
     out = rows.select("id", "digest").join(groups, "digest", "left")
     out = out.select("id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component"))
     return out.withColumn("kept", F.col("id").eqNullSafe(F.col("component")))

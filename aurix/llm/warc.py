@@ -27,12 +27,13 @@ def digest(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def _record_id(page: int) -> str:
-    return f"<urn:page:{page}>"
+def _record_id(page: int | None) -> str:
+    return f"<urn:page:{'' if page is None else page}>"
 
 
 def _page_of(record_id: str | None) -> int | None:
-    return int(record_id.removeprefix("<urn:page:").removesuffix(">")) if record_id else None
+    page = (record_id or "").removeprefix("<urn:page:").removesuffix(">")
+    return int(page) if page else None
 
 
 def record(page: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
@@ -98,16 +99,16 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
     the shared folder); return their ``path`` and ``n_records``.
 
     Of rows with equal payloads of at least ``min_bytes`` bytes, the one with the smallest
-    id holds the payload and the others refer to it.  A null payload is empty.  Ids are
-    unique and not null.
+    id holds the payload and the others refer to it.  A null payload is empty.  A row without
+    an id always holds its payload, as do rows that share the smallest id.
     """
     spark = pages.sparkSession
     folder = new_folder(spark, "archives", root)
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
-    rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))
-    digests = rows.where(F.octet_length("payload") >= min_bytes).select("id", F.sha1("payload").alias("sha1"))
+    rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), payload.alias("payload")).withColumn("sha1", F.sha1("payload"))
+    digests = rows.where(F.octet_length("payload") >= min_bytes).select("id", "sha1")
     first = digests.groupBy("sha1").agg(F.min("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    again = digests.join(first, "sha1").where("id != refers_to").select("id", "refers_to")
+    again = digests.join(first, "sha1").where("id != refers_to").select("id", "sha1", "refers_to").distinct()
 
     def write(batches):
         path, n = f"{folder}/pages-{TaskContext.get().partitionId():06d}.warc.gz", 0
@@ -118,7 +119,7 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
                     n += 1
         yield record_batch([(path, n)], pa.schema([("path", pa.string()), ("n_records", pa.int64())]))
 
-    archives = rows.join(again, "id", "left").mapInArrow(write, "path string, n_records long").collect()
+    archives = rows.join(again, ["id", "sha1"], "left").drop("sha1").mapInArrow(write, "path string, n_records long").collect()
     return spark.createDataFrame(archives, "path string, n_records long")
 
 

@@ -16,7 +16,7 @@ from aurix.llm.simple8b import pack, unpack
 from aurix.llm.text import WordHasher, covered, window_hashes
 from aurix.llm.token_files import BLOCK, read_file, word_encoder, write_file
 
-ODD_TEXTS = ["", " ", "a", "it's  DON'T\n\n x y \x1c z\u0085", "日本語 текст 🎉 ", "▁ <unk> <|endoftext|> <|ENDOFTEXT|>", "x" * 5000, "\n \n\n  q", "É é ́e 12ab ..."]
+ODD_TEXTS = ["", " ", "a", "it's  DON'T\n\n x y \x1c z\u0085", "日本語 текст 🎉 ", "▁ <unk> <|endoftext|> <|ENDOFTEXT|>", "x" * 5000, "\n \n\n  q", "É é ́e 12ab ...", "end. end, end end; İ. ab2. ab). é! x.y. ..., don't? …. a…."]
 
 
 @settings(max_examples=60, deadline=None)

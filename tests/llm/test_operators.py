@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from aurix.llm import quality
 from aurix.llm.mixing import mix_sources
-from aurix.llm.near_duplicates import BATCH, MISS, least_matches, near_duplicates
+from aurix.llm.near_duplicates import MISS, least_matches, lost, near_duplicates
 from aurix.llm.passages import remove_repeated_passages
 from aurix.llm.quality import score_quality
 from aurix.llm.toxicity import fit_toxicity
@@ -82,13 +82,20 @@ def test_an_id_with_several_texts_loses_none(spark):
 
 @pytest.mark.parametrize("percent", [50, 80, 95])
 def test_pairs_at_the_threshold_are_rarely_lost(percent):
+    least = least_matches(percent)
     share = percent / 100 + (1 - percent / 100) / 256
-    batch = np.array([comb(BATCH, i) * share**i * (1 - share) ** (BATCH - i) for i in range(BATCH + 1)])
-    left = np.ones(1)
-    for least in least_matches(percent).values():
-        left = np.convolve(left, batch)
-        left[:least] = 0
-    assert 1 - left.sum() <= MISS
+    draw = np.random.default_rng(6).random((200_000, 128)) < share
+    seen = np.any([draw[:, :n].sum(axis=1) < m for n, m in least.items()], axis=0).mean()
+    assert lost(least, share) <= MISS and seen == pytest.approx(lost(least, share), abs=1e-4)
+    # Pairs far below the threshold are dropped at the first look.
+    assert least[32] / 32 > percent / 100 - 0.4
+
+
+def test_rows_that_share_an_id_lose_only_their_own_passages(spark):
+    passage, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "pq")
+    rows = [(1, f"{passage} a"), (5, f"x {passage}"), (5, f"{other} " * 4), (5, "short"), (None, passage)]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == sorted([(0, passage), (1, f"{passage} a"), (5, "x"), (5, f"{other} " * 4), (5, "short")])
 
 
 def test_repeated_passages(docs, texts):
@@ -167,6 +174,18 @@ def test_archives(spark):
     assert {r.id: (r.payload_bytes, r.record_type, r.refers_to) for r in found.collect()} == {5: (1, "revisit", 2), 2: (1, "response", None), 3: (0, "response", None), 9: (0, "revisit", 3), 4: (2, "response", None)}
 
 
+def test_archives_of_rows_that_share_an_id(spark):
+    rows = [(2, "u", "x"), (5, "u", "x"), (5, "u", "y"), (5, "u", "x"), (None, "u", "x"), (None, "u", "z")]
+    found = read_archives(spark, write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"))).collect()
+    assert sorted((r.id or 0, r.record_type, r.refers_to or 0) for r in found) == [(0, "response", 0), (0, "response", 0), (2, "response", 0), (5, "response", 0), (5, "revisit", 2), (5, "revisit", 2)]
+
+
+def test_vectors_that_share_an_id(spark):
+    rows = [(3, [1.0, 0.0]), (5, [1.0, 0.01]), (5, [0.0, 1.0]), (5, [1.0, 0.01]), (7, [0.01, 1.0])]
+    found = near_vectors(spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((r.id, r.n_links, r.component) for r in found) == [(3, 2, 3), (5, 1, 5), (5, 2, 3), (5, 2, 3), (7, 1, 5)]
+
+
 def test_urls(spark):
     urls = ["http://A.example.ORG/es/1?x", "https://x.org", "https://x.org/q#f", "no address", None, "http://b.net?u=http://c.org/"]
     rules = [("allow", "org", "/"), ("block", "example.org", "/es/")]
