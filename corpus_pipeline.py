@@ -39,9 +39,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources asks for: a repeated document
     becomes as many rows."""
-    copies = mix_sources(docs).where("copies > 0").select(F.col("id").alias("_mixed_id"), "copies").dropDuplicates(["_mixed_id"])
+    copies = mix_sources(docs).where("copies > 0").select(F.col("id").alias("_mixed_id"), F.col("copies").alias("_mixed_copies")).dropDuplicates(["_mixed_id"])
     taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_mixed_id")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_mixed_copies"))).select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
