@@ -132,3 +132,55 @@ def replayed_snapshots(versions: DataFrame) -> DataFrame:
         .where(F.col("payload") == F.col("prev_payload"))
     )
     return confirmed.select("feed", "file_name", "stamp", "prev_file_name")
+
+
+def quote_revisions(snapshots: DataFrame) -> DataFrame:
+    """Every price that a file's versions stated for a quote, with the time it held:
+    ``file_name, position, gold_type, buy, sell, valid_from, valid_to``.
+
+    Versions are valid, non-empty payloads; of those that landed at one time, the greatest text
+    counts.  Consecutive versions that state the same at a position form one row, which ends
+    with the file's next version (null for none)."""
+    s = with_snapshot_fields(snapshots).where(F.col("status").isin(STATUS_OK, STATUS_OTHER))
+    landed = s.groupBy("file_name", "landed_at").agg(F.max("payload").alias("payload"))
+    by_file = Window.partitionBy("file_name").orderBy("landed_at")
+    versions = landed.select("*", F.row_number().over(by_file).alias("version"), F.lead("landed_at").over(by_file).alias("until"))
+    stated = F.struct("gold_type", "buy_text", "sell_text")
+    rows = quote_fields(quote_rows(versions)).select("file_name", "position", "landed_at", "version", "until", stated.alias("stated"))
+    by_quote = Window.partitionBy("file_name", "position").orderBy("version")
+    goes_on = (F.lag("version").over(by_quote) == F.col("version") - 1) & F.lag("stated").over(by_quote).eqNullSafe(F.col("stated"))
+    rows = rows.withColumn("starts", F.when(goes_on, 0).otherwise(1)).withColumn("run", F.sum("starts").over(by_quote))
+    runs = rows.groupBy("file_name", "position", "run").agg(F.first("stated").alias("q"), F.min("landed_at").alias("valid_from"), F.max_by("until", "version").alias("valid_to"))
+    return runs.select("file_name", F.col("position").cast("int").alias("position"), "q.gold_type", F.col("q.buy_text").alias("buy"), F.col("q.sell_text").alias("sell"), "valid_from", "valid_to")
+
+
+def _value_type(value: Column) -> Column:
+    """The JSON type of a variant."""
+    kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    named = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+    out = F.when(value.isNull(), F.lit("null"))
+    for name, json_type in named.items():
+        out = out.when(kind == name, F.lit(json_type))
+    return out.otherwise(F.lit("number"))
+
+
+def quote_formats(versions: DataFrame) -> DataFrame:
+    """How often, and from when to when, each key of a feed's quotes had each type of value:
+    ``feed, key, value_type, n_quotes, first_stamp, last_stamp``; ``missing`` where quotes lack it.
+
+    ``versions`` are kept ones.  Quotes with the same keys and types are summed up first, so what
+    is shuffled grows with the variety of formats, not with the number of quotes."""
+    elements = F.transform(F.from_json("payload", "array<string>"), lambda e: F.from_json(e, "map<string,variant>"))
+    quotes = versions.where("quotes is not null").select("feed", "stamp", F.explode(F.coalesce(F.from_json("payload", "array<map<string,variant>>"), elements)).alias("q"))
+
+    def last_type(key: Column) -> Column:
+        entry = F.try_element_at(F.filter(F.map_entries("q"), lambda e: e["key"] == key), F.lit(-1))
+        return F.struct(key.alias("key"), _value_type(entry["value"]).alias("value_type"))
+
+    types = F.transform(F.array_sort(F.array_distinct(F.map_keys("q"))), last_type)
+    formats = quotes.where("q is not null").groupBy("feed", types.alias("types"))
+    formats = formats.agg(F.count("*").alias("n"), F.min("stamp").alias("first"), F.max("stamp").alias("last"))
+    keys = formats.select("feed", F.explode("types.key").alias("key")).groupBy("feed").agg(F.collect_set("key").alias("keys"))
+    lacking = F.transform(F.array_except("keys", F.col("types.key")), lambda key: F.struct(key.alias("key"), F.lit("missing").alias("value_type")))
+    found = formats.join(keys, "feed").select("feed", F.inline(F.concat("types", lacking)), "n", "first", "last")
+    return found.groupBy("feed", "key", "value_type").agg(F.sum("n").alias("n_quotes"), F.min("first").alias("first_stamp"), F.max("last").alias("last_stamp"))

@@ -158,6 +158,16 @@ def snapshot_replay_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.replayed_snapshots(ops.kept_versions(read_table(spark, data_dir, "quote_snapshots")))
 
 
+def quote_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price a feed ever stated for a poll, with the time it held."""
+    return ops.quote_revisions(read_table(spark, data_dir, "quote_snapshots"))
+
+
+def feed_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and value types of each feed's quotes over time, to notice a changed format."""
+    return ops.quote_formats(ops.kept_versions(read_table(spark, data_dir, "quote_snapshots")))
+
+
 def snapshot_ticks(snapshots: DataFrame, wanted: DataFrame) -> DataFrame:
     """Clean ticks of wanted series from snapshots: one per quote element of every
     distinct (file_name, payload) version whose GoldType is wanted and whose

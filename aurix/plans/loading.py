@@ -1,6 +1,6 @@
 """Cleaning and loading jobs over the raw tick file and the stored tick table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -13,7 +13,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from aurix.functions.prices import parse_price, price_default_int, price_trunc_int
+from aurix.functions.prices import parse_price, price_default_int, price_trunc_int, strip_space
 from aurix.operators import cleaning, loading
 from aurix.operators.ids import next_id, sequential_ids
 from aurix.sinks.tables import Table
@@ -251,6 +251,40 @@ def hourly_tick_load(spark: SparkSession, data_dir: str, out_root: str | None =
     return load_ticks(read_table(spark, data_dir, "raw_ticks"), target, f"{target.path}-rejects", stored)
 
 
+def recover_misnamed(raw: DataFrame, table: Table, quarantine_path: str, stored: DataFrame | None = None) -> DataFrame:
+    """Insert quotes whose series name differs from a stored one only in case or outer spaces,
+    under the stored name, and return the inserted rows; a rerun inserts nothing.
+
+    A (series, stamp) that ``table`` or ``stored`` has is left out, whatever the prices; equal
+    quotes are inserted once.  Names that fit several series, and quotes that fail to parse, are
+    listed at ``quarantine_path`` with a reason."""
+    known = table.greatest_ids()
+    if stored is not None:
+        known = known.unionByName(stored.groupBy("series").agg(F.max("id").alias("id")))
+    known = materialize(known)
+
+    def plain(name: str) -> Column:
+        return F.lower(strip_space(F.col(name)))
+
+    names = cleaning.wanted_series(known).groupBy(plain("series").alias("_plain")).agg(F.min("series").alias("_series"), F.count("*").alias("_fits"))
+    exact = cleaning.wanted_series(known).withColumnRenamed("series", "gold_type")
+    misnamed = raw.select(*cleaning.RAW_COLUMNS).join(exact, "gold_type", "left_anti").withColumn("_plain", plain("gold_type")).join(names, "_plain")
+    parsed = cleaning.parse_raw_ticks(misnamed).withColumn("p_series", F.col("_series"))
+    parsed = materialize(parsed.withColumn("reason", F.when(F.col("_fits") > 1, F.lit("ambiguous")).otherwise(F.col("reason"))))
+    rejects = cleaning.rejected(parsed)
+    append_parquet(materialize(rejects.exceptAll(read_parquet_or_empty(table.spark, quarantine_path, rejects.schema))), quarantine_path)
+    found = cleaning.accepted(parsed).dropDuplicates(["series", "stamp", "buy", "sell"])
+    return append_ticks(table, loading.new_ticks_only(found, _stored_keys(table, stored, found)), next_id(known))
+
+
+def misnamed_tick_recovery(spark: SparkSession, data_dir: str, out_root: str | None = None, table: str | None = None) -> DataFrame:
+    """Load the raw tick file, then recover what was dropped only because a series was misnamed."""
+    target, stored = _target(spark, data_dir, "misnamed_tick_recovery", out_root, table)
+    raw = read_table(spark, data_dir, "raw_ticks")
+    load_ticks(raw, target, f"{target.path}-rejects", stored)
+    return recover_misnamed(raw, target, f"{target.path}-misnamed", stored).select("series", "ts", "buy", "sell")
+
+
 def hourly_new_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ``hourly_tick_load`` would append, without writing: accepted rows of
     stored series whose (series, stamp) is not stored, with ``date``."""
