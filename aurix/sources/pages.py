@@ -38,4 +38,7 @@ def element_text(html: Column, element_id: str) -> Column:
 
     end = F.aggregate(F.regexp_extract_all(rest, tag, F.lit(0)), start, count)
     inner = F.array_join(F.slice(F.split(rest, tag), 2, end["n"] - 1), "")
-    return F.when((at > 0) & (end["open"] == 0), strip_space(F.regexp_replace(inner, r"<[^>]*>", "")))
+    # Most elements hold none of their own kind, and end at the first closing tag.
+    plain = r"(?si)^<([a-z][a-z0-9]*)\b[^>]*>((?:[^<]++|<(?!/?\1[\s/>]))*+)</\1[\s/>]"
+    inner = F.when(rest.rlike(plain), F.regexp_extract(rest, plain, 2)).when(end["open"] == 0, inner)
+    return F.when(at > 0, strip_space(F.regexp_replace(inner, r"<[^>]*>", "")))

@@ -64,14 +64,14 @@ def is_json(payload: Column) -> Column:
     return F.coalesce(in_array & in_object & ~single, F.lit(False))
 
 
-def payload_status(payload: Column, quotes: Column) -> Column:
-    """Classify a payload: null, blank, invalid, other, empty or ok."""
+def payload_status(payload: Column) -> Column:
+    """Classify a payload: null, blank, invalid, other, empty or ok.  Quotes are not parsed for it."""
     return (
         F.when(payload.isNull(), F.lit(STATUS_NULL))
         .when(payload.rlike(r"^\s*$"), F.lit(STATUS_BLANK))
         .when(~is_json(payload), F.lit(STATUS_INVALID))
-        .when(quotes.isNull(), F.lit(STATUS_OTHER))
-        .when(F.size(quotes) == 0, F.lit(STATUS_EMPTY))
+        .when(~payload.rlike(r"^\s*\["), F.lit(STATUS_OTHER))
+        .when(payload.rlike(r"^\s*\[\s*\]"), F.lit(STATUS_EMPTY))
         .otherwise(F.lit(STATUS_OK))
     )
 
@@ -88,7 +88,7 @@ def with_snapshot_fields(snapshots: DataFrame) -> DataFrame:
     return out.withColumns(
         {
             "stamp": stamp_to_ts(F.col("stamp_text")),
-            "status": payload_status(F.col("payload"), F.col("quotes")),
+            "status": payload_status(F.col("payload")),
         }
     )
 
