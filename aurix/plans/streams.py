@@ -75,3 +75,12 @@ def stream_change_alerts(spark: SparkSession, data_dir: str, out_root: str | Non
     q = jobs.change_alerts(ticks, f"{run}/alerts", f"{run}/latest", f"{run}/checkpoint")
     q.awaitTermination()
     return spark.read.schema(jobs.ALERT_SCHEMA).parquet(f"{run}/alerts").select(*jobs.ALERT_SCHEMA.names)
+
+
+def stream_feed_outages(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Spans of more than two hours in which a feed delivered no fresh quotes, from the
+    snapshot stream; the end is null while an outage lasts."""
+    run = new_run_dir(spark, "stream_feed_outages", out_root)
+    snaps = _stream(spark, data_dir, "quote_snapshots", jobs.SNAPSHOT_SCHEMA)
+    jobs.feed_outages(snaps, f"{run}/outages", f"{run}/landed", f"{run}/checkpoint").awaitTermination()
+    return jobs.reported_outages(spark, f"{run}/outages")

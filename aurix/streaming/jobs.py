@@ -4,6 +4,7 @@
 * ``tick_dedup``       -- raw ticks -> new (series, stamp) ticks, stored once.
 * ``daily_mart``       -- ``tick_dedup`` plus upserting the days each batch touches.
 * ``change_alerts``    -- per-series state of the latest tick; an alert per change.
+* ``feed_outages``     -- landed snapshots -> feeds that stop delivering fresh quotes.
 
 Each function takes a streaming DataFrame and output/checkpoint folders and
 returns the started ``StreamingQuery``; ``trigger`` is passed through, so the
@@ -28,12 +29,12 @@ from aurix.functions.prices import parse_price
 from aurix.operators import cleaning, loading
 from aurix.operators import marts as mart_ops
 from aurix.operators.ids import next_id
-from aurix.operators.ordered import CONTEXT, cluster, id_bucket, with_carry
-from aurix.operators.sequences import changed_pairs
+from aurix.operators.ordered import CONTEXT, cluster, id_bucket, time_buckets, with_carry, with_context
+from aurix.operators.sequences import BUCKET_ROWS, changed_pairs
 from aurix.operators.snapshot_ops import quote_fields, quote_rows
 from aurix.sinks.writers import append_parquet, mart_month, overwrite_partitions, write_mart
 from aurix.sources.files import path_exists, read_parquet_or_empty
-from aurix.sources.snapshots import stamp_text_of
+from aurix.sources.snapshots import STATUS_OK, feed_of, payload_status, stamp_text_of
 from aurix.storage import materialize
 
 SNAPSHOT_SCHEMA = StructType(
@@ -335,3 +336,80 @@ def change_alerts(ticks: DataFrame, out_path: str, state_path: str, checkpoint:
         overwrite_partitions(after.withColumn("slot", F.lit(batch_id % 2)), state_path, ["slot"], ["series"])
 
     return _start(rows.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint), trigger)
+
+
+# --------------------------------------------------------------------------
+# Feed outages
+
+OUTAGE_SCHEMA = "feed string, silent_from timestamp, silent_until timestamp, batch long"
+# The last fresh landing of each feed and, without a feed, the latest landing of all.
+LANDED_SCHEMA = "feed string, landed_at timestamp, digest string, slot int"
+
+
+def fresh_landings(batch: DataFrame, before: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """``(feed, landed_at, file_name, payload, digest)`` of the landings whose quotes differ from
+    those that the feed delivered before, with its last fresh one from ``before``.
+
+    Landings without quotes are skipped.  An unchanged payload equals the last fresh one, so
+    each landing needs to know only the one before it."""
+    landed = batch.withColumn("feed", feed_of(F.col("file_name")))
+    landed = landed.where(F.col("feed").isNotNull() & (payload_status(F.col("payload")) == STATUS_OK))
+    landed = landed.select("feed", "landed_at", "file_name", "payload", F.md5("payload").alias("digest"))
+    known = before.where(F.col("feed").isNotNull()).select("feed", "landed_at", F.lit("").alias("file_name"), F.lit("").alias("payload"), "digest")
+    order = ["landed_at", "file_name", "payload"]
+    rows = cluster(time_buckets(known.unionByName(landed), ["feed"], "landed_at", bucket_rows, "_b"), ["feed"], "_b")
+    previous = F.lag("digest").over(Window.partitionBy("feed", "_b").orderBy(*order))
+    rows = with_context(rows, ["feed"], "_b", order, 1).withColumn("_previous", previous)
+    return rows.where(~F.col(CONTEXT) & ~F.col("digest").eqNullSafe(F.col("_previous"))).drop(CONTEXT, "_b", "_previous")
+
+
+def outages_of_batch(batch: DataFrame, before: DataFrame, silence_hours: int = 2) -> tuple[DataFrame, DataFrame]:
+    """The outages that begin or end with a batch of landings, and the state after it.
+
+    A feed is out once more than ``silence_hours`` pass after a fresh landing.  Such a span never
+    fits into one period of that length, so the first and last fresh landing of each period
+    are all that has to be put in order."""
+    silence = F.lit(silence_hours * 3_600_000_000)
+    at = F.unix_micros("landed_at")
+    earlier = before.where(F.col("feed").isNull()).agg(F.max(at)).first()[0]
+    latest = max((t for t in (earlier, batch.agg(F.max(at)).first()[0]) if t is not None), default=None)
+    fresh = materialize(fresh_landings(batch, before))
+
+    periods = fresh.groupBy("feed", F.floor(at / silence).alias("period")).agg(F.min("landed_at").alias("silent_until"), F.max("landed_at").alias("last"))
+    spans = periods.select("feed", F.lag("last").over(Window.partitionBy("feed").orderBy("period")).alias("silent_from"), "silent_until")
+    ended = spans.where(F.unix_micros("silent_until") - F.unix_micros("silent_from") > silence)
+
+    last = F.max(F.struct("landed_at", "file_name", "payload", "digest")).alias("last")
+    feeds = fresh.groupBy("feed").agg(last).select("feed", "last.landed_at", "last.digest")
+    reported = before.where(F.lit(earlier).cast("long") - at > silence).select("feed", "landed_at")
+    lasting = feeds.where(F.lit(latest).cast("long") - at > silence).join(reported, ["feed", "landed_at"], "left_anti")
+    outages = ended.unionByName(lasting.select("feed", F.col("landed_at").alias("silent_from"), F.lit(None).cast("timestamp").alias("silent_until")))
+    clock = batch.sparkSession.range(1).select(F.lit(None).cast("string").alias("feed"), F.timestamp_micros(F.lit(latest).cast("long")).alias("landed_at"), F.lit(None).cast("string").alias("digest"))
+    return outages, feeds.unionByName(clock)
+
+
+def feed_outages(snapshots: DataFrame, out_path: str, state_path: str, checkpoint: str, trigger: dict | None = None, silence_hours: int = 2):
+    """Report feeds that stop delivering fresh quotes, from a stream of landed snapshots in
+    order of ``landed_at``.
+
+    An outage is written to ``out_path`` without an end as soon as any later landing shows it,
+    and again with its end once the feed delivers; ``reported_outages`` puts both together.
+    State is kept as in ``change_alerts``, so a batch that is repeated after a stop replaces its
+    own reports."""
+    spark = snapshots.sparkSession
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch.where(F.col("landed_at").isNotNull()))
+        stored = read_parquet_or_empty(spark, state_path, LANDED_SCHEMA)
+        before = stored.where(F.col("slot") == F.lit((batch_id + 1) % 2)) if batch_id else stored.limit(0)
+        outages, after = outages_of_batch(batch, materialize(before.drop("slot")), silence_hours)
+        overwrite_partitions(outages.withColumn("batch", F.lit(batch_id)), out_path, ["batch"], ["feed", "silent_from"])
+        overwrite_partitions(after.withColumn("slot", F.lit(batch_id % 2)), state_path, ["slot"], ["feed"])
+
+    return _start(snapshots.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint), trigger)
+
+
+def reported_outages(spark: SparkSession, out_path: str) -> DataFrame:
+    """One row per outage that ``feed_outages`` wrote; ``silent_until`` is null while it lasts."""
+    reports = read_parquet_or_empty(spark, out_path, OUTAGE_SCHEMA)
+    return reports.groupBy("feed", "silent_from").agg(F.max("silent_until").alias("silent_until"))
