@@ -74,9 +74,10 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     distinct = stored(distinct.withColumnRenamed("node", "id"), "distinct-vectors")
 
     n_pivots = min(MAX_PIVOTS, max(MIN_PIVOTS, distinct.count() // CELL))
-    pivots: dict[str, list] = {}
+    pivots = {}
     for row in distinct.orderBy(F.xxhash64("id"), "id").limit(n_pivots).select("label", "unit").collect():
         pivots.setdefault(row.label, []).append(np.frombuffer(row.unit))
+    pivots = {label: np.array(found) for label, found in pivots.items()}
 
     def assign(batches):
         for batch in batches:
@@ -85,7 +86,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                 if label not in pivots:
                     out.append((one, f"0:{label}", True))
                     continue
-                far = np.linalg.norm(np.array(pivots[label]) - np.frombuffer(unit), axis=1)
+                far = np.linalg.norm(pivots[label] - np.frombuffer(unit), axis=1)
                 home = int(far.argmin())
                 out += [(one, f"{cell}:{label}", cell == home) for cell in np.flatnonzero(far <= far[home] + reach).tolist()]
             yield record_batch(out, pa.schema([("id", pa.int64()), ("cell", pa.string()), ("home", pa.bool_())]))
