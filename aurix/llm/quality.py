@@ -101,7 +101,8 @@ def language_references(docs: DataFrame, lang_col: str, text_col: str) -> DataFr
 
     rows = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
     totals = rows.mapInArrow(shares, "lang string, kind int, entry binary, total double").groupBy("lang", "kind", "entry").agg(F.sum("total").alias("total"))
-    totals = stored(totals, "word-shares")
+    # Rarer words can't be common in a language that has a reference.
+    totals = stored(totals.where((F.col("kind") < 2) | (F.col("total") > COMMON * (LANGUAGE_DOCS - 1))), "word-shares")
     sizes = totals.where("kind = 0").select(F.col("lang").alias("of"), F.col("total").alias("n_docs"))
     means = totals.where("kind > 0").join(sizes.where(F.col("n_docs") >= LANGUAGE_DOCS), F.col("lang").eqNullSafe(F.col("of")))
     means = means.withColumn("share", F.col("total") / F.col("n_docs")).where((F.col("kind") == 1) | (F.col("share") >= COMMON))
