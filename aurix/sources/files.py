@@ -27,15 +27,18 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Headed UTF-8 CSV with RFC-4180 quoting; a missing path reads as no rows."""
+def read_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True) -> DataFrame:
+    """Headed UTF-8 CSV with RFC-4180 quoting; a missing path reads as no rows.
+
+    A quoted value may hold line breaks, so each file is read by one task.  Without
+    ``line_breaks`` in its values, Spark splits a large file over many."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("mode", "FAILFAST")
         .csv(path)
     )

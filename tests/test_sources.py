@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from aurix.operators.snapshot_ops import snapshot_quotes
+from aurix.sinks.writers import append_csv
 from aurix.sources.files import read_csv
 from aurix.sources.pages import element_text
 from aurix.sources.snapshots import read_snapshot_files
@@ -34,6 +35,21 @@ def test_missing_csv_reads_as_no_rows(spark, scratch):
     assert df.count() == 0 and df.columns == ["a", "b"]
 
 
+def test_large_csv_without_line_breaks_is_split(spark, scratch):
+    rows = spark.range(5000).selectExpr("id", "concat('a, ', id, '\"') AS x")
+    path = os.path.join(scratch, f"csv-{uuid.uuid4().hex}")
+    append_csv(rows.coalesce(1), path)
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "10000")
+    try:
+        split = read_csv(spark, path, rows.schema, line_breaks=False)
+        assert split.rdd.getNumPartitions() > read_csv(spark, path, rows.schema).rdd.getNumPartitions()
+        assert sorted(split.collect()) == sorted(rows.collect())
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_page_element_text(spark):
     # Made-up page fragments for the test.
     pages = [
