@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aurix.operators.ordered import cluster, time_buckets
+from aurix.storage import materialize
 
 _ALERTS = "series string, tick_id long, ts long, sell double, level double"
 
@@ -57,7 +58,8 @@ def significant_moves(ticks: DataFrame, percent: float = 1.0, bucket_rows: int =
     usable = ticks.where(F.col("ts").isNotNull() & (F.col("sell") > 0) & (F.col("sell") < float("inf")))
     rows = usable.select("series", "ts", F.col("id").alias("tick_id"), "sell")
     rows = time_buckets(rows, ["series"], "ts", bucket_rows, "bucket").withColumns({"ts": F.unix_micros("ts"), "is_level": F.lit(False)})
-    rows = cluster(rows, ["series"], "bucket")
+    # Written once, as the three steps below would each read and shuffle the ticks again.
+    rows = materialize(cluster(rows, ["series"], "bucket"))
 
     def summarise(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["ts", "tick_id"])
