@@ -20,6 +20,7 @@ ARCHIVE_SCHEMA = StructType(
         StructField("landed_at", TimestampType()),
         StructField("payload", StringType()),
         StructField("stamp", StringType()),
+        StructField("stamp_day", StringType()),
     ]
 )
 
@@ -84,23 +85,22 @@ def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive(spark: SparkSession, snapshots: DataFrame, archive_path: str) -> DataFrame:
     """Archive the kept version of every non-empty snapshot under its poll stamp.
 
-    Touched stamp partitions are rewritten whole (dynamic partition overwrite),
-    so the rows written for a stamp are the merge of what the archive already
-    holds for it and the new versions, the later version of a file winning.
-    The merge is checkpointed before the overwrite, because it reads the
-    partitions it replaces.  Rerunning over the same input gives the same archive."""
-    new = ops.kept_versions(snapshots).select(
-        "file_name", "feed", "landed_at", "payload", F.col("stamp_text").alias("stamp")
-    )
+    Nearly every poll has a stamp of its own, so a folder holds the stamps of a day: the
+    number of folders and files does not grow with the number of polls.  The folders of
+    touched days are rewritten whole (dynamic partition overwrite), so what the archive
+    already holds for these days is merged with the new versions, the later version of a
+    file winning; files of other stamps stay as they are.  The merge is checkpointed before
+    the overwrite, because it reads the partitions it replaces.  Rerunning over the same
+    input gives the same archive."""
+    new = ops.kept_versions(snapshots).select("file_name", "feed", "landed_at", "payload", F.col("stamp_text").alias("stamp"))
+    new = new.withColumn("stamp_day", F.substring("stamp", 1, 8))
     if path_exists(spark, archive_path):
         old = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_path)
-        touched = new.select("stamp").distinct()
-        old = old.join(touched, "stamp", "left_semi").select(*new.columns)
-        both = new.unionByName(old)
-        best = both.groupBy("file_name").agg(F.max(F.struct("landed_at", "payload", "feed", "stamp")).alias("v"))
-        new = best.select("file_name", "v.feed", "v.landed_at", "v.payload", "v.stamp")
-        new = materialize(new)
-    overwrite_partitions(new, archive_path, ["stamp"])
+        touched = new.select("stamp_day").distinct()
+        old = old.join(touched, "stamp_day", "left_semi").select(*new.columns)
+        best = new.unionByName(old).groupBy("file_name").agg(F.max(F.struct("landed_at", "payload", "feed", "stamp", "stamp_day")).alias("v"))
+        new = materialize(best.select("file_name", "v.*"))
+    overwrite_partitions(new, archive_path, ["stamp_day"], ["stamp"])
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_path)
 
 

@@ -1,5 +1,6 @@
 """Snapshot jobs against a plain-Python reading of the same table."""
 
+import datetime as dt
 import json
 import os
 import re
@@ -55,6 +56,20 @@ def test_archive_keeps_latest_non_empty_version(spark, odd_dir, snaps, scratch):
     assert sorted(tuple(r) for r in again.collect()) == first_rows
 
 
+def test_archive_folders_grow_with_days(spark, scratch):
+    # Payloads made up for the test.
+    names = [f"quotes_f_202401{day:02d}{hour:02d}0000.json" for day in (1, 2) for hour in range(24)]
+    rows = [(n, dt.datetime(2024, 1, 3), '[{"Buy": "1"}]') for n in names]
+    path = os.path.join(scratch, f"archive-{uuid.uuid4().hex}")
+    ingest.archive(spark, spark.createDataFrame(rows, "file_name string, landed_at timestamp, payload string"), path)
+    assert len([n for n in os.listdir(path) if "=" in n]) == 2
+    # A file that lands again replaces its own version and no other of its day.
+    again = [(names[5], dt.datetime(2024, 1, 4), '[{"Buy": "2"}]')]
+    found = ingest.archive(spark, spark.createDataFrame(again, "file_name string, landed_at timestamp, payload string"), path)
+    assert {r.file_name: r.payload for r in found.collect()} == {n: p for n, _, p in rows} | {names[5]: again[0][2]}
+    assert found.count() == 48
+
+
 def test_snapshot_to_raw_ticks(spark, odd_dir, snaps):
     want = []
     for name, (_, payload) in _kept(snaps).items():
