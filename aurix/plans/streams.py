@@ -1,7 +1,7 @@
 """Streaming jobs run to completion over the tables under ``data_dir``.
 
-Each job reads its input table as a file stream (``maxFilesPerTrigger`` bounds
-a micro-batch), runs with ``trigger(availableNow=True)`` against a fresh
+Each job reads its input table as a file stream (``BATCH_BYTES`` bounds a
+micro-batch), runs with ``trigger(availableNow=True)`` against a fresh
 checkpoint, waits, and returns what the sink holds.  Pointing the same job at
 a landing folder with a continuous trigger gives the long-running form.
 """
@@ -20,14 +20,17 @@ from aurix.storage import new_run_dir
 from aurix.streaming import jobs
 
 RUN_TIME = _dt.datetime(2025, 1, 1, 0, 0, 0, tzinfo=_dt.timezone.utc)
+#: Bytes of files in a micro-batch.  Each batch has a fixed cost, so many small files share one.
+BATCH_BYTES = 1 << 30
 
-def _stream(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
+
+def _stream(spark: SparkSession, data_dir: str, name: str, schema, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The files of table ``name`` as a stream; the table may be one Parquet file
     or a folder of them."""
     from aurix.sources.files import is_dir
 
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

@@ -5,6 +5,7 @@ per micro-batch, stops after the first half, and resumes from its checkpoint
 when the second half lands."""
 
 import datetime as dt
+import glob
 import os
 import uuid
 
@@ -13,6 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aurix.operators import cleaning
+from aurix.plans import streams
 from aurix.plans.marts import refresh_mart
 from aurix.plans.streams import stream_change_alerts, stream_snapshot_ingest, stream_tick_dedup
 from aurix.sinks.writers import write_mart
@@ -231,3 +233,14 @@ def test_alerts_of_a_batch_cut_by_id(spark, zone):
         assert sorted(found) == [(1, 2, 1.0), (6, 7, 1.0)] and latest.first().tick.id == 7
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@pytest.mark.parametrize("job", [streams.stream_change_alerts])
+def test_small_files_share_a_batch(spark, odd_dir, scratch, job):
+    root = os.path.join(scratch, f"small-files-{uuid.uuid4().hex}")
+    for name in ("price_ticks", "raw_ticks", "quote_snapshots", "tick_marts"):
+        table = spark.read.parquet(os.path.join(odd_dir, f"{name}.parquet"))
+        table.repartition(3).write.parquet(os.path.join(root, f"{name}.parquet"))
+    job(spark, root, out_root=os.path.join(root, "out"))
+    runs = glob.glob(os.path.join(root, "out", job.__name__, "run-*", "checkpoint", "commits", "[0-9]*"))
+    assert [os.path.basename(r) for r in runs] == ["0"]
