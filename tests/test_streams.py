@@ -235,7 +235,7 @@ def test_alerts_of_a_batch_cut_by_id(spark, zone):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-@pytest.mark.parametrize("job", [streams.stream_change_alerts, streams.stream_daily_mart, streams.stream_snapshot_ingest, streams.stream_feed_outages])
+@pytest.mark.parametrize("job", [streams.stream_change_alerts, streams.stream_daily_mart, streams.stream_snapshot_ingest, streams.stream_feed_outages, streams.stream_tick_dedup])
 def test_small_files_share_a_batch(spark, odd_dir, scratch, job):
     root = os.path.join(scratch, f"small-files-{uuid.uuid4().hex}")
     for name in ("price_ticks", "raw_ticks", "quote_snapshots", "tick_marts"):
