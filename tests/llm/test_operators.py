@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from aurix.llm import quality
+from aurix.llm import quality, vectors
 from aurix.llm.mixing import mix_sources
 from aurix.llm.near_duplicates import MISS, least_matches, lost, near_duplicates
 from aurix.llm.passages import remove_repeated_passages
@@ -168,6 +168,20 @@ def test_near_vectors(spark):
     assert linked and {r.id: (r.n_links, r.component) for r in found.collect()} == {i: (count[i], label[i]) for i, _, _ in rows}
 
 
+def test_vectors_are_written_once_however_many_blocks_meet(spark, tmp_path, monkeypatch):
+    draw = np.random.default_rng(5)
+    centre = draw.normal(size=(40, 8))
+    rows = [(i, (centre[i % 40] + draw.normal(scale=0.2, size=8)).tolist(), i % 2) for i in range(400)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    monkeypatch.setattr(vectors, "CELL", 50)
+    monkeypatch.setattr(vectors, "new_folder", lambda session, name: f"{tmp_path}/{name}")
+    blocks = near_vectors(table, block=9).collect()
+    files = [f for f in (tmp_path / "vector-blocks").iterdir() if not f.name.startswith(".")]
+    assert sum(f.stat().st_size for f in files) == 400 * (16 + 4 * 8)
+    monkeypatch.undo()
+    assert sorted(blocks) == sorted(near_vectors(table).collect()) and any(r.n_links for r in blocks)
+
+
 def test_archives(spark):
     rows = [(5, "http://a", "x"), (2, None, "x"), (3, "http://b", None), (9, "http://c", ""), (4, "http://d", "é")]
     found = read_archives(spark, write_archives(spark.createDataFrame(rows, "page_id long, url string, html string")))
