@@ -38,6 +38,8 @@ CARRY = "_carry"
 HOUR_MICROS = 3_600_000_000
 # A busy hour of one key is cut into at most this many time ranges.
 SUB_BUCKETS = 64
+# Rows that a task sorts or aggregates, on average.
+TASK_ROWS = 500_000
 
 
 def time_buckets(df: DataFrame, key: list, ts: str, bucket_rows: int, out: str = "_bucket") -> DataFrame:
@@ -89,6 +91,14 @@ def cluster(df: DataFrame, key: list, bucket: str) -> DataFrame:
     return df.repartition(*key, bucket)
 
 
+def cluster_by_size(df: DataFrame, key: list, task_rows: int | None = None) -> DataFrame:
+    """Hash-partition rows by ``key`` into one part per ``task_rows`` rows, and as many as the
+    session's shuffles have at least.  So what a task sorts or aggregates does not grow with
+    the table."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(n, -(-df.count() // (task_rows or TASK_ROWS))), *key)
+
+
 def _last_rows(df: DataFrame, key: list, bucket: str, order: list, h: int) -> DataFrame:
     """The last ``h`` rows of every (key, bucket) in ``order``."""
     cols = df.columns

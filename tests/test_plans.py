@@ -3,7 +3,9 @@ windowed job, and no Python in the batch jobs."""
 
 import pytest
 
-from aurix.plans import alerts, history, legacy, loading, marts
+from aurix.operators import ordered
+from aurix.plans import alerts, history, legacy, loading, marts, prices
+from aurix.sources.tables import read_table
 
 
 def _final_plan(df):
@@ -65,3 +67,11 @@ def test_mart_revision_reads_each_tick_table_once_or_twice(spark, small_dir, mon
     plans.append(_final_plan(marts.late_tick_mart_revision(spark, small_dir)))
     scans = [line for plan in plans for line in plan.splitlines() if "FileScan parquet" in line]
     assert sorted("gold_type" in line for line in scans) == [False, False, True]
+
+
+@pytest.mark.parametrize("job", [prices.price_bars], ids=lambda j: j.__name__)
+def test_tasks_do_not_grow_with_the_table(spark, small_dir, monkeypatch, job):
+    monkeypatch.setattr(ordered, "TASK_ROWS", 100)
+    n = -(-read_table(spark, small_dir, "price_ticks").count() // 100)
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert any("hashpartitioning(series" in line and f", {n})" in line for line in plan.splitlines())
