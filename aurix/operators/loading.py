@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aurix.operators.ordered import cluster_by_size
+
 
 def stamp_spans(incoming: DataFrame, stamp: str = "stamp", most: int = 32) -> list[tuple[str, str]]:
     """The days that have incoming stamps, as (first, last) stamps of up to ``most`` spans.
@@ -75,8 +77,10 @@ def dedupe_ticks(stored: DataFrame, content=TICK_CONTENT) -> DataFrame:
 
 def duplicate_audit(stored: DataFrame) -> DataFrame:
     """Per series: rows, distinct ticks, surplus copies, and stamps that carry
-    more than one distinct (buy, sell)."""
-    groups = stored.groupBy("series", "stamp", "buy", "sell").agg(F.count(F.lit(1)).alias("_n"))
+    more than one distinct (buy, sell).  Few rows are equal, so they are shuffled once by series
+    and stamp before they are counted."""
+    rows = cluster_by_size(stored.select("series", "stamp", "buy", "sell"), ["series", "stamp"])
+    groups = rows.groupBy("series", "stamp", "buy", "sell").agg(F.count(F.lit(1)).alias("_n"))
     per_stamp = groups.groupBy("series", "stamp").agg(
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
     )

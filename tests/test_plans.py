@@ -69,7 +69,7 @@ def test_mart_revision_reads_each_tick_table_once_or_twice(spark, small_dir, mon
     assert sorted("gold_type" in line for line in scans) == [False, False, True]
 
 
-@pytest.mark.parametrize("job", [prices.price_bars], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [prices.price_bars, history.stored_duplicate_audit], ids=lambda j: j.__name__)
 def test_tasks_do_not_grow_with_the_table(spark, small_dir, monkeypatch, job):
     monkeypatch.setattr(ordered, "TASK_ROWS", 100)
     n = -(-read_table(spark, small_dir, "price_ticks").count() // 100)
