@@ -114,10 +114,10 @@ def snapshot_ingest(snapshots: DataFrame, wanted: DataFrame, out_path: str, seen
     def run(batch: DataFrame, batch_id: int) -> None:
         versions = batch.where(F.col("payload").isNotNull()).select("file_name", "landed_at", "payload", F.md5("payload").alias("digest"))
         versions = versions.withColumn("day", F.substring(stamp_text_of(F.col("file_name")), 1, 8)).where(F.col("day").isNotNull())
-        versions = materialize(versions.dropDuplicates(["file_name", "digest"]))
         days = [r.day for r in versions.select("day").distinct().collect()]
         seen = read_parquet_or_empty(spark, seen_path, SEEN_SCHEMA).where(F.col("day").isin(days) & (F.col("batch") < F.lit(batch_id)))
-        new = versions.join(seen, ["day", "file_name", "digest"], "left_anti")
+        # Joins and sorted writes would each parse the payloads again, so both sides of the parsing are stored.
+        new = materialize(versions.dropDuplicates(["file_name", "digest"]).join(seen, ["day", "file_name", "digest"], "left_anti"))
         rows = quote_fields(quote_rows(new.select("file_name", "landed_at", "payload")))
         ticks = rows.select(
             F.col("gold_type").alias("series"),
@@ -126,7 +126,7 @@ def snapshot_ingest(snapshots: DataFrame, wanted: DataFrame, out_path: str, seen
             parse_price(F.col("sell_text")).alias("sell"),
             "file_name",
         ).where(F.col("ts").isNotNull() & F.col("buy").isNotNull() & F.col("sell").isNotNull())
-        ticks = ticks.join(wanted.select("series"), "series", "left_semi")
+        ticks = materialize(ticks).join(wanted.select("series"), "series", "left_semi")
         overwrite_partitions(ticks.withColumn("batch", F.lit(batch_id)), out_path, ["batch"], ["series", "ts"])
         overwrite_partitions(new.select("file_name", "digest", "day").withColumn("batch", F.lit(batch_id)), seen_path, ["day", "batch"])
 

@@ -170,6 +170,30 @@ def test_snapshot_versions_count_once_for_ever(spark, run):
     assert not os.path.exists(os.path.join(ck, "state"))
 
 
+def test_snapshot_payloads_are_parsed_once(spark, run, monkeypatch):
+    # Made-up snapshot of one quote.
+    payload = '[{"GoldType": "A", "Buy": "5", "Sell": "6"}]'
+    rows = [("quotes_f_20240101000000.json", dt.datetime(2024, 1, 1), payload)]
+    spark.createDataFrame(rows, jobs.SNAPSHOT_SCHEMA).coalesce(1).write.parquet(os.path.join(run, "snaps"))
+    plans, pin, write = [], jobs.materialize, jobs.overwrite_partitions
+
+    def planned(then):
+        def call(df, *args, **kwargs):
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+            return then(df, *args, **kwargs)
+
+        return call
+
+    monkeypatch.setattr(jobs, "materialize", planned(pin))
+    monkeypatch.setattr(jobs, "overwrite_partitions", planned(write))
+    stream = _stream(spark, os.path.join(run, "snaps"), jobs.SNAPSHOT_SCHEMA)
+    out, seen, ck = (os.path.join(run, x) for x in ("out", "seen", "ck"))
+    jobs.snapshot_ingest(stream, spark.createDataFrame([("A",)], "series string"), out, seen, ck).awaitTermination()
+    assert [(r.buy, r.sell) for r in spark.read.parquet(out).collect()] == [(5.0, 6.0)]
+    parsing = [plan for plan in plans if "from_json" in plan]
+    assert len(parsing) == 1 and "Join" not in parsing[0] and parsing[0] not in plans[-2:]
+
+
 def test_batches_read_their_own_days(spark, run, monkeypatch):
     # Made-up ticks of three days, and one late tick for the second.
     rows = [(i, "A", 1.0 * i, 1.0 * i, f"2024010{i}000000") for i in (1, 2, 3)]
