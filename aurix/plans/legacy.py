@@ -123,7 +123,8 @@ def legacy_page_scrape_load(spark: SparkSession, data_dir: str, out_root: str |
 def feed_candidates(snapshots: DataFrame, series: str) -> tuple[DataFrame, DataFrame]:
     """Whole-number ticks of ``series`` from kept snapshot versions, and the
     rejected elements.  A missing Buy or Sell key counts as 0; a present value
-    must be a plain decimal number (null rejects) and is rounded half away from zero."""
+    must be a plain decimal number (null rejects) and is rounded half away from zero.
+    Payloads are parsed once for both."""
     q = snapshot_ops.version_quotes(snapshot_ops.kept_versions(snapshots)).where(F.col("gold_type") == F.lit(series))
 
     def value(key):
@@ -135,7 +136,7 @@ def feed_candidates(snapshots: DataFrame, series: str) -> tuple[DataFrame, DataF
         )
 
     rows = q.select("file_name", F.col("stamp").alias("ts"), value("Sell").alias("sell"), value("Buy").alias("buy"), "buy_text", "sell_text")
-    rows = rows.withColumn("series", F.lit(series))
+    rows = materialize(rows).withColumn("series", F.lit(series))
     good = rows.where(F.col("sell").isNotNull() & F.col("buy").isNotNull())
     bad = rows.where(F.col("sell").isNull() | F.col("buy").isNull()).select("file_name", "buy_text", "sell_text")
     return good, bad

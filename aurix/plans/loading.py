@@ -308,7 +308,8 @@ def insert_if_absent(spark: SparkSession, data_dir: str, out_root: str | None =
     both prices), equal incoming rows once, into the tick table at the path ``table``.
     Without one, they go to a table of their own."""
     target, stored = _target(spark, data_dir, "insert_if_absent", out_root, table)
-    incoming = _incoming(spark, data_dir)
+    # Parsed once for the days to read, the anti-join and the numbering.
+    incoming = materialize(_incoming(spark, data_dir))
     new = loading.insert_if_absent(incoming, _stored_keys(target, stored, incoming))
     start = target.next_id() if stored is None else next_id(stored)
     return append_ticks(target, new, start).select("series", "ts", "buy", "sell")

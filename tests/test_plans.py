@@ -75,3 +75,13 @@ def test_tasks_do_not_grow_with_the_table(spark, small_dir, monkeypatch, job):
     n = -(-read_table(spark, small_dir, "price_ticks").count() // 100)
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert any("hashpartitioning(series" in line and f", {n})" in line for line in plan.splitlines())
+
+
+def test_feed_load_parses_payloads_once(spark):
+    # A made-up payload for the test; its second quote has no usable price.
+    quotes = '[{"GoldType": "A", "Buy": "1,000", "Sell": "1,001.5"}, {"GoldType": "A", "Buy": "x", "Sell": "2"}]'
+    snapshots = spark.createDataFrame([("quotes_feed1_20240105101010.json", quotes)], "file_name string, payload string")
+    good, bad = legacy.feed_candidates(snapshots.selectExpr("file_name", "timestamp'2024-01-05' AS landed_at", "payload"), "A")
+    assert [(r.sell, r.buy) for r in good.collect()] == [(1002, 1000)] and [r.buy_text for r in bad.collect()] == ["x"]
+    for part in (good, bad):
+        assert "from_json" not in part._jdf.queryExecution().optimizedPlan().toString()
