@@ -25,7 +25,12 @@ from aurix.llm.text import record_batch, utf8
 
 BLOCK = 1 << 16
 #: Distinct words whose ids a task remembers, and bytes of text that it encodes at a time.
-REMEMBERED, AT_ONCE = 600_000, 2_000_000
+REMEMBERED, AT_ONCE = 1_200_000, 2_000_000
+#: Words of letters that the tokenizer gets as one text.
+JOINED = 64
+#: What may end a word without changing how its letters are split.  Contractions begin with an
+#: apostrophe, and special tokens end with ``>``.
+_ENDS = b"!\"#$%&()*+,-./:;<=?@[\\]^_`{|}~"
 _MAGIC, _TAIL = b"tokens8b", "<QQQ8s"
 
 
@@ -90,13 +95,45 @@ def read_file(stream) -> Iterator[tuple[int, int, Iterator[np.ndarray]]]:
         yield one, size, take(size)
 
 
-def _without_end(word: bytes) -> tuple[bytes, ...]:
-    """A word and the punctuation at its end, if the tokenizer splits there: after a letter.  So
-    a word is encoded once for all its ends."""
-    stem = word.rstrip(b".,;:!?")
-    if len(stem) == len(word) or not stem or not stem.decode("utf-8", "replace")[-1].lower().isalpha():
-        return (word,)
-    return stem, word[len(stem) :]
+def _without_end(word: bytes) -> bytes:
+    """A word without the punctuation at its end, if the tokenizer splits there: after a letter.
+    So a word is encoded once for all its ends."""
+    stem = word.rstrip(_ENDS)
+    if len(stem) == len(word) or stem[-1:].isalpha() or stem.decode("utf-8", "replace")[-1:].lower().isalpha():
+        return stem
+    return word
+
+
+def _part_encoder(tokenizer):
+    """A function from parts of words to pairs of each with its ids, as little-endian unsigned 32-bit
+    integers.  Parts that are all letters share texts, as the tokenizer takes longer to start a
+    text than to encode a word.  Their ids are told apart by the mark that ends a word's last token."""
+    mark = getattr(tokenizer.model, "end_of_word_suffix", None)
+    last = np.zeros(tokenizer.get_vocab_size(), bool)
+    if mark:
+        last[[i for token, i in tokenizer.get_vocab().items() if token.endswith(mark)]] = True
+
+    def encoded(texts: list[str]) -> Iterator[np.ndarray]:
+        return (np.array(found.ids, "<u4") for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def encode(parts: Iterable[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        letters, single = [], []
+        for part in parts:
+            text = part.decode("utf-8", "replace")
+            (letters if mark and text.isalpha() else single).append((part, text))
+        groups = [letters[i : i + JOINED] for i in range(0, len(letters), JOINED)]
+        for group, ids in zip(groups, encoded([" ".join([text for _, text in group]) for group in groups])):
+            ends = (4 * np.flatnonzero(last[ids]) + 4).tolist()
+            if len(ends) != len(group):  # The tokenizer splits a word of these.
+                single += group
+                continue
+            data = ids.tobytes()
+            for (part, _), start, end in zip(group, [0, *ends], ends):
+                yield part, data[start:end]
+        for (part, _), ids in zip(single, encoded([text for _, text in single])):
+            yield part, ids.tobytes()
+
+    return encode
 
 
 @cache
@@ -108,7 +145,7 @@ def word_encoder(tokenizer_path: str):
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokenizer_path)
+    encode_parts = _part_encoder(Tokenizer.from_file(tokenizer_path))
     known: dict[bytes, bytes] = {}
 
     def encoded(texts: list[bytes]) -> Iterator[np.ndarray]:
@@ -118,13 +155,17 @@ def word_encoder(tokenizer_path: str):
         if len(known) > REMEMBERED:
             for word in known.keys() - here:
                 del known[word]
-        new = {word: _without_end(word) for word in here.difference(known)}
-        parts = list({part for both in new.values() for part in both}.difference(known))
-        for part, found in zip(parts, tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in parts], add_special_tokens=False)):
-            known[part] = struct.pack(f"<{len(found)}I", *found.ids)
-        for word, both in new.items():
-            if len(both) > 1:
-                known[word] = known[both[0]] + known[both[1]]
+        parts, ended = set(), []
+        for word in here.difference(known):
+            stem = _without_end(word)
+            parts.add(stem)
+            if len(stem) < len(word):
+                end = word[len(stem) :]
+                parts.add(end)
+                ended.append((word, stem, end))
+        known.update(encode_parts(parts.difference(known)))
+        for word, stem, end in ended:
+            known[word] = known[stem] + known[end]
         return (np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split)
 
     def encode(texts: Iterable[bytes]) -> Iterator[np.ndarray]:

@@ -42,6 +42,31 @@ def test_words_encode_as_the_tokenizer_does():
     assert [ids.tolist() for ids in found] == [tokenizer.encode(t, add_special_tokens=False).ids for t in ODD_TEXTS]
 
 
+def test_words_share_encodings(monkeypatch):
+    given = []
+
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    monkeypatch.setattr("tokenizers.Tokenizer.from_file", lambda path: Counted(tokenizer), raising=False)
+    # Made-up words for the test, with different ends.
+    text = "lorem ipsum*** ipsum,### dolor$$$ dolor lorem) été. l'été|"
+    (ids,) = word_encoder.__wrapped__(path)([text.encode()])
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sorted(" ".join(given).split()) == sorted(["lorem", "ipsum", "dolor", "été", "l'été", "***", ",###", "$$$", ")", ".", "|"])
+    assert len(given) == 8
+
+
 def test_byte_bpe_equals_tiktoken():
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     expected = tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
